@@ -41,6 +41,11 @@ def minutes_between(start: Column | str, end: Column | str) -> Column:
     return ((d - d % MICROS_PER_MINUTE) / MICROS_PER_MINUTE).cast("bigint")
 
 
+def _let(value: Column, body) -> Column:
+    """Evaluate ``value`` once and pass it to ``body`` (a single-element transform)."""
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
 def parse_pub_date(col: Column | str, strict: bool = False) -> Column:
     """Parse an RSS ``pubDate`` into ``struct<ts timestamp, offset_min int>``.
 
@@ -48,37 +53,57 @@ def parse_pub_date(col: Column | str, strict: bool = False) -> Column:
     822 shape, names an impossible date or time, or an unknown zone gives a
     struct of NULLs.  With ``strict=True`` a non-NULL text that fails to parse
     raises an error and fails the job instead.
+
+    The text is matched once and split once; each intermediate value is bound
+    and evaluated a single time.
     """
     c = _col(col)
-
-    def part(i: int) -> Column:
-        return F.regexp_extract(c, RFC822_PATTERN, i)
-
-    matched = c.rlike(RFC822_PATTERN)
-    month = ((F.instr(F.lit(_MONTHS), part(2)) + 2) / 3).cast("int")
-    wall = F.try_make_timestamp(
-        part(3).cast("int"), month, part(1).cast("int"),
-        part(4).cast("int"), part(5).cast("int"), part(6).cast("int"), F.lit("UTC"),
-    )
-    wall_text = F.concat_ws(
-        " ", F.concat_ws("-", part(3), F.lpad(month.cast("string"), 2, "0"), F.lpad(part(1), 2, "0")),
-        F.concat_ws(":", part(4), part(5), part(6)),
-    )
-    hh, mm = part(8).cast("int"), part(9).cast("int")
-    numeric_offset = F.when(part(7) == "-", -1).otherwise(1) * (hh * 60 + mm)
-    by_offset = F.when(
-        (hh <= 18) & (mm < 60),
-        F.timestamp_micros(F.unix_micros(wall) - numeric_offset.cast("bigint") * MICROS_PER_MINUTE),
-    )
-    by_zone_id = F.try_to_timestamp(F.concat_ws(" ", wall_text, part(10)), F.lit("yyyy-MM-dd HH:mm:ss VV"))
-    ts = F.when(matched & wall.isNotNull(), F.when(part(7) != "", by_offset).otherwise(by_zone_id))
-    offset = ((F.unix_micros(wall) - F.unix_micros(ts)) / MICROS_PER_MINUTE).cast("int")
-    out = F.struct(ts.alias("ts"), F.when(ts.isNotNull(), offset).alias("offset_min"))
+    # [day, month, year, hour, minute, second, zone] once the weekday is dropped
+    fields = F.when(c.rlike(RFC822_PATTERN), F.split(F.regexp_replace(c, "^[A-Za-z]{3}, ", ""), "[ :]", -1))
+
+    def from_fields(f: Column) -> Column:
+        month = ((F.instr(F.lit(_MONTHS), f[1]) + 2) / 3).cast("int")
+        wall = F.try_make_timestamp(
+            f[2].cast("int"), month, f[0].cast("int"), f[3].cast("int"), f[4].cast("int"), f[5].cast("int"),
+            F.lit("UTC"),
+        )
+        zone = f[6]
+        numeric = zone.rlike("^[+-][0-9]{4}\\z")
+        hh, mm = F.substring(zone, 2, 2).cast("int"), F.substring(zone, 4, 2).cast("int")
+        minutes = F.when(F.substring(zone, 1, 1) == "-", -1).otherwise(1) * (hh * 60 + mm)
+        wall_text = F.concat(
+            f[2], F.lit("-"), F.lpad(month.cast("string"), 2, "0"), F.lit("-"), F.lpad(f[0], 2, "0"),
+            F.lit(" "), f[3], F.lit(":"), f[4], F.lit(":"), f[5], F.lit(" "), zone,
+        )
+
+        def with_wall(w: Column) -> Column:
+            ts = F.when(w.isNull(), F.lit(None).cast("timestamp")).when(
+                numeric,
+                F.when(
+                    (hh <= 18) & (mm < 60),
+                    F.timestamp_micros(F.unix_micros(w) - minutes.cast("bigint") * MICROS_PER_MINUTE),
+                ),
+            ).otherwise(F.try_to_timestamp(wall_text, F.lit("yyyy-MM-dd HH:mm:ss VV")))
+            return _let(
+                ts,
+                lambda t: F.struct(
+                    t.alias("ts"),
+                    F.when(t.isNotNull(), ((F.unix_micros(w) - F.unix_micros(t)) / MICROS_PER_MINUTE).cast("int"))
+                    .alias("offset_min"),
+                ),
+            )
+
+        return _let(wall, with_wall)
+
+    out = _let(fields, from_fields)
     if strict:
-        out = F.when(
-            c.isNotNull() & ts.isNull(),
-            F.raise_error(F.concat(F.lit("unparseable pubDate: "), c)).cast(PUB_DATE_TYPE),
-        ).otherwise(out)
+        out = _let(
+            out,
+            lambda o: F.when(
+                c.isNotNull() & o["ts"].isNull(),
+                F.raise_error(F.concat(F.lit("unparseable pubDate: "), c)).cast(PUB_DATE_TYPE),
+            ).otherwise(o),
+        )
     return out
 
 

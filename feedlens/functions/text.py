@@ -20,6 +20,14 @@ NON_WORD_ASCII = "[^A-Za-z0-9_]+"
 # A run of characters that are not letters, digits (any script) or underscore.
 NON_WORD_UNICODE = "[^\\p{L}\\p{N}_]+"
 
+# The trailing-separator strip for each separator above, written without
+# nested quantifiers so that the regex engine never backtracks over a run.
+_TRAILING = {
+    WHITESPACE: WHITESPACE + "+\\z",
+    NON_WORD_ASCII: NON_WORD_ASCII + "\\z",
+    NON_WORD_UNICODE: NON_WORD_UNICODE + "\\z",
+}
+
 # A sentence: starts at a character that is neither blank nor a terminal mark
 # and runs to the next run of terminal marks (plus closing quotes or a
 # bracket), or to the end of the text.
@@ -45,7 +53,7 @@ def split_words(col: Column | str, pattern: str = WHITESPACE, drop_empty: bool =
     ``drop_empty=True`` removes every empty piece instead.
     """
     c = _col(col)
-    body = F.regexp_replace(c, f"(?:{pattern})+\\z", "")
+    body = F.regexp_replace(c, _TRAILING.get(pattern, f"(?:{pattern})+\\z"), "")
     parts = (
         F.when(c == "", F.array(F.lit("")))
         .when(body == "", F.array().cast("array<string>"))

@@ -114,32 +114,30 @@ def tag_entities(df: DataFrame, keys: list[str], col: str, gazetteer: DataFrame)
 
     A phrase matches where its tokens equal consecutive tokens of one sentence
     (case-sensitive).  Ties between equally long phrases go to the leftmost
-    start; uncovered tokens get ``O``.  Candidate n-grams are built per sentence
-    up to the longest phrase length and matched with a broadcast equi-join.
+    start; uncovered tokens get ``O``.
+
+    Each token is joined (broadcast, size-checked) to the phrase tokens it
+    equals, which proposes a phrase start at ``token_pos - j`` for the phrase's
+    ``j``-th token.  A start whose sentence supplies all ``len`` tokens is a
+    match.  Only tokens that occur in some phrase leave the map side, so the
+    work grows with the matches, not with tokens times phrase lengths.
     """
-    phrases = bounded(
-        gazetteer.select(tokens("phrase").alias("ngram"), "entity").where(F.size("ngram") > 0)
+    phrase_tokens = bounded(
+        gazetteer.select(
+            F.monotonically_increasing_id().alias("phrase_id"), "entity", tokens("phrase").alias("pt")
+        )
+        .where(F.size("pt") > 0)
+        .select("phrase_id", "entity", F.size("pt").alias("len"), F.posexplode("pt").alias("j", "token"))
     )
-    max_len = phrases.agg(F.max(F.size("ngram"))).first()[0] or 0
     toks = tokenize(df, keys, col)
-    if max_len == 0:
-        return toks.select(*keys, "token_pos", "token", F.lit("O").alias("entity"))
-    flat = _sentence_tokens(col)
-
-    def grams_at(x, i):
-        # n-grams starting at token i that stay inside its sentence
-        candidates = F.transform(
-            F.sequence(F.lit(1), F.least(F.lit(max_len), F.size("_flat") - i)),
-            lambda n: F.struct(i.alias("start"), n.alias("len"), F.slice("_flat", i + 1, n).alias("g")),
-        )
-        return F.filter(candidates, lambda c: F.element_at(c["g"], -1)["sent_pos"] == x["sent_pos"])
-
-    grams = (
-        df.select(*keys, flat.alias("_flat"))
-        .select(*keys, F.explode(F.flatten(F.transform("_flat", grams_at))).alias("c"))
-        .select(*keys, "c.start", "c.len", F.transform("c.g", lambda y: y["token"]).alias("ngram"))
+    proposals = toks.join(phrase_tokens, "token").select(
+        *keys, "sent_pos", (F.col("token_pos") - F.col("j")).alias("start"), "phrase_id", "len", "entity"
+    )
+    matches = (
+        proposals.groupBy(*keys, "sent_pos", "start", "phrase_id", "len", "entity")
+        .agg(F.count(F.lit(1)).alias("hits"))
+        .where(F.col("hits") == F.col("len"))
     )
-    matches = grams.join(phrases, "ngram", "inner")
     covered = matches.select(
         *keys, "start", "len", "entity",
         F.explode(F.sequence(F.col("start"), F.col("start") + F.col("len") - 1)).alias("token_pos"),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from feedlens.operators import annotate
 from feedlens.plans.feeds import item_table
+from feedlens.session import materialize
 from feedlens.sources.tables import read_table
 
 # Position of the token picked by ``token_at`` (0-based: the eleventh token).
@@ -74,7 +75,7 @@ def model_sentence_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
     docs = documents(spark, base_dir).select(
         F.lit("document").alias("source"), F.col("doc_id").cast("string").alias("text_id"), "text"
     )
-    it = item_table(spark, base_dir)
+    it = materialize(item_table(spark, base_dir).select("fetch_id", "item_pos", "title", "description"))
     item_id = F.concat_ws(":", F.col("fetch_id").cast("string"), F.col("item_pos").cast("string"))
     titles = it.select(F.lit("item_title").alias("source"), item_id.alias("text_id"), F.col("title").alias("text"))
     descs = it.select(

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from feedlens.functions.dates import format_pub_date, minutes_between, parse_pub_date
 from feedlens.operators import annotate, feed_stats, feeds
+from feedlens.session import materialize
 from feedlens.sources.tables import read_table
 
 
@@ -170,13 +171,29 @@ def _lexicon(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def item_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Sentence labels of every item's title and description."""
-    it = item_table(spark, base_dir).select("fetch_id", "item_pos", "title", "description")
-    lex = _lexicon(spark, base_dir)
+    """Sentence labels of every item's title and description.
+
+    Both fields go through one sentiment pass as ``(item, field, text)`` rows;
+    one aggregate per item then splits the labels back by field.
+    """
+    it = materialize(item_table(spark, base_dir).select("fetch_id", "item_pos", "title", "description"))
     keys = ["fetch_id", "item_pos"]
-    titles = annotate.labels_per_text(it, keys, "title", lex).withColumnRenamed("labels", "title_labels")
-    descs = annotate.labels_per_text(it, keys, "description", lex).withColumnRenamed("labels", "description_labels")
-    return titles.join(descs, keys)
+    texts = it.select(
+        *keys,
+        F.explode(F.array(F.struct(F.lit("title").alias("field"), F.col("title").alias("text")),
+                          F.struct(F.lit("description").alias("field"), F.col("description").alias("text")))).alias("t"),
+    ).select(*keys, "t.field", "t.text")
+    s = annotate.sentence_sentiment(texts, [*keys, "field"], "text", _lexicon(spark, base_dir))
+
+    def labels_of(field: str) -> F.Column:
+        pairs = F.sort_array(F.collect_list(F.when(F.col("field") == field, F.struct("sent_pos", "label"))))
+        return F.transform(pairs, lambda x: x["label"])
+
+    per_item = s.groupBy(*keys).agg(labels_of("title").alias("tl"), labels_of("description").alias("dl"))
+    empty = F.array().cast("array<string>")
+    return it.select(*keys).join(per_item, keys, "left").select(
+        *keys, F.coalesce("tl", empty).alias("title_labels"), F.coalesce("dl", empty).alias("description_labels")
+    )
 
 
 def latest_item_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -188,7 +205,7 @@ def latest_item_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def feed_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """The per-document report: title, counts, date bounds, rate, top category, newest item."""
-    docs = parsed(spark, base_dir)
+    docs = materialize(parsed(spark, base_dir))
     chans = feeds.channels(docs).select("fetch_id", "feed_id", F.col("title").alias("channel_title"), "n_items")
     it = feeds.items(docs)
     bounds = feed_stats.date_bounds(it)

@@ -17,6 +17,7 @@ from feedlens.functions.web import url_host
 from feedlens.operators import annotate, feeds
 from feedlens.operators import store as item_store_ops
 from feedlens.plans.feeds import item_table, parsed
+from feedlens.session import materialize
 from feedlens.sources.tables import read_table
 
 # Reference instant and age limit of the staleness report.
@@ -36,7 +37,7 @@ def item_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def new_items_per_fetch(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per well-formed document: distinct item keys and those never seen in an earlier poll."""
-    docs = parsed(spark, base_dir)
+    docs = materialize(parsed(spark, base_dir))
     it = feeds.items(docs)
     v = item_store_ops.keyed_items(it).select("feed_id", "item_key", "fetch_id", "fetched_at").dropDuplicates(
         ["feed_id", "item_key", "fetch_id"]

@@ -45,3 +45,14 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
 
     base = checkpoint_dir(spark) or ensure_checkpoint_dir(spark)
     return f"{base.rstrip('/')}/feedlens-{name}-{uuid.uuid4().hex}"
+
+
+def materialize(df):
+    """Write ``df`` once to the checkpoint folder and continue from the written copy.
+
+    For plans that read one expensive input (such as parsed documents) in
+    several branches: the input is computed once, and a lost executor
+    re-reads the written copy instead of recomputing the whole lineage.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
