@@ -20,14 +20,15 @@ NON_WORD_ASCII = "[^A-Za-z0-9_]+"
 # A run of characters that are not letters, digits (any script) or underscore.
 NON_WORD_UNICODE = "[^\\p{L}\\p{N}_]+"
 
-# The trailing-separator strip for each separator above, written without
-# nested quantifiers so that the regex engine never backtracks over a run.
-_TRAILING = {
-    WHITESPACE: WHITESPACE + "+\\z",
-    NON_WORD_ASCII: NON_WORD_ASCII + "\\z",
-    NON_WORD_UNICODE: NON_WORD_UNICODE + "\\z",
+# Word runs matching the complement of each run separator above.
+_WORDS_OF = {
+    NON_WORD_ASCII: "[A-Za-z0-9_]+",
+    NON_WORD_UNICODE: "[\\p{L}\\p{N}_]+",
 }
 
+# The characters of WHITESPACE, for trimming them off the end without a regex.
+_WHITESPACE_CHARS = " \t\n\x0b\x0c\r"
+
 # A sentence: starts at a character that is neither blank nor a terminal mark
 # and runs to the next run of terminal marks (plus closing quotes or a
 # bracket), or to the end of the text.
@@ -45,19 +46,44 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _let(value: Column, body) -> Column:
+    """Evaluate ``value`` once and pass it to ``body``."""
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
 def split_words(col: Column | str, pattern: str = WHITESPACE, drop_empty: bool = False) -> Column:
     """Split like the JVM's ``String.split(pattern)``.
 
     Leading and inner empty pieces are kept, trailing ones dropped; an empty
     string gives ``['']`` and a string made only of separators gives ``[]``.
     ``drop_empty=True`` removes every empty piece instead.
+
+    No regex here is anchored at the end of the text, so long lines whose
+    characters are mostly separators (Cyrillic text under an ASCII word class)
+    stay linear.  For run separators (``NON_WORD_*``) the pieces are the word
+    runs, plus a leading ``''`` when the text starts with a separator.
     """
     c = _col(col)
-    body = F.regexp_replace(c, _TRAILING.get(pattern, f"(?:{pattern})+\\z"), "")
-    parts = (
-        F.when(c == "", F.array(F.lit("")))
-        .when(body == "", F.array().cast("array<string>"))
-        .otherwise(F.split(body, pattern, -1))
+    empty = F.array().cast("array<string>")
+    if pattern in _WORDS_OF:
+        first_is_sep = F.substring(c, 1, 1).rlike(f"^{pattern}")
+
+        def assemble(words: Column) -> Column:
+            return (
+                F.when(c == "", F.array(F.lit("")))
+                .when(F.size(words) == 0, empty)
+                .when(first_is_sep & ~F.lit(drop_empty), F.concat(F.array(F.lit("")), words))
+                .otherwise(words)
+            )
+
+        return _let(F.regexp_extract_all(c, F.lit(_WORDS_OF[pattern]), 0), assemble)
+    if pattern == WHITESPACE:
+        body = F.rtrim(c, F.lit(_WHITESPACE_CHARS))
+    else:
+        body = F.regexp_replace(c, f"(?:{pattern})+\\z", "")
+    parts = _let(
+        body,
+        lambda b: F.when(c == "", F.array(F.lit(""))).when(b == "", empty).otherwise(F.split(b, pattern, -1)),
     )
     if drop_empty:
         parts = F.filter(parts, lambda w: w != "")

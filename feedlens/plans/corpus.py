@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from feedlens.operators import annotate
 from feedlens.plans.feeds import item_table
 from feedlens.session import materialize
-from feedlens.sources.tables import read_table
+from feedlens.sources.tables import read_table, spread
 
 # Position of the token picked by ``token_at`` (0-based: the eleventh token).
 TOKEN_INDEX = 10
 
 
 def documents(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, "documents").select("doc_id", "text")
+    return spread(read_table(spark, base_dir, "documents").select("doc_id", "text"))
 
 
 def split_sentences(spark: SparkSession, base_dir: str) -> DataFrame:

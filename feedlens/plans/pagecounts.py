@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from feedlens.operators.aggregates import partition_profile as profile
 from feedlens.operators.filters import filter_field
 from feedlens.sources import pagecounts as pc
-from feedlens.sources.tables import read_table
+from feedlens.sources.tables import read_table, spread
 
 # Distinct-count sketch precision (relative standard deviation).
 DISTINCT_RSD = 0.01
 
 
 def lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, "pagecount_lines")
+    return spread(read_table(spark, base_dir, "pagecount_lines"))
 
 
 def pagecount_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -82,5 +82,5 @@ def approx_distinct_titles(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def partition_profile(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Rows per partition of the dump-line table as read, to expose skew."""
-    return profile(lines(spark, base_dir))
+    """Rows per partition of the dump-line table as the scan reads it, to expose skew."""
+    return profile(read_table(spark, base_dir, "pagecount_lines"))
