@@ -68,11 +68,12 @@ def resolve_charset(body: Column | str = "body", content_type: Column | str = "c
 
 
 def url_host(url: Column | str, stop: str = "/?") -> Column:
-    """Lower-cased text between ``://`` and the next stop character; '' without ``://``."""
-    u = F.trim(_col(url))
-    rest = F.substring_index(u, "://", -1)
-    host = F.regexp_extract(rest, f"^([^{stop}]*)", 1)
-    return F.when(u.contains("://"), F.lower(host)).otherwise(F.lit(""))
+    """Lower-cased text between the first ``://`` and the next stop character.
+
+    Surrounding blanks are removed first; a URL without ``://`` gives ''.
+    """
+    u = F.regexp_replace(_col(url), "^[\\x00-\\x20]+|[\\x00-\\x20]+\\z", "")
+    return F.lower(F.regexp_extract(u, f"://([^{stop}]*)", 1))
 
 
 def normalize_url(url: Column | str) -> Column:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlens.functions.text import NON_WORD_ASCII, WHITESPACE, split_words
+from feedlens.functions.text import NON_WORD_ASCII, NON_WORD_UNICODE, WHITESPACE, split_words
 
 
 def _col(c: Column | str) -> Column:
@@ -63,11 +63,12 @@ def word_count(df: DataFrame, col: str, pattern: str = WHITESPACE, drop_empty: b
 def file_word_count(df: DataFrame, col: str, unicode: bool = False) -> DataFrame:
     """``(word, n)`` over the lines of ``col`` split on runs of non-word characters.
 
-    Lines are cut at line feeds.  ASCII word characters by default, so
-    ``café`` counts as ``caf``; ``unicode=True`` keeps letters of any script.
+    Lines are cut at line feeds; a NULL text has no lines.  ASCII word
+    characters by default, so ``café`` counts as ``caf``; ``unicode=True``
+    keeps letters of any script.
     """
-    pattern = "[^\\p{L}\\p{N}_]+" if unicode else NON_WORD_ASCII
-    lines = df.select(F.explode(F.split(F.coalesce(F.col(col), F.lit("")), "\n", -1)).alias("line"))
+    pattern = NON_WORD_UNICODE if unicode else NON_WORD_ASCII
+    lines = df.select(F.explode(F.split(F.col(col), "\n", -1)).alias("line"))
     return word_count(lines, "line", pattern)
 
 

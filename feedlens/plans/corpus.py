@@ -98,3 +98,32 @@ def model_token_tagging(spark: SparkSession, base_dir: str) -> DataFrame:
     return tagged.join(ents.select("doc_id", "token_pos", "entity"), ["doc_id", "token_pos"]).select(
         "doc_id", F.col("token_pos").cast("int").alias("token_pos"), "token", "pos", "lemma", "entity"
     )
+
+
+# Reference statements of some of these jobs in DuckDB SQL over the same tables,
+# used by the test suite to check the Spark plans.
+
+_SENTENCES_SQL = r"""
+WITH s AS (
+  SELECT doc_id, generate_subscripts(ss, 1) - 1 AS sent_pos, unnest(ss) AS sentence
+  FROM (SELECT doc_id, regexp_extract_all(text, '[^\s.!?][^.!?]*(?:[.!?]+["''”’)]*|\z)') AS ss FROM documents))
+"""
+
+SPLIT_SENTENCES_SQL = _SENTENCES_SQL + "SELECT doc_id, sent_pos::INTEGER AS sent_pos, sentence FROM s"
+
+SENTENCE_SENTIMENT_SQL = _SENTENCES_SQL + r""",
+t AS (SELECT doc_id, sent_pos,
+             lower(unnest(regexp_extract_all(sentence, '[\p{L}\p{N}]+(?:[''’:][\p{L}\p{N}]+)*|[^\s\p{L}\p{N}]'))) AS word
+      FROM s),
+sc AS (SELECT t.doc_id, t.sent_pos, sum(l.weight)::BIGINT AS score FROM t JOIN lexicon l ON l.word = t.word
+       GROUP BY t.doc_id, t.sent_pos)
+SELECT s.doc_id, s.sent_pos::INTEGER AS sent_pos, s.sentence, coalesce(sc.score, 0)::BIGINT AS score,
+       CASE WHEN coalesce(sc.score, 0) <= -2 THEN 'VERY_NEGATIVE' WHEN coalesce(sc.score, 0) = -1 THEN 'NEGATIVE'
+            WHEN coalesce(sc.score, 0) = 0 THEN 'NEUTRAL' WHEN coalesce(sc.score, 0) = 1 THEN 'POSITIVE'
+            ELSE 'VERY_POSITIVE' END AS label
+FROM s LEFT JOIN sc ON s.doc_id = sc.doc_id AND s.sent_pos = sc.sent_pos"""
+
+EXTRACT_QUOTES_SQL = r"""
+SELECT doc_id, generate_subscripts(q, 1)::INTEGER - 1 AS quote_pos, unnest(q) AS quote
+FROM (SELECT doc_id, regexp_extract_all(text, '"([^"]*)"', 1) AS q FROM documents)
+"""

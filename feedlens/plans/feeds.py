@@ -28,11 +28,6 @@ def item_table(spark: SparkSession, base_dir: str) -> DataFrame:
     return feeds.items(parsed(spark, base_dir))
 
 
-def classify_responses(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Outcome of every distinct fetch attempt; a failure is a row, never an error."""
-    return feeds.fetch_attempts(fetch_log(spark, base_dir)).select("fetch_id", "feed_id", "outcome", "location")
-
-
 def resolve_charset(spark: SparkSession, base_dir: str) -> DataFrame:
     """Charset of each successful body: declaration, then header, then ISO-8859-1."""
     b = feeds.successful_bodies(fetch_log(spark, base_dir))

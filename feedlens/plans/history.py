@@ -27,6 +27,11 @@ def _order() -> F.Column:
     return F.struct(F.col("fetched_at"), F.col("fetch_id"))
 
 
+def classify_responses(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Outcome of every distinct fetch attempt; a failure is a row, never an error."""
+    return attempts(spark, base_dir).select("fetch_id", "feed_id", "outcome", "location")
+
+
 def fetch_outcome_by_host(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fetches per host and outcome."""
     a = attempts(spark, base_dir)
@@ -62,8 +67,8 @@ def ok_run_before_failure(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def first_failure_per_feed(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Each feed's first fetch that did not succeed."""
-    a = attempts(spark, base_dir).where(F.col("outcome") != "ok")
+    """Each feed's first fetch that did not succeed (an unclassifiable attempt counts as a failure)."""
+    a = attempts(spark, base_dir).where(~F.coalesce(F.col("outcome") == "ok", F.lit(False)))
     first = a.groupBy("feed_id").agg(
         F.min_by(F.struct("fetch_id", "fetched_at", "outcome"), _order()).alias("f")
     )
@@ -84,3 +89,59 @@ def moved_feeds(spark: SparkSession, base_dir: str) -> DataFrame:
 def time_of_day(spark: SparkSession, base_dir: str) -> DataFrame:
     """Clock time of every fetch in UTC to the millisecond."""
     return attempts(spark, base_dir).select("fetch_id", clock("fetched_at").alias("clock"))
+
+
+# Reference statements of these jobs in DuckDB SQL over the same tables, used by
+# the test suite to check the Spark plans.
+
+_ATTEMPTS_SQL = r"""
+WITH a AS (
+  SELECT DISTINCT fetch_id, feed_id, url, fetched_at, status, location,
+         CASE WHEN status = 200 THEN 'ok' WHEN status = 301 THEN 'moved' WHEN status = 404 THEN 'not_found'
+              WHEN status = 503 THEN 'unavailable' WHEN status IS NOT NULL THEN 'http_error'
+              WHEN split_part(error, ':', 1) = 'UnknownHost' THEN 'unknown_host'
+              WHEN split_part(error, ':', 1) = 'Timeout' THEN 'timeout'
+              WHEN split_part(error, ':', 1) = 'ConnectError' THEN 'connect_error'
+              WHEN split_part(error, ':', 1) = 'BadUrl' THEN 'bad_url' END AS outcome
+  FROM feed_fetches)
+"""
+
+CLASSIFY_RESPONSES_SQL = _ATTEMPTS_SQL + """
+SELECT fetch_id, feed_id, outcome, CASE WHEN outcome = 'moved' THEN location END AS location FROM a"""
+
+FETCH_OUTCOME_BY_HOST_SQL = _ATTEMPTS_SQL + r"""
+SELECT lower(regexp_extract(regexp_replace(url, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '://([^/?]*)', 1)) AS host,
+       outcome, count(*)::BIGINT AS n
+FROM a GROUP BY ALL"""
+
+FEED_HEALTH_SQL = _ATTEMPTS_SQL + """,
+o AS (SELECT *, row_number() OVER (PARTITION BY feed_id ORDER BY fetched_at, fetch_id) AS pos FROM a),
+last_ok AS (SELECT feed_id, max(pos) FILTER (WHERE outcome = 'ok') AS ok_pos FROM o GROUP BY feed_id)
+SELECT o.feed_id, count(*)::BIGINT AS n_fetches, count(*) FILTER (WHERE outcome = 'ok')::BIGINT AS n_ok,
+       arg_max({'o': outcome}, pos).o AS last_outcome,
+       count(*) FILTER (WHERE l.ok_pos IS NULL OR pos > l.ok_pos)::BIGINT AS failing_streak,
+       max(fetched_at) FILTER (WHERE outcome = 'ok') AS last_ok_at
+FROM o JOIN last_ok l USING (feed_id) GROUP BY o.feed_id"""
+
+FIRST_FAILURE_PER_FEED_SQL = _ATTEMPTS_SQL + """
+SELECT feed_id, r.fetch_id, r.fetched_at, r.outcome FROM (
+  SELECT feed_id, arg_min({'fetch_id': fetch_id, 'fetched_at': fetched_at, 'outcome': outcome}, (fetched_at, fetch_id)) AS r
+  FROM a WHERE outcome IS DISTINCT FROM 'ok' GROUP BY feed_id)"""
+
+OK_RUN_BEFORE_FAILURE_SQL = _ATTEMPTS_SQL + """,
+o AS (SELECT *, row_number() OVER (PARTITION BY feed_id ORDER BY fetched_at, fetch_id) - 1 AS pos,
+             count(*) FILTER (WHERE outcome IS DISTINCT FROM 'ok') OVER (PARTITION BY feed_id ORDER BY fetched_at, fetch_id
+                                                          ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS fails
+      FROM a)
+SELECT feed_id, fetch_id, pos::INTEGER AS pos FROM o WHERE fails = 0"""
+
+MOVED_FEEDS_SQL = _ATTEMPTS_SQL + """,
+l AS (SELECT feed_id, r.outcome, r.location AS new_url, r.fetched_at AS moved_at FROM (
+        SELECT feed_id, arg_max({'outcome': outcome, 'location': location, 'fetched_at': fetched_at},
+                                (fetched_at, fetch_id)) AS r
+        FROM a GROUP BY feed_id))
+SELECT l.feed_id, u.url AS registered_url, l.new_url, l.moved_at
+FROM l LEFT JOIN feed_urls u USING (feed_id) WHERE l.outcome = 'moved'"""
+
+TIME_OF_DAY_SQL = """
+SELECT DISTINCT fetch_id, strftime(fetched_at AT TIME ZONE 'UTC', '%H:%M:%S.%g') AS clock FROM feed_fetches"""

@@ -84,3 +84,46 @@ def approx_distinct_titles(spark: SparkSession, base_dir: str) -> DataFrame:
 def partition_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows per partition of the dump-line table as the scan reads it, to expose skew."""
     return profile(read_table(spark, base_dir, "pagecount_lines"))
+
+
+# Reference statements of these jobs in DuckDB SQL over the same tables, used by
+# the test suite to check the Spark plans.
+
+_VALID_LINES_SQL = r"""
+WITH f AS (SELECT dump_name, line, string_split(line, ' ') AS p FROM pagecount_lines),
+checked AS (
+  SELECT *, (len(p) = 4 AND p[1] <> '' AND p[2] <> ''
+             AND regexp_full_match(p[3], '[0-9]+') AND TRY_CAST(p[3] AS BIGINT) IS NOT NULL
+             AND regexp_full_match(p[4], '[0-9]+') AND TRY_CAST(p[4] AS BIGINT) IS NOT NULL) AS ok
+  FROM f),
+v AS (
+  SELECT strptime(regexp_extract(dump_name, 'pagecounts-([0-9]{8}-[0-9]{2})', 1), '%Y%m%d-%H') AS hour,
+         p[1] AS project, p[2] AS title, p[3]::BIGINT AS views, p[4]::BIGINT AS bytes
+  FROM checked WHERE ok)
+"""
+
+PAGECOUNT_INGEST_SQL = _VALID_LINES_SQL + "SELECT hour, project, title, views, bytes FROM v"
+
+PAGECOUNT_BAD_LINES_SQL = _VALID_LINES_SQL + "SELECT dump_name, line FROM checked WHERE NOT ok"
+
+PAGECOUNT_PROJECT_TOTALS_SQL = _VALID_LINES_SQL + """
+SELECT project, count(*)::BIGINT AS lines, sum(views)::BIGINT AS views, sum(bytes)::BIGINT AS bytes
+FROM v GROUP BY project"""
+
+PAGECOUNT_HOURLY_VIEWS_SQL = _VALID_LINES_SQL + """
+SELECT hour, project, sum(views)::BIGINT AS views FROM v GROUP BY hour, project"""
+
+PAGECOUNT_TOP_TITLES_SQL = _VALID_LINES_SQL + """
+SELECT project, rank::INTEGER AS rank, title, views FROM (
+  SELECT project, title, views,
+         row_number() OVER (PARTITION BY project ORDER BY views DESC, title) AS rank
+  FROM (SELECT project, title, sum(views)::BIGINT AS views FROM v GROUP BY project, title))
+WHERE rank <= 10"""
+
+PAGECOUNT_FILTER_SQL = r"""
+SELECT dump_name, line, p[2] AS title,
+       CASE WHEN regexp_full_match(p[3], '[0-9]+') THEN TRY_CAST(p[3] AS BIGINT) END AS views,
+       CASE WHEN regexp_full_match(p[4], '[0-9]+') THEN TRY_CAST(p[4] AS BIGINT) END AS bytes
+FROM (SELECT dump_name, line, string_split(line, ' ') AS p FROM pagecount_lines)
+WHERE p[1] = 'en'
+"""

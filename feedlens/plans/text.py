@@ -89,3 +89,77 @@ def duplicate_feed_urls(spark: SparkSession, base_dir: str) -> DataFrame:
         .agg(F.array_sort(F.collect_list("feed_id")).alias("feed_ids"), F.count(F.lit(1)).alias("n"))
         .where(F.col("n") >= 2)
     )
+
+
+# Reference statements of some of these jobs in DuckDB SQL over the same tables,
+# used by the test suite to check the Spark plans.
+
+# The pieces of ``line`` split JVM-style at single blanks (space, tab, LF, VT, FF, CR).
+_BLANK_SPLIT_SQL = r"""CASE WHEN line = '' THEN ['']
+     WHEN rtrim(line, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) = '' THEN []
+     ELSE regexp_split_to_array(rtrim(line, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)),
+                                '[ \t\n\x0B\f\r]') END"""
+
+WORD_COUNT_SQL = f"""
+SELECT word, count(*)::BIGINT AS n
+FROM (SELECT unnest({_BLANK_SPLIT_SQL}) AS word FROM stream_lines)
+GROUP BY word
+"""
+
+SPLIT_WORDS_SQL = f"""
+SELECT seq, {_BLANK_SPLIT_SQL} AS words
+FROM (SELECT DISTINCT seq, line FROM stream_lines)
+"""
+
+LINE_CONTAINS_COUNTS_SQL = """
+SELECT 'a' AS needle, count(*) FILTER (WHERE contains(line, 'a'))::BIGINT AS n FROM stream_lines
+UNION ALL
+SELECT 'b' AS needle, count(*) FILTER (WHERE contains(line, 'b'))::BIGINT AS n FROM stream_lines
+"""
+
+FILTER_CONTAINS_SQL = """
+SELECT seq, line FROM stream_lines WHERE contains(line, 'Velmora')
+"""
+
+FILE_WORD_COUNT_SQL = r"""
+WITH lines AS (SELECT unnest(string_split(text, chr(10))) AS line FROM documents),
+pieces AS (
+  SELECT CASE WHEN line = '' THEN ['']
+              WHEN NOT regexp_matches(line, '[A-Za-z0-9_]') THEN []
+              WHEN regexp_matches(line, '^[^A-Za-z0-9_]')
+                   THEN list_concat([''], regexp_extract_all(line, '[A-Za-z0-9_]+'))
+              ELSE regexp_extract_all(line, '[A-Za-z0-9_]+') END AS w
+  FROM lines)
+SELECT word, count(*)::BIGINT AS n FROM (SELECT unnest(w) AS word FROM pieces) GROUP BY word
+"""
+
+LOWER_PREFIX_FILTER_SQL = """
+SELECT lower(subject) AS value FROM marks WHERE starts_with(lower(subject), 'ma')
+"""
+
+KEYED_SUM_COUNT_SQL = """
+SELECT subject, sum(mark)::BIGINT AS total, count(mark)::BIGINT AS n FROM marks GROUP BY subject
+"""
+
+KEYED_MEAN_SQL = """
+SELECT subject,
+       CASE WHEN count(mark) > 0 THEN trunc(sum(mark)::DOUBLE / count(mark))::BIGINT END AS mean_int,
+       avg(mark)::DOUBLE AS mean
+FROM marks GROUP BY subject
+"""
+
+DUPLICATE_FEED_URLS_SQL = r"""
+WITH u AS (
+  SELECT feed_id, regexp_replace(url, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS u FROM feed_urls),
+n AS (
+  SELECT feed_id,
+         regexp_replace(
+           CASE WHEN regexp_matches(u, '^[^:/?#]+://')
+                THEN lower(regexp_extract(u, '^([^:/?#]+://)', 1))
+                     || lower(regexp_extract(u, '^[^:/?#]+://([^/?#]*)', 1))
+                     || regexp_extract(u, '^[^:/?#]+://[^/?#]*(.*)$', 1)
+                ELSE u END, '/$', '') AS url_norm
+  FROM u)
+SELECT url_norm, list(feed_id ORDER BY feed_id) AS feed_ids, count(*)::BIGINT AS n
+FROM n GROUP BY url_norm HAVING count(*) >= 2
+"""

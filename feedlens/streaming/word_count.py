@@ -117,3 +117,17 @@ def resumable_word_count(spark: SparkSession, base_dir: str) -> DataFrame:
 def stream_preview(spark: SparkSession, base_dir: str) -> DataFrame:
     """The ten most frequent words of each five-second batch."""
     return preview(stream_word_count(spark, base_dir))
+
+
+# Reference statement of the per-batch counts in DuckDB SQL over the whole line
+# table, used by the test suite to check the stream's output.
+STREAM_WORD_COUNT_SQL = r"""
+SELECT to_timestamp(floor(epoch_us(arrived_at) / 5000000) * 5) AS batch_start, word, count(*)::BIGINT AS n
+FROM (SELECT arrived_at,
+             unnest(CASE WHEN line = '' THEN ['']
+                         WHEN rtrim(line, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) = '' THEN []
+                         ELSE regexp_split_to_array(rtrim(line, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)),
+                                                    '[ \t\n\x0B\f\r]') END) AS word
+      FROM stream_lines)
+GROUP BY ALL
+"""
