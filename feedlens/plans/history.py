@@ -16,6 +16,7 @@ from feedlens.functions.web import url_host
 from feedlens.operators import feeds
 from feedlens.operators.lookup import bounded
 from feedlens.operators.ordering import ordinals, take_while
+from feedlens.session import materialize
 from feedlens.sources.tables import read_table
 
 
@@ -39,8 +40,13 @@ def fetch_outcome_by_host(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def feed_health(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per feed: attempts, successes, last outcome, trailing failure streak, last success."""
-    a = attempts(spark, base_dir).withColumn("_o", _order())
+    """Per feed: attempts, successes, last outcome, trailing failure streak, last success.
+
+    The deduplicated attempts are written once and read by both aggregates.
+    """
+    a = materialize(attempts(spark, base_dir).select("feed_id", "fetch_id", "fetched_at", "outcome")).withColumn(
+        "_o", _order()
+    )
     ok = F.col("outcome") == "ok"
     summary = a.groupBy("feed_id").agg(
         F.count(F.lit(1)).alias("n_fetches"),
