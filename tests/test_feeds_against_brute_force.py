@@ -30,7 +30,7 @@ def case(request, data_root):
 
 def test_classify_responses(spark, case):
     base, rows, _, _ = case
-    got = {r.fetch_id: (r.outcome, r.location) for r in feeds.classify_responses(spark, base).collect()}
+    got = {r.fetch_id: (r.outcome, r.location) for r in history.classify_responses(spark, base).collect()}
     want = {}
     for r in B.distinct_by_fetch(rows):
         o = B.outcome(r)
