@@ -188,3 +188,39 @@ def store(its: list[dict]) -> dict:
             "n_fetches": len({i["fetch_id"] for i in versions}),
         }
     return out
+
+
+def channels_and_elements(docs: list[dict], rows: list[dict]) -> tuple[dict, dict]:
+    """fetch_id -> channel fields, and (fetch_id, elem_pos) -> (element, value), names as written."""
+    from xml.dom import minidom
+
+    by_id = {r["fetch_id"]: r for r in distinct_by_fetch(rows)}
+    chans, elems = {}, {}
+    for d in docs:
+        if d["reason"]:
+            continue
+        text_ = re.sub(r"^<\?xml[^>]*\?>", "", decode(by_id[d["fetch_id"]]))
+        root = minidom.parseString(text_.encode("utf-8")).documentElement
+        chan = next(n for n in root.childNodes if n.nodeType == n.ELEMENT_NODE and n.tagName == "channel")
+        kids = [n for n in chan.childNodes if n.nodeType == n.ELEMENT_NODE]
+
+        def text(n):
+            if n.nodeType in (n.TEXT_NODE, n.CDATA_SECTION_NODE):
+                return n.data
+            return "".join(text(c) for c in n.childNodes)
+
+        def field(name):
+            return "".join(text(k) for k in kids if k.tagName == name)
+
+        image = "".join(
+            text(u) for k in kids if k.tagName == "image"
+            for u in k.childNodes if u.nodeType == u.ELEMENT_NODE and u.tagName == "url"
+        )
+        chans[d["fetch_id"]] = (
+            field("title"), field("link"), field("description"), field("language"), image, field("pubDate"),
+            sum(1 for k in kids if k.tagName == "item"),
+        )
+        others = [k for k in kids if k.tagName != "item"]
+        for pos, k in enumerate(others):
+            elems[(d["fetch_id"], pos)] = (k.tagName, text(k))
+    return chans, elems

@@ -130,3 +130,48 @@ def test_feed_health(spark, case):
             run[r["fetch_id"]] = (fid, pos)
     got_run = {r.fetch_id: (r.feed_id, r.pos) for r in history.ok_run_before_failure(spark, base).collect()}
     assert got_run == run
+
+
+def test_channels_and_elements(spark, case):
+    base, rows, docs, _ = case
+    want_c, want_e = B.channels_and_elements(docs, rows)
+    got_c = {
+        r.fetch_id: (r.title, r.link, r.description, r.language, r.image_url, r.pub_date, r.n_items)
+        for r in feeds.feed_channel_table(spark, base).collect()
+    }
+    assert got_c == want_c
+    got_e = {(r.fetch_id, r.elem_pos): (r.element, r.value) for r in feeds.channel_elements(spark, base).collect()}
+    assert got_e == want_e
+
+
+def test_decoded_text(spark, case):
+    base, rows, _, _ = case
+    got = {r.fetch_id: (r.xml, r.error) for r in feeds.decode_feeds(spark, base).collect()}
+    want = {
+        r["fetch_id"]: (B.decode(r), None)
+        for r in B.distinct_by_fetch(rows) if r["status"] == 200 and r["body"] is not None
+    }
+    assert got == want
+
+
+def test_new_items_and_latency(spark, case):
+    base, _, docs, its = case
+    seen: dict = {}
+    order = sorted((d for d in docs if not d["reason"]), key=lambda d: (d["fetched_at"], d["fetch_id"]))
+    keys_of: dict = {}
+    for i in its:
+        k = i["guid"] if i["guid"] != "" else (B._strip(i["link"]) or i["title"])
+        if k:
+            keys_of.setdefault(i["fetch_id"], set()).add(k)
+    want = {}
+    for d in order:
+        ks = keys_of.get(d["fetch_id"], set())
+        prior = seen.setdefault(d["feed_id"], set())
+        want[d["fetch_id"]] = (len(ks), len(ks - prior))
+        prior |= ks
+    got = {r.fetch_id: (r.n_items, r.n_new) for r in store.new_items_per_fetch(spark, base).collect()}
+    assert got == want
+    st = B.store(its)
+    want_l = {k: B.minutes(v["pub_ts"], _ts(v["first_seen"])) for k, v in st.items() if v["pub_ts"] is not None}
+    got_l = {(r.feed_id, r.item_key): r.latency_min for r in store.item_latency(spark, base).collect()}
+    assert got_l == want_l
