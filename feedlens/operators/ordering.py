@@ -67,3 +67,18 @@ def find_first(df: DataFrame, by: list[str], order: list[str | Column], pred: Co
     return hit.groupBy(*by).agg(
         F.min_by(F.struct(*[F.col(c) for c in cols]), F.struct(*order_cols)).alias("_r")
     ).select("_r.*")
+
+
+def head_rows(df: DataFrame, n: int, order: list[str | Column], by: list[str] | tuple = ()) -> DataFrame:
+    """The first ``n`` rows in ``order``, overall or per ``by`` group, with a ``rank`` column.
+
+    Overall this plans as a top-k (``TakeOrderedAndProject``); per group the
+    rank filter becomes a group limit applied in each task before the exchange.
+    """
+    order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
+    if not by:
+        w = Window.orderBy(*order_cols)
+        top = df.orderBy(*order_cols).limit(n)
+        return top.withColumn("rank", F.row_number().over(w))
+    w = Window.partitionBy(*by).orderBy(*order_cols)
+    return df.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)

@@ -17,7 +17,7 @@ _DIGITS = "^[0-9]+\\z"
 def read_pagecount_dumps(spark: SparkSession, path: str) -> DataFrame:
     """``(dump_name, line)`` from dump files (gzip is decompressed by the text reader)."""
     return spark.read.text(path).select(
-        F.regexp_extract(F.input_file_name(), "([^/]+)\\z", 1).alias("dump_name"), F.col("value").alias("line")
+        F.col("_metadata.file_name").alias("dump_name"), F.col("value").alias("line")
     )
 
 
@@ -26,7 +26,7 @@ def dump_hour(dump_name: Column | str = "dump_name") -> Column:
     c = F.col(dump_name) if isinstance(dump_name, str) else dump_name
 
     def part(i: int) -> Column:
-        return F.regexp_extract(c, _DUMP_NAME, i).cast("int")
+        return F.regexp_extract(c, _DUMP_NAME, i).try_cast("int")
 
     return F.try_make_timestamp(part(1), part(2), part(3), part(4), F.lit(0), F.lit(0), F.lit("UTC"))
 
