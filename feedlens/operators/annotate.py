@@ -109,8 +109,11 @@ def tag_tokens(token_rows: DataFrame, dictionary: DataFrame) -> DataFrame:
     )
 
 
-def tag_entities(df: DataFrame, keys: list[str], col: str, gazetteer: DataFrame) -> DataFrame:
-    """``(keys, token_pos, token, entity)``: entity of the longest covering gazetteer phrase.
+def tag_entities(token_rows: DataFrame, keys: list[str], gazetteer: DataFrame) -> DataFrame:
+    """Adds ``entity``: the entity of the longest gazetteer phrase covering each token.
+
+    ``token_rows`` are ``tokenize`` output (keys, sent_pos, token_pos, token,
+    and any other columns, which are kept).
 
     A phrase matches where its tokens equal consecutive tokens of one sentence
     (case-sensitive).  Ties between equally long phrases go to the leftmost
@@ -123,18 +126,15 @@ def tag_entities(df: DataFrame, keys: list[str], col: str, gazetteer: DataFrame)
     work grows with the matches, not with tokens times phrase lengths.
     """
     phrase_tokens = bounded(
-        gazetteer.select(
-            F.monotonically_increasing_id().alias("phrase_id"), "entity", tokens("phrase").alias("pt")
-        )
+        gazetteer.select("phrase", "entity", tokens("phrase").alias("pt"))
         .where(F.size("pt") > 0)
-        .select("phrase_id", "entity", F.size("pt").alias("len"), F.posexplode("pt").alias("j", "token"))
+        .select("phrase", "entity", F.size("pt").alias("len"), F.posexplode("pt").alias("j", "token"))
     )
-    toks = tokenize(df, keys, col)
-    proposals = toks.join(phrase_tokens, "token").select(
-        *keys, "sent_pos", (F.col("token_pos") - F.col("j")).alias("start"), "phrase_id", "len", "entity"
+    proposals = token_rows.select(*keys, "sent_pos", "token_pos", "token").join(phrase_tokens, "token").select(
+        *keys, "sent_pos", (F.col("token_pos") - F.col("j")).alias("start"), "phrase", "len", "entity"
     )
     matches = (
-        proposals.groupBy(*keys, "sent_pos", "start", "phrase_id", "len", "entity")
+        proposals.groupBy(*keys, "sent_pos", "start", "phrase", "len", "entity")
         .agg(F.count(F.lit(1)).alias("hits"))
         .where(F.col("hits") == F.col("len"))
     )
@@ -145,9 +145,7 @@ def tag_entities(df: DataFrame, keys: list[str], col: str, gazetteer: DataFrame)
     best = covered.groupBy(*keys, "token_pos").agg(
         F.min_by("entity", F.struct((-F.col("len")).alias("neg_len"), F.col("start"))).alias("entity")
     )
-    return toks.join(best, [*keys, "token_pos"], "left").select(
-        *keys, "token_pos", "token", F.coalesce("entity", F.lit("O")).alias("entity")
-    )
+    return token_rows.join(best, [*keys, "token_pos"], "left").withColumn("entity", F.coalesce("entity", F.lit("O")))
 
 
 def extract_quotes(df: DataFrame, keys: list[str], col: str) -> DataFrame:

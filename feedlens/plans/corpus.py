@@ -53,7 +53,8 @@ def tag_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def tag_entities(spark: SparkSession, base_dir: str) -> DataFrame:
     """Gazetteer entity of every token, ``O`` when none covers it."""
-    e = annotate.tag_entities(documents(spark, base_dir), ["doc_id"], "text", read_table(spark, base_dir, "gazetteer"))
+    toks = annotate.tokenize(documents(spark, base_dir), ["doc_id"], "text")
+    e = annotate.tag_entities(toks, ["doc_id"], read_table(spark, base_dir, "gazetteer"))
     return e.select("doc_id", F.col("token_pos").cast("int").alias("token_pos"), "token", "entity")
 
 
@@ -91,11 +92,9 @@ def model_token_tagging(spark: SparkSession, base_dir: str) -> DataFrame:
 
     Dictionary and gazetteer lookups stand in for pretrained taggers.
     """
-    docs = documents(spark, base_dir)
-    toks = annotate.tokenize(docs, ["doc_id"], "text")
+    toks = annotate.tokenize(documents(spark, base_dir), ["doc_id"], "text")
     tagged = annotate.tag_tokens(toks, read_table(spark, base_dir, "word_tags"))
-    ents = annotate.tag_entities(docs, ["doc_id"], "text", read_table(spark, base_dir, "gazetteer"))
-    return tagged.join(ents.select("doc_id", "token_pos", "entity"), ["doc_id", "token_pos"]).select(
+    return annotate.tag_entities(tagged, ["doc_id"], read_table(spark, base_dir, "gazetteer")).select(
         "doc_id", F.col("token_pos").cast("int").alias("token_pos"), "token", "pos", "lemma", "entity"
     )
 

@@ -41,29 +41,38 @@ def lenient_number(field: Column) -> Column:
     return F.when(field.rlike(_DIGITS), field.try_cast("bigint"))
 
 
-def is_valid(line: Column | str = "line") -> Column:
+def _valid_fields(p: Column) -> Column:
     """Exactly four non-empty fields, the last two decimal digits fitting a bigint."""
-    f = fields(line)
     return (
-        (F.size(f) == 4)
-        & (F.get(f, 0) != "") & (F.get(f, 1) != "")
-        & lenient_number(F.get(f, 2)).isNotNull()
-        & lenient_number(F.get(f, 3)).isNotNull()
+        (F.size(p) == 4)
+        & (F.get(p, 0) != "") & (F.get(p, 1) != "")
+        & lenient_number(F.get(p, 2)).isNotNull()
+        & lenient_number(F.get(p, 3)).isNotNull()
     )
 
 
+def is_valid(line: Column | str = "line") -> Column:
+    """Exactly four non-empty fields, the last two decimal digits fitting a bigint."""
+    return _valid_fields(fields(line))
+
+
+def _split_once(df: DataFrame) -> DataFrame:
+    # the split is projected once and every field check reads the array
+    return df.select("dump_name", "line", fields("line").alias("_p")).withColumn("_ok", _valid_fields(F.col("_p")))
+
+
 def typed_pagecounts(df: DataFrame) -> DataFrame:
     """``(hour, project, title, views, bytes)`` for valid lines; repeats kept."""
-    f = fields("line")
-    return df.where(is_valid("line")).select(
+    p = F.col("_p")
+    return _split_once(df).where("_ok").select(
         dump_hour("dump_name").alias("hour"),
-        F.get(f, 0).alias("project"),
-        F.get(f, 1).alias("title"),
-        F.get(f, 2).cast("bigint").alias("views"),
-        F.get(f, 3).cast("bigint").alias("bytes"),
+        F.get(p, 0).alias("project"),
+        F.get(p, 1).alias("title"),
+        F.get(p, 2).cast("bigint").alias("views"),
+        F.get(p, 3).cast("bigint").alias("bytes"),
     )
 
 
 def bad_lines(df: DataFrame) -> DataFrame:
     """``(dump_name, line)`` of lines that fail validation; repeats kept."""
-    return df.where(~is_valid("line")).select("dump_name", "line")
+    return _split_once(df).where(~F.col("_ok")).select("dump_name", "line")
