@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedlens.operators.aggregates import partition_profile as profile
-from feedlens.operators.filters import filter_field
 from feedlens.sources import pagecounts as pc
 from feedlens.sources.tables import read_table, spread
 
@@ -39,11 +38,10 @@ def write_pagecounts(spark: SparkSession, lines_path: str, out_dir: str, mode: s
 
 def pagecount_filter(spark: SparkSession, base_dir: str, project: str = "en") -> DataFrame:
     """Lines of one wiki project with leniently parsed title, views and bytes."""
-    kept = filter_field(lines(spark, base_dir), "line", 0, project)
-    f = pc.fields("line")
+    kept = lines(spark, base_dir).where(F.substring_index("line", " ", 1) == F.lit(project))
     return kept.select(
-        "dump_name", "line", F.get(f, 1).alias("title"),
-        pc.lenient_number(F.get(f, 2)).alias("views"), pc.lenient_number(F.get(f, 3)).alias("bytes"),
+        "dump_name", "line", pc.field("line", 1).alias("title"),
+        pc.lenient_number(pc.field("line", 2)).alias("views"), pc.lenient_number(pc.field("line", 3)).alias("bytes"),
     )
 
 

@@ -22,13 +22,15 @@ def read_pagecount_dumps(spark: SparkSession, path: str) -> DataFrame:
 
 
 def dump_hour(dump_name: Column | str = "dump_name") -> Column:
-    """The UTC hour a dump file covers, from its name."""
+    """The UTC hour a dump file covers, from its name (NULL for another name)."""
     c = F.col(dump_name) if isinstance(dump_name, str) else dump_name
+    name = F.regexp_extract(c, _DUMP_NAME, 0)
 
-    def part(i: int) -> Column:
-        return F.regexp_extract(c, _DUMP_NAME, i).try_cast("int")
+    def part(pos: int, length: int) -> Column:
+        return F.substring(name, pos, length).try_cast("int")
 
-    return F.try_make_timestamp(part(1), part(2), part(3), part(4), F.lit(0), F.lit(0), F.lit("UTC"))
+    # "pagecounts-" is 11 characters: the date starts at 12 and the hour at 21
+    return F.try_make_timestamp(part(12, 4), part(16, 2), part(18, 2), part(21, 2), F.lit(0), F.lit(0), F.lit("UTC"))
 
 
 def fields(line: Column | str = "line") -> Column:
@@ -36,35 +38,37 @@ def fields(line: Column | str = "line") -> Column:
     return F.split(c, " ", -1)
 
 
-def lenient_number(field: Column) -> Column:
+def field(line: Column | str, index: int) -> Column:
+    """The ``index``-th (from 0) space-separated field, or NULL past the last one."""
+    c = F.col(line) if isinstance(line, str) else line
+    return F.get(fields(c), index)
+
+
+def lenient_number(value: Column) -> Column:
     """A field as bigint when it is decimal digits only (and fits), else NULL."""
-    return F.when(field.rlike(_DIGITS), field.try_cast("bigint"))
+    return F.when(value.rlike(_DIGITS), value.try_cast("bigint"))
 
 
-def _valid_fields(p: Column) -> Column:
-    """Exactly four non-empty fields, the last two decimal digits fitting a bigint."""
-    return (
-        (F.size(p) == 4)
-        & (F.get(p, 0) != "") & (F.get(p, 1) != "")
-        & lenient_number(F.get(p, 2)).isNotNull()
-        & lenient_number(F.get(p, 3)).isNotNull()
-    )
+# Four non-empty fields separated by single spaces, the last two all digits.
+_SHAPE = "^[^ ]+ [^ ]+ [0-9]+ [0-9]+\\z"
 
 
 def is_valid(line: Column | str = "line") -> Column:
-    """Exactly four non-empty fields, the last two decimal digits fitting a bigint."""
-    return _valid_fields(fields(line))
-
+    """Exactly four non-empty fields, the last two decimal digits fitting a bigint.
 
-def _split_once(df: DataFrame) -> DataFrame:
-    # the split is projected once and every field check reads the array
-    return df.select("dump_name", "line", fields("line").alias("_p")).withColumn("_ok", _valid_fields(F.col("_p")))
+    One linear regex checks the shape; the two numbers are then cut out with
+    ``substring_index`` (no regex, no array) to check that they fit.
+    """
+    c = F.col(line) if isinstance(line, str) else line
+    views = F.substring_index(F.substring_index(c, " ", 3), " ", -1)
+    size = F.substring_index(c, " ", -1)
+    return c.rlike(_SHAPE) & views.try_cast("bigint").isNotNull() & size.try_cast("bigint").isNotNull()
 
 
 def typed_pagecounts(df: DataFrame) -> DataFrame:
     """``(hour, project, title, views, bytes)`` for valid lines; repeats kept."""
-    p = F.col("_p")
-    return _split_once(df).where("_ok").select(
+    p = fields("line")
+    return df.where(is_valid("line")).select(
         dump_hour("dump_name").alias("hour"),
         F.get(p, 0).alias("project"),
         F.get(p, 1).alias("title"),
@@ -75,4 +79,4 @@ def typed_pagecounts(df: DataFrame) -> DataFrame:
 
 def bad_lines(df: DataFrame) -> DataFrame:
     """``(dump_name, line)`` of lines that fail validation; repeats kept."""
-    return _split_once(df).where(~F.col("_ok")).select("dump_name", "line")
+    return df.where(~is_valid("line")).select("dump_name", "line")
