@@ -1,4 +1,10 @@
-"""Joins against lookup tables with a checked broadcast."""
+"""Joins against lookup tables with a checked broadcast.
+
+Use these for base lookup tables, whose row count is cheap to check.  A table
+derived inside the same plan should be joined plainly: adaptive execution
+measures its shuffle output and converts the join to a broadcast when small,
+without computing it twice.
+"""
 
 from __future__ import annotations
 

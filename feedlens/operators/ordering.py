@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedlens.operators.lookup import bounded
 
 
 def ordinals(df: DataFrame, by: list[str], order: list[str | Column], name: str = "pos") -> DataFrame:
@@ -38,7 +37,7 @@ def ordinals(df: DataFrame, by: list[str], order: list[str | Column], name: str
     before = Window.partitionBy(*by).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = slices.withColumn("_base", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
     return (
-        sorted_rows.join(bounded(offsets), ["_slice", *by])
+        sorted_rows.join(offsets, ["_slice", *by])
         .withColumn(name, (F.col("_rid") - F.col("_first") + F.col("_base")).cast("int"))
         .drop("_slice", "_rid", "_first", "_base")
     )
@@ -49,13 +48,14 @@ def take_while(df: DataFrame, by: list[str], order: list[str | Column], pred: Co
 
     The first row where ``pred`` is false or NULL ends the run.  The boundary
     per group is found with an aggregate (partial per task, so skew-safe) and
-    joined back.
+    joined back; adaptive execution broadcasts it when its measured size is
+    small.
     """
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
     key = F.struct(*order_cols)
     tagged = df.withColumn("_key", key).withColumn("_fails", ~F.coalesce(pred, F.lit(False)))
     first_fail = tagged.where("_fails").groupBy(*by).agg(F.min("_key").alias("_stop"))
-    joined = tagged.join(bounded(first_fail), by, "left")
+    joined = tagged.join(first_fail, by, "left")
     return joined.where(F.col("_stop").isNull() | (F.col("_key") < F.col("_stop"))).drop("_key", "_fails", "_stop")
 
 

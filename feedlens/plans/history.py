@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from feedlens.functions.dates import time_of_day as clock
 from feedlens.functions.web import url_host
 from feedlens.operators import feeds
-from feedlens.operators.lookup import bounded
 from feedlens.operators.ordering import ordinals, take_while
 from feedlens.session import materialize
 from feedlens.sources.tables import read_table
@@ -55,7 +54,7 @@ def feed_health(spark: SparkSession, base_dir: str) -> DataFrame:
         F.max(F.when(ok, F.col("_o"))).alias("_last_ok"),
     )
     streak = (
-        a.join(bounded(summary.select("feed_id", "_last_ok")), "feed_id")
+        a.join(summary.select("feed_id", "_last_ok"), "feed_id")
         .groupBy("feed_id")
         .agg(F.count_if(F.col("_last_ok").isNull() | (F.col("_o") > F.col("_last_ok"))).alias("failing_streak"))
     )
