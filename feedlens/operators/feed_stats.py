@@ -7,7 +7,7 @@ already complete and the exchange only moves one small row per group.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlens.functions.dates import format_pub_date, minutes_between
@@ -107,8 +107,26 @@ def item_digest(item_rows: DataFrame) -> DataFrame:
     return item_rows.select("fetch_id", "rank", text.alias("text"))
 
 
-def top_category(item_rows: DataFrame) -> DataFrame:
-    """``(fetch_id, top_category)``: most used category, ties to the smallest."""
-    return category_counts(item_rows).groupBy("fetch_id").agg(
-        F.min_by("category", F.struct((-F.col("n")).alias("neg_n"), F.col("category"))).alias("top_category")
+def top_category_in_row(items_col: str = "items") -> Column:
+    """The most used category of a document's raw items array, ties to the smallest; NULL if none.
+
+    The document's categories are sorted inside its row and folded once,
+    counting runs of equal values, so no shuffle is needed.
+    """
+    cats = F.array_sort(F.flatten(F.transform(items_col, lambda x: x["categories"])))
+    start = F.struct(
+        F.lit(None).cast("string").alias("best"), F.lit(0).alias("best_n"),
+        F.lit(None).cast("string").alias("cur"), F.lit(0).alias("cur_n"),
     )
+
+    def step(acc, c):
+        cur_n = F.when(acc["cur"] == c, acc["cur_n"] + 1).otherwise(F.lit(1))
+        better = cur_n > acc["best_n"]
+        return F.struct(
+            F.when(better, c).otherwise(acc["best"]).alias("best"),
+            F.when(better, cur_n).otherwise(acc["best_n"]).alias("best_n"),
+            c.alias("cur"),
+            cur_n.alias("cur_n"),
+        )
+
+    return F.aggregate(cats, start, step, lambda acc: acc["best"])

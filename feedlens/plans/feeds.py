@@ -199,16 +199,25 @@ def latest_item_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def feed_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The per-document report: title, counts, date bounds, rate, top category, newest item."""
+    """The per-document report: title, counts, date bounds, rate, top category, newest item.
+
+    The parsed documents are written once; the top category comes from each
+    document's own row, and one aggregate over the items gives the date bounds
+    and the newest item, so the items are expanded a single time.
+    """
     docs = materialize(parsed(spark, base_dir))
-    chans = feeds.channels(docs).select("fetch_id", "feed_id", F.col("title").alias("channel_title"), "n_items")
-    it = feeds.items(docs)
-    bounds = feed_stats.date_bounds(it)
-    top = feed_stats.top_category(it)
-    latest = feed_stats.latest_items(it).select("fetch_id", F.col("title").alias("latest_title"), "description")
-    labels = annotate.labels_per_text(latest, ["fetch_id"], "description", _lexicon(spark, base_dir))
-    latest = latest.join(labels, "fetch_id").select("fetch_id", "latest_title", F.col("labels").alias("latest_labels"))
-    out = chans.join(bounds, "fetch_id", "left").join(top, "fetch_id", "left").join(latest, "fetch_id", "left")
+    chans = feeds.well_formed(docs).select(
+        "fetch_id", "feed_id", F.col("channel.title").alias("channel_title"),
+        F.size("items").alias("n_items"), feed_stats.top_category_in_row("items").alias("top_category"),
+    )
+    per_doc = feeds.items(docs).groupBy("fetch_id").agg(
+        F.min("pub_ts").alias("earliest"),
+        F.max("pub_ts").alias("latest"),
+        F.min_by(F.struct("title", "description"), "rank").alias("newest"),
+    )
+    newest = per_doc.select("fetch_id", F.col("newest.description").alias("description"))
+    labels = annotate.labels_per_text(newest, ["fetch_id"], "description", _lexicon(spark, base_dir))
+    out = chans.join(per_doc, "fetch_id", "left").join(labels, "fetch_id", "left")
     span = F.when(F.col("earliest").isNotNull(), minutes_between("earliest", "latest"))
     out = out.withColumn("span_min", span)
     n = F.col("n_items")
@@ -217,7 +226,7 @@ def feed_report(spark: SparkSession, base_dir: str) -> DataFrame:
         "span_min",
         F.try_divide(n.cast("double"), F.col("span_min").cast("double")).alias("per_min"),
         F.try_divide((n * 60).cast("double"), F.col("span_min").cast("double")).alias("per_hour"),
-        "top_category", "latest_title", "latest_labels",
+        "top_category", F.col("newest.title").alias("latest_title"), F.col("labels").alias("latest_labels"),
     )
 
 

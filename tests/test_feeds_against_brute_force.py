@@ -175,3 +175,29 @@ def test_new_items_and_latency(spark, case):
     want_l = {k: B.minutes(v["pub_ts"], _ts(v["first_seen"])) for k, v in st.items() if v["pub_ts"] is not None}
     got_l = {(r.feed_id, r.item_key): r.latency_min for r in store.item_latency(spark, base).collect()}
     assert got_l == want_l
+
+
+def test_feed_report(spark, case):
+    base, _, docs, its = case
+    from collections import Counter
+
+    rk = B.ranks(its)
+    want = {}
+    for d in docs:
+        if d["reason"]:
+            continue
+        mine = [i for i in its if i["fetch_id"] == d["fetch_id"]]
+        dated = [i["pub_ts"] for i in mine if i["pub_ts"] is not None]
+        cats = Counter(c for i in mine for c in i["categories"])
+        top = min(cats, key=lambda c: (-cats[c], c)) if cats else None
+        newest = next((i for i in mine if rk[(i["fetch_id"], i["item_pos"])] == 1), None)
+        span = B.minutes(min(dated), max(dated)) if dated else None
+        want[d["fetch_id"]] = (
+            len(mine), min(dated) if dated else None, max(dated) if dated else None, span, top,
+            newest["title"] if newest else None,
+        )
+    got = {
+        r.fetch_id: (r.n_items, _ts(r.earliest), _ts(r.latest), r.span_min, r.top_category, r.latest_title)
+        for r in feeds.feed_report(spark, base).collect()
+    }
+    assert got == want
