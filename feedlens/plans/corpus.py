@@ -99,7 +99,7 @@ def model_token_tagging(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-# Reference statements of some of these jobs in DuckDB SQL over the same tables,
+# Some of these jobs stated in DuckDB SQL over the same tables,
 # used by the test suite to check the Spark plans.
 
 _SENTENCES_SQL = r"""

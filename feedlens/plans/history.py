@@ -96,7 +96,7 @@ def time_of_day(spark: SparkSession, base_dir: str) -> DataFrame:
     return attempts(spark, base_dir).select("fetch_id", clock("fetched_at").alias("clock"))
 
 
-# Reference statements of these jobs in DuckDB SQL over the same tables, used by
+# The same jobs stated in DuckDB SQL over the same tables, used by
 # the test suite to check the Spark plans.
 
 _ATTEMPTS_SQL = r"""

@@ -84,7 +84,7 @@ def partition_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     return profile(read_table(spark, base_dir, "pagecount_lines"))
 
 
-# Reference statements of these jobs in DuckDB SQL over the same tables, used by
+# The same jobs stated in DuckDB SQL over the same tables, used by
 # the test suite to check the Spark plans.
 
 _VALID_LINES_SQL = r"""

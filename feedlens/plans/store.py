@@ -20,7 +20,7 @@ from feedlens.plans.feeds import item_table, parsed
 from feedlens.session import materialize
 from feedlens.sources.tables import read_table
 
-# Reference instant and age limit of the staleness report.
+# Instant and age limit of the staleness report.
 STALE_AS_OF = dt.datetime(2026, 6, 1, tzinfo=dt.timezone.utc)
 STALE_LIMIT = dt.timedelta(days=7)
 

@@ -119,7 +119,7 @@ def stream_preview(spark: SparkSession, base_dir: str) -> DataFrame:
     return preview(stream_word_count(spark, base_dir))
 
 
-# Reference statement of the per-batch counts in DuckDB SQL over the whole line
+# The per-batch counts stated in DuckDB SQL over the whole line
 # table, used by the test suite to check the stream's output.
 STREAM_WORD_COUNT_SQL = r"""
 SELECT to_timestamp(floor(epoch_us(arrived_at) / 5000000) * 5) AS batch_start, word, count(*)::BIGINT AS n

@@ -1,4 +1,4 @@
-"""Spark jobs against their reference SQL, run by DuckDB over the same tables."""
+"""Spark jobs against the same jobs stated in SQL, run by DuckDB over the same tables."""
 
 from __future__ import annotations
 
@@ -69,7 +69,7 @@ def duckdb_rows(base: str, sql: str) -> Counter:
 
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, data_root, name, sf):
+def test_matches_sql_statement(spark, data_root, name, sf):
     base = os.path.join(data_root, sf)
     job, sql = CASES[name]
     got = Counter(tuple(_norm(x) for x in row) for row in job(spark, base).collect())
