@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.functions.dates import format_pub_date, minutes_between, parse_pub_date
+from feedlens.functions.web import declared_encoding, header_charset
 from feedlens.operators import annotate, feed_stats, feeds
 from feedlens.session import materialize
 from feedlens.sources.tables import read_table
@@ -34,6 +35,20 @@ def resolve_charset(spark: SparkSession, base_dir: str) -> DataFrame:
     return b.select("fetch_id", "charset", F.col("charset_source").alias("source")).dropDuplicates(["fetch_id"])
 
 
+def charset_mismatches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Successful bodies whose XML declaration and Content-Type name different charsets.
+
+    The declaration wins when decoding; this lists the disagreements (names
+    compared lower-cased) so that misconfigured servers can be found.
+    """
+    ok = fetch_log(spark, base_dir).where((F.col("status") == 200) & F.col("body").isNotNull())
+    named = ok.select(
+        "fetch_id", "feed_id",
+        F.lower(declared_encoding("body")).alias("declared"), F.lower(header_charset("content_type")).alias("header"),
+    ).dropDuplicates(["fetch_id"])
+    return named.where(F.col("declared").isNotNull() & F.col("header").isNotNull() & (F.col("declared") != F.col("header")))
+
+
 def decode_feeds(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each successful body decoded to text in its resolved charset."""
     return parsed(spark, base_dir, keep_xml=True).select(

@@ -35,6 +35,19 @@ def item_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     return item_store_ops.item_store(item_table(spark, base_dir))
 
 
+def item_edits(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per feed and item identity: how many distinct (title, description) versions were seen.
+
+    An item whose text changed between polls has more than one version.
+    """
+    k = item_store_ops.keyed_items(item_table(spark, base_dir))
+    return k.groupBy("feed_id", "item_key").agg(
+        F.count_distinct("title", "description").alias("n_versions"),
+        F.min("fetched_at").alias("first_seen"),
+        F.max("fetched_at").alias("last_seen"),
+    )
+
+
 def new_items_per_fetch(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per well-formed document: distinct item keys and those never seen in an earlier poll."""
     docs = materialize(parsed(spark, base_dir))

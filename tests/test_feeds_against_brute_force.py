@@ -201,3 +201,27 @@ def test_feed_report(spark, case):
         for r in feeds.feed_report(spark, base).collect()
     }
     assert got == want
+
+
+def test_item_edits_and_charset_mismatches(spark, case):
+    base, rows, _, its = case
+    versions: dict = {}
+    for i in its:
+        k = i["guid"] if i["guid"] != "" else (B._strip(i["link"]) or i["title"])
+        if k:
+            versions.setdefault((i["feed_id"], k), set()).add((i["title"], i["description"]))
+    got = {(r.feed_id, r.item_key): r.n_versions for r in store.item_edits(spark, base).collect()}
+    assert got == {k: len(v) for k, v in versions.items()}
+    import re
+
+    want = {}
+    for r in B.distinct_by_fetch(rows):
+        if r["status"] != 200 or r["body"] is None:
+            continue
+        body = r["body"][3:] if r["body"].startswith(b"\xef\xbb\xbf") else r["body"]
+        m = re.match(rb"<\?xml\s[^>]*?encoding\s*=\s*[\"']([^\"']*)[\"']", body)
+        h = re.search(r";\s*charset\s*=\s*[\"']?([^\"';,\s]+)", r["content_type"] or "", re.I)
+        if m and m.group(1) and h and m.group(1).decode("latin-1").lower() != h.group(1).lower():
+            want[r["fetch_id"]] = (m.group(1).decode("latin-1").lower(), h.group(1).lower())
+    got_c = {r.fetch_id: (r.declared, r.header) for r in feeds.charset_mismatches(spark, base).collect()}
+    assert got_c == want
