@@ -86,7 +86,7 @@ def channel_elements(docs: DataFrame) -> DataFrame:
     ).select("fetch_id", "elem_pos", F.col("e.element").alias("element"), F.col("e.value").alias("value"))
 
 
-def items(docs: DataFrame) -> DataFrame:
+def items(docs: DataFrame, key=None) -> DataFrame:
     """One row per item of every well-formed document.
 
     title and description are trimmed of characters up to U+0020; link, guid
@@ -97,9 +97,21 @@ def items(docs: DataFrame) -> DataFrame:
     ``item_pos``) and ``newer_ts`` is the ``pub_ts`` of the item ranked just
     before (NULL for rank 1).  Both come from sorting the items array inside
     the document's row, so no shuffle is involved.
+
+    With ``key`` (a function from a raw item struct to a string column), each
+    row also gets ``item_key`` and ``key_first``: whether it is the first item
+    of its document with that key, worked out inside the document's row.
     """
+    base = well_formed(docs)
+    if key is not None:
+        base = base.withColumn("_keys", F.transform("items", key))
+
     def enrich(x, i):
         d = parse_pub_date(x["pub_date"])
+        keyed = []
+        if key is not None:
+            k = F.col("_keys")[i]
+            keyed = [k.alias("item_key"), (F.array_position(F.col("_keys"), k) == i + 1).alias("key_first")]
         return F.struct(
             d["ts"].isNull().alias("undated"),
             (-F.unix_micros(d["ts"])).alias("newest_key"),
@@ -113,9 +125,10 @@ def items(docs: DataFrame) -> DataFrame:
             d["ts"].alias("pub_ts"),
             d["offset_min"].alias("pub_offset_min"),
             x["enclosures"].alias("enclosures"),
+            *keyed,
         )
 
-    ordered = well_formed(docs).select(
+    ordered = base.select(
         "fetch_id", "feed_id", "fetched_at",
         F.sort_array(F.transform("items", enrich)).alias("ordered"),
     )
@@ -146,6 +159,7 @@ def items(docs: DataFrame) -> DataFrame:
         it["enclosures"].alias("enclosures"),
         (F.col("rank0") + 1).alias("rank"),
         F.col("r.newer_ts").alias("newer_ts"),
+        *([it["item_key"].alias("item_key"), it["key_first"].alias("key_first")] if key is not None else []),
     )
 
 

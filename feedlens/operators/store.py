@@ -1,11 +1,13 @@
 """The item store: one current row per (feed_id, item_key), the latest fetch winning.
 
-The store is a fold of commutative, associative aggregates (``max_by`` on the
-fetch order, ``min``/``max`` of fetch times, a count of distinct fetches), so
-it can be built in one pass over the whole log or merged batch by batch, and
-re-running over repeated or reordered log rows gives the same result.  Both
-levels are partial-then-final aggregates, so an item seen in every poll of a
-hot feed is combined map-side before any exchange.
+The store is one fold of commutative, associative aggregates over item rows:
+``max_by`` on the fetch order (latest fetch, then lowest position), ``min`` and
+``max`` of fetch times and a count of the documents holding the key (each
+document counted once through its in-row ``key_first`` flag).  The same
+aggregate runs over the whole log in batch or as a stateful streaming
+aggregation, and repeated or reordered log rows give the same result once
+fetches are deduplicated.  It is a partial-then-final aggregate, so an item
+seen in every poll of a hot feed is combined map-side before the exchange.
 """
 
 from __future__ import annotations
@@ -14,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.functions.text import trim_text
+from feedlens.operators import feeds
 
 VERSION_FIELDS = ["fetch_id", "title", "link", "description", "categories", "pub_ts", "pub_offset_min"]
 
@@ -23,56 +26,29 @@ STORE_COLUMNS = [
 ]
 
 
-def item_key() -> F.Column:
-    """guid if not empty, else the link without surrounding blanks, else the title."""
+def raw_item_key(x) -> F.Column:
+    """``item_key`` of a raw parsed item struct (title and link trimmed as in the items table)."""
     return F.coalesce(
-        F.nullif(F.col("guid"), F.lit("")), F.nullif(trim_text("link"), F.lit("")), F.col("title")
+        F.nullif(x["guid"], F.lit("")), F.nullif(trim_text(x["link"]), F.lit("")), trim_text(x["title"])
     )
 
 
-def keyed_items(item_rows: DataFrame) -> DataFrame:
-    """Items with a non-empty ``item_key``."""
-    return item_rows.withColumn("item_key", item_key()).where(F.col("item_key") != "")
+def document_versions(docs: DataFrame) -> DataFrame:
+    """Item rows of parsed documents with ``item_key`` and ``key_first``; empty keys dropped."""
+    return feeds.items(docs, key=raw_item_key).where(F.col("item_key") != "")
 
 
-def fetch_versions(item_rows: DataFrame) -> DataFrame:
-    """One version per (feed_id, item_key, fetch_id): a repeated key in a document keeps its first item."""
-    k = keyed_items(item_rows)
+def fold_versions(versions: DataFrame) -> DataFrame:
+    """The store from keyed item rows, in its public columns."""
+    order = F.struct(F.col("fetched_at"), F.col("fetch_id"), (-F.col("item_pos")).alias("neg_pos"))
     version = F.struct(*[F.col(c) for c in VERSION_FIELDS])
-    return k.groupBy("feed_id", "item_key", "fetch_id").agg(
-        F.first("fetched_at").alias("fetched_at"),
-        F.min_by(version, F.col("item_pos")).alias("v"),
-    )
-
-
-def merge_versions(versions: DataFrame) -> DataFrame:
-    """Fold fetch versions (or partial stores) into one row per (feed_id, item_key).
-
-    Input columns: feed_id, item_key, fetched_at of the version's fetch, v (the
-    version struct, whose fetch_id orders ties), first_seen, last_seen and
-    n_fetches.  A single-fetch version has first_seen = last_seen = fetched_at
-    and n_fetches = 1.
-    """
-    order = F.struct(F.col("fetched_at"), F.col("v.fetch_id"))
-    merged = versions.groupBy("feed_id", "item_key").agg(
-        F.max_by(F.struct(F.col("fetched_at"), F.col("v")), order).alias("w"),
-        F.min("first_seen").alias("first_seen"),
-        F.max("last_seen").alias("last_seen"),
-        F.sum("n_fetches").cast("bigint").alias("n_fetches"),
-    )
-    return merged.select(
-        "feed_id", "item_key", F.col("w.fetched_at").alias("fetched_at"), F.col("w.v").alias("v"),
-        "first_seen", "last_seen", "n_fetches",
-    )
-
-
-def as_partial(versions: DataFrame) -> DataFrame:
-    """Per-fetch versions in the shape ``merge_versions`` folds."""
-    return versions.select(
-        "feed_id", "item_key", "fetched_at", "v",
-        F.col("fetched_at").alias("first_seen"), F.col("fetched_at").alias("last_seen"),
-        F.lit(1).cast("bigint").alias("n_fetches"),
+    folded = versions.groupBy("feed_id", "item_key").agg(
+        F.max_by(version, order).alias("v"),
+        F.min("fetched_at").alias("first_seen"),
+        F.max("fetched_at").alias("last_seen"),
+        F.count_if("key_first").alias("n_fetches"),
     )
+    return flatten_store(folded)
 
 
 def flatten_store(merged: DataFrame) -> DataFrame:
@@ -83,6 +59,6 @@ def flatten_store(merged: DataFrame) -> DataFrame:
     ).select(*STORE_COLUMNS)
 
 
-def item_store(item_rows: DataFrame) -> DataFrame:
-    """The whole store from the items of every fetch."""
-    return flatten_store(merge_versions(as_partial(fetch_versions(item_rows))))
+def item_store(docs: DataFrame) -> DataFrame:
+    """The whole store from the parsed documents of every fetch."""
+    return fold_versions(document_versions(docs))

@@ -32,7 +32,7 @@ QUANTILE_ACCURACY = 10_000
 
 def item_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     """One current row per feed and item identity, the latest fetch winning."""
-    return item_store_ops.item_store(item_table(spark, base_dir))
+    return item_store_ops.item_store(parsed(spark, base_dir))
 
 
 def item_edits(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -40,7 +40,7 @@ def item_edits(spark: SparkSession, base_dir: str) -> DataFrame:
 
     An item whose text changed between polls has more than one version.
     """
-    k = item_store_ops.keyed_items(item_table(spark, base_dir))
+    k = item_store_ops.document_versions(parsed(spark, base_dir))
     return k.groupBy("feed_id", "item_key").agg(
         F.count_distinct("title", "description").alias("n_versions"),
         F.min("fetched_at").alias("first_seen"),
@@ -51,10 +51,7 @@ def item_edits(spark: SparkSession, base_dir: str) -> DataFrame:
 def new_items_per_fetch(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per well-formed document: distinct item keys and those never seen in an earlier poll."""
     docs = materialize(parsed(spark, base_dir))
-    it = feeds.items(docs)
-    v = item_store_ops.keyed_items(it).select("feed_id", "item_key", "fetch_id", "fetched_at").dropDuplicates(
-        ["feed_id", "item_key", "fetch_id"]
-    )
+    v = item_store_ops.document_versions(docs).where("key_first").select("feed_id", "item_key", "fetch_id", "fetched_at")
     first = v.groupBy("feed_id", "item_key").agg(F.min(F.struct("fetched_at", "fetch_id")).alias("f"))
     n_new = first.groupBy(F.col("f.fetch_id").alias("fetch_id")).agg(F.count(F.lit(1)).alias("n_new"))
     n_items = v.groupBy("fetch_id").agg(F.count(F.lit(1)).alias("n_items"))

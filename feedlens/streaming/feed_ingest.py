@@ -1,13 +1,24 @@
-"""Streaming ingest of the fetch log into the item store.
-
-Each micro-batch of fetch-log rows is deduplicated against the fetches already
-processed, parsed, folded into per-item partial versions and merged with the
-previous store snapshot.  Because the store is a fold of order-independent
-aggregates keyed by fetch order, late-logged fetches never replace a version
-from a later fetch, and the final store equals the batch upsert whatever the
-batch boundaries.  Every output of micro-batch N is written to its own
-``batch_id=N`` folder with overwrite, so a replayed batch after a stop
-rewrites exactly its own files.
+"""Streaming ingest of the fetch log into parsed documents and the item store.
+
+Two chained, checkpointed queries:
+
+1. ``documents``: the fetch log as a file stream, deduplicated on ``fetch_id``
+   (streaming state, so a row logged twice or delivered again is dropped
+   whichever batch it lands in), decoded and parsed, appended to a Parquet
+   documents table by the exactly-once file sink.  Corrupt documents are in
+   that table with their reason, each once; the quarantine is a filter of it.
+2. ``store``: the documents table as a file stream, expanded into keyed item
+   rows and folded by ``(feed_id, item_key)`` as a stateful streaming
+   aggregation in update mode.  Each micro-batch writes only the keys it
+   changed, with their full current values, to ``updates/batch_id=N``
+   (overwrite, so a replayed batch rewrites its own rows).  The current store
+   is the latest written row of each key.
+
+The fold is order-independent (``max_by`` on fetch order, ``min``/``max``,
+counts of distinct documents), so late-logged fetches never replace a version
+from a later fetch and the result does not depend on batch boundaries or
+restarts.  Per micro-batch the work grows with the batch, not with the store;
+the aggregation state lives in the state store under the checkpoint.
 """
 
 from __future__ import annotations
@@ -15,7 +26,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from feedlens.operators import feeds
 from feedlens.operators import store as store_ops
@@ -28,78 +38,126 @@ FETCH_LOG_SCHEMA = (
 )
 
 
-def _batch_path(root: str, batch_id: int) -> str:
-    return f"{root.rstrip('/')}/batch_id={batch_id}"
+def _trigger(writer, available_now: bool, interval: str):
+    return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+def documents_schema(spark: SparkSession):
+    """Schema of the parsed documents table."""
+    empty = spark.createDataFrame([], FETCH_LOG_SCHEMA)
+    return feeds.documents(empty).drop("xml").schema
 
 
-def upsert_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out_dir: str) -> None:
-    """Merge one micro-batch of fetch-log rows into the store snapshot chain."""
-    out = out_dir.rstrip("/")
-    seen_root, store_root, quarantine_root = f"{out}/seen", f"{out}/store", f"{out}/quarantine"
-    new = batch.dropDuplicates(["fetch_id"])
-    seen = _read_or_none(spark, seen_root)
-    if seen is not None:
-        seen = seen.where(F.col("batch_id") < batch_id).select("fetch_id")
-        new = new.join(seen, "fetch_id", "left_anti")
-    new.select("fetch_id").write.mode("overwrite").parquet(_batch_path(seen_root, batch_id))
-    fresh = spark.read.parquet(_batch_path(seen_root, batch_id))
-    rows = batch.join(fresh, "fetch_id", "left_semi")
-    docs = feeds.documents(rows)
-    feeds.quarantine(docs).write.mode("overwrite").parquet(_batch_path(quarantine_root, batch_id))
-    partial = store_ops.as_partial(store_ops.fetch_versions(feeds.items(docs)))
-    previous = _read_or_none(spark, _batch_path(store_root, batch_id - 1)) if batch_id > 0 else None
-    if previous is not None:
-        partial = partial.unionByName(previous)
-    store_ops.merge_versions(partial).write.mode("overwrite").parquet(_batch_path(store_root, batch_id))
-
-
-def read_store(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The latest complete store snapshot in its public columns."""
-    root = f"{out_dir.rstrip('/')}/store"
-    snapshots = spark.read.parquet(root)
-    last = snapshots.agg(F.max("batch_id")).first()[0]
-    return store_ops.flatten_store(spark.read.parquet(_batch_path(root, last)))
-
-
-def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{out_dir.rstrip('/')}/quarantine").drop("batch_id")
-
-
-def start_feed_ingest(
+def start_documents(
     spark: SparkSession,
     folder: str,
-    out_dir: str,
+    docs_dir: str,
     checkpoint: str,
     file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
     available_now: bool = False,
     interval: str = "5 seconds",
 ) -> StreamingQuery:
-    """Start the stream over fetch-log Parquet files arriving in ``folder``."""
+    """Query 1: fetch-log files arriving in ``folder`` to the parsed documents table."""
     reader = spark.readStream.schema(FETCH_LOG_SCHEMA)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     log = reader.parquet(folder)
-    w = log.writeStream.foreachBatch(lambda b, i: upsert_batch(spark, b, i, out_dir)).option(
-        "checkpointLocation", checkpoint
+    docs = feeds.documents(log.dropDuplicates(["fetch_id"])).drop("xml")
+    w = docs.writeStream.format("parquet").option("path", docs_dir).option("checkpointLocation", checkpoint)
+    return _trigger(w, available_now, interval).start()
+
+
+def start_store(
+    spark: SparkSession,
+    docs_dir: str,
+    updates_dir: str,
+    checkpoint: str,
+    max_files_per_trigger: int | None = None,
+    available_now: bool = False,
+    interval: str = "5 seconds",
+) -> StreamingQuery:
+    """Query 2: the documents table to per-batch store updates."""
+    reader = spark.readStream.schema(documents_schema(spark))
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    docs = reader.parquet(docs_dir)
+    folded = store_ops.fold_versions(store_ops.document_versions(docs))
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{updates_dir.rstrip('/')}/batch_id={batch_id}")
+
+    w = folded.writeStream.outputMode("update").foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    return _trigger(w, available_now, interval).start()
+
+
+def _paths(out_dir: str) -> dict:
+    out = out_dir.rstrip("/")
+    return {
+        "documents": f"{out}/documents",
+        "updates": f"{out}/store_updates",
+        "documents_checkpoint": f"{out}/_checkpoints/documents",
+        "store_checkpoint": f"{out}/_checkpoints/store",
+    }
+
+
+def start_feed_ingest(
+    spark: SparkSession,
+    folder: str,
+    out_dir: str,
+    file_glob: str | None = None,
+    max_files_per_trigger: int | None = None,
+    interval: str = "5 seconds",
+) -> tuple[StreamingQuery, StreamingQuery]:
+    """Start both queries to run continuously; stop them with ``stop_gracefully``."""
+    p = _paths(out_dir)
+    docs_q = start_documents(
+        spark, folder, p["documents"], p["documents_checkpoint"], file_glob, max_files_per_trigger, False, interval
     )
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=interval)
-    return w.start()
+    store_q = start_store(spark, p["documents"], p["updates"], p["store_checkpoint"], None, False, interval)
+    return docs_q, store_q
+
+
+def run_feed_ingest(
+    spark: SparkSession,
+    folder: str,
+    out_dir: str,
+    file_glob: str | None = None,
+    max_files_per_trigger: int | None = None,
+) -> None:
+    """Process everything available now through both queries, then stop.
+
+    Running it again later resumes both queries from their checkpoints.
+    """
+    p = _paths(out_dir)
+    q = start_documents(
+        spark, folder, p["documents"], p["documents_checkpoint"], file_glob, max_files_per_trigger, True
+    )
+    q.awaitTermination()
+    q = start_store(spark, p["documents"], p["updates"], p["store_checkpoint"], max_files_per_trigger, True)
+    q.awaitTermination()
+
+
+def read_store(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The current store: for each key, its row from the latest batch that changed it."""
+    updates = spark.read.parquet(_paths(out_dir)["updates"])
+    latest = updates.groupBy("feed_id", "item_key").agg(
+        F.max_by(F.struct(*[F.col(c) for c in store_ops.STORE_COLUMNS]), "batch_id").alias("r")
+    )
+    return latest.select("r.*")
+
+
+def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Corrupt documents seen by the stream, each once."""
+    return feeds.quarantine(spark.read.parquet(_paths(out_dir)["documents"]))
 
 
 def stream_feed_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Run the streaming ingest over the whole fetch log and return the final store."""
     run = scratch_dir(spark, "feed-ingest")
     folder, glob = stream_source(base_dir, "feed_fetches")
-    q = start_feed_ingest(spark, folder, f"{run}/out", f"{run}/checkpoint", file_glob=glob, available_now=True)
-    q.awaitTermination()
-    return read_store(spark, f"{run}/out")
+    run_feed_ingest(spark, folder, run, file_glob=glob)
+    return read_store(spark, run)
+

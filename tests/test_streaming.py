@@ -85,7 +85,7 @@ def test_stream_sums_to_word_count(spark, sf001):
 def test_stream_feed_ingest_matches_batch_upsert(spark, sf001, scratch):
     log = pq.read_table(f"{sf001}/feed_fetches.parquet")
     log = log.take(pc.sort_indices(log, [("logged_at", "ascending")]))
-    src, out, ckpt = f"{scratch}/src", f"{scratch}/out", f"{scratch}/ckpt"
+    src, out = f"{scratch}/src", f"{scratch}/out"
     os.makedirs(src)
     n = log.num_rows
     cuts = [0, n // 4, n // 2, 3 * n // 4, n]
@@ -93,14 +93,13 @@ def test_stream_feed_ingest_matches_batch_upsert(spark, sf001, scratch):
     # first half, then a stop
     for i, p in enumerate(parts[:2]):
         pq.write_table(p, f"{src}/part-{i}.parquet")
-    q = feed_ingest.start_feed_ingest(spark, src, out, ckpt, max_files_per_trigger=1, available_now=True)
-    q.awaitTermination()
+    feed_ingest.run_feed_ingest(spark, src, out, max_files_per_trigger=1)
     # restart with the rest, plus a re-delivery of rows already processed
     for i, p in enumerate(parts[2:], start=2):
         pq.write_table(p, f"{src}/part-{i}.parquet")
     pq.write_table(parts[0].slice(0, 10), f"{src}/part-9-redelivered.parquet")
-    q = feed_ingest.start_feed_ingest(spark, src, out, ckpt, max_files_per_trigger=1, available_now=True)
-    q.awaitTermination()
+    feed_ingest.run_feed_ingest(spark, src, out, max_files_per_trigger=1)
+
     def rows(df):
         return sorted(repr(tuple(r)) for r in df.collect())
 
