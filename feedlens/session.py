@@ -21,14 +21,18 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
     """Use the session's checkpoint folder; set ``fallback`` only where none is set.
 
-    A machine-local fallback is only suitable for a single-machine session such
-    as a test run.
+    Without a configured folder or ``fallback``, a fresh temporary folder is
+    taken only in a local-mode session (one machine, such as a test run); on a
+    cluster a machine-local folder would not be visible to other executors,
+    so the session must name a shared one in ``spark.checkpoint.dir``.
     """
     current = checkpoint_dir(spark)
     if current:
         if not spark.sparkContext.getCheckpointDir():
             spark.sparkContext.setCheckpointDir(current)
         return current
+    if fallback is None and not spark.sparkContext.master.startswith("local"):
+        raise ValueError(f"set {CHECKPOINT_DIR_KEY} to a folder shared by all executors")
     path = fallback or tempfile.mkdtemp(prefix="feedlens-checkpoints-")
     os.makedirs(path, exist_ok=True)
     spark.sparkContext.setCheckpointDir(path)
