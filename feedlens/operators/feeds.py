@@ -106,8 +106,11 @@ def items(docs: DataFrame, key=None) -> DataFrame:
     if key is not None:
         base = base.withColumn("_keys", F.transform("items", key))
 
-    def enrich(x, i):
-        d = parse_pub_date(x["pub_date"])
+    def enrich(y):
+        # ``y`` carries the raw item, its position and its parsed date; the
+        # parse sits in an inner transform so it runs once per item (common
+        # subexpressions are not shared inside lambda functions).
+        x, i, d = y["x"], y["i"], y["d"]
         keyed = []
         if key is not None:
             k = F.col("_keys")[i]
@@ -128,9 +131,12 @@ def items(docs: DataFrame, key=None) -> DataFrame:
             *keyed,
         )
 
+    with_dates = F.transform(
+        "items", lambda x, i: F.struct(x.alias("x"), i.alias("i"), parse_pub_date(x["pub_date"]).alias("d"))
+    )
     ordered = base.select(
         "fetch_id", "feed_id", "fetched_at",
-        F.sort_array(F.transform("items", enrich)).alias("ordered"),
+        F.sort_array(F.transform(with_dates, enrich)).alias("ordered"),
     )
     ranked = ordered.select(
         "fetch_id", "feed_id", "fetched_at",
