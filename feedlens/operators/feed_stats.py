@@ -49,6 +49,39 @@ def date_bounds(item_rows: DataFrame) -> DataFrame:
     )
 
 
+def document_figures() -> list[Column]:
+    """``n, earliest, latest, newest`` over an ``ordered_documents`` row, in-row.
+
+    ``n`` counts every item, dated or not; ``earliest``/``latest`` span the
+    dated items (NULL without one); ``newest`` is the item ranked first (the
+    newest dated item, else the first undated one; NULL without items).
+    Each figure reads the document's sorted item array, so there is no
+    explode and no shuffle.
+    """
+    ts = F.transform("ordered", lambda x: x["pub_ts"])
+    return [
+        F.size("ordered").alias("n"),
+        F.array_min(ts).alias("earliest"),
+        F.array_max(ts).alias("latest"),
+        F.get(F.col("ordered"), 0).alias("newest"),
+    ]
+
+
+def document_bounds(ordered_docs: DataFrame) -> DataFrame:
+    """``(fetch_id, n, earliest, latest, newest)`` from ``ordered_documents`` rows."""
+    return ordered_docs.select("fetch_id", *document_figures())
+
+
+def document_rate(ordered_docs: DataFrame) -> DataFrame:
+    """``publish_rate`` worked out in-row from ``ordered_documents`` rows (same columns and rows)."""
+    b = document_bounds(ordered_docs).where(F.col("earliest").isNotNull())
+    span = minutes_between("earliest", "latest")
+    per_min, per_hour = _rate(F.col("n"), F.col("span_min"))
+    return b.withColumn("span_min", span).select(
+        "fetch_id", "n", "span_min", per_min.alias("per_min"), per_hour.alias("per_hour")
+    )
+
+
 def _rate(n, span):
     return F.try_divide(n.cast("double"), span.cast("double")), F.try_divide((n * 60).cast("double"), span.cast("double"))
 

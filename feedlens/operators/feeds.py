@@ -86,21 +86,15 @@ def channel_elements(docs: DataFrame) -> DataFrame:
     ).select("fetch_id", "elem_pos", F.col("e.element").alias("element"), F.col("e.value").alias("value"))
 
 
-def items(docs: DataFrame, key=None) -> DataFrame:
-    """One row per item of every well-formed document.
-
-    title and description are trimmed of characters up to U+0020; link, guid
-    and categories are kept as written; ``pub_raw`` is the pubDate text (NULL
-    without a pubDate child) and ``pub_ts``/``pub_offset_min`` its parse.
-
-    ``rank`` numbers the document's items newest first (undated last, ties by
-    ``item_pos``) and ``newer_ts`` is the ``pub_ts`` of the item ranked just
-    before (NULL for rank 1).  Both come from sorting the items array inside
-    the document's row, so no shuffle is involved.
-
-    With ``key`` (a function from a raw item struct to a string column), each
-    row also gets ``item_key`` and ``key_first``: whether it is the first item
-    of its document with that key, worked out inside the document's row.
+def ordered_documents(docs: DataFrame, key=None, extra: tuple = ()) -> DataFrame:
+    """``(fetch_id, feed_id, fetched_at, ordered)``: each well-formed document with its items sorted newest first.
+
+    ``ordered`` holds one struct per item (the ``items`` columns plus
+    ``undated`` and ``newest_key``), sorted inside the document's row: dated
+    items newest first, then undated ones, ties by ``item_pos``.  Per-document
+    figures (date bounds, the newest item) read this array directly, so they
+    need neither an explode nor a shuffle.  See ``items`` for the fields and
+    for ``key``; ``extra`` are further columns computed on the document row.
     """
     base = well_formed(docs)
     if key is not None:
@@ -134,10 +128,29 @@ def items(docs: DataFrame, key=None) -> DataFrame:
     with_dates = F.transform(
         "items", lambda x, i: F.struct(x.alias("x"), i.alias("i"), parse_pub_date(x["pub_date"]).alias("d"))
     )
-    ordered = base.select(
-        "fetch_id", "feed_id", "fetched_at",
+    return base.select(
+        "fetch_id", "feed_id", "fetched_at", *extra,
         F.sort_array(F.transform(with_dates, enrich)).alias("ordered"),
     )
+
+
+def items(docs: DataFrame, key=None) -> DataFrame:
+    """One row per item of every well-formed document.
+
+    title and description are trimmed of characters up to U+0020; link, guid
+    and categories are kept as written; ``pub_raw`` is the pubDate text (NULL
+    without a pubDate child) and ``pub_ts``/``pub_offset_min`` its parse.
+
+    ``rank`` numbers the document's items newest first (undated last, ties by
+    ``item_pos``) and ``newer_ts`` is the ``pub_ts`` of the item ranked just
+    before (NULL for rank 1).  Both come from sorting the items array inside
+    the document's row, so no shuffle is involved.
+
+    With ``key`` (a function from a raw item struct to a string column), each
+    row also gets ``item_key`` and ``key_first``: whether it is the first item
+    of its document with that key, worked out inside the document's row.
+    """
+    ordered = ordered_documents(docs, key)
     ranked = ordered.select(
         "fetch_id", "feed_id", "fetched_at",
         F.posexplode(

@@ -106,13 +106,14 @@ def category_list_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def date_bounds(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Earliest and latest publication instant per document."""
-    return feed_stats.date_bounds(item_table(spark, base_dir))
+    """Earliest and latest publication instant per document with a dated item (in-row, no shuffle)."""
+    b = feed_stats.document_bounds(feeds.ordered_documents(parsed(spark, base_dir)))
+    return b.where(F.col("earliest").isNotNull()).select("fetch_id", "earliest", "latest")
 
 
 def publish_rate(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Item count, span and publishing rate per document."""
-    return feed_stats.publish_rate(item_table(spark, base_dir))
+    """Item count, span and publishing rate per document (in-row, no shuffle)."""
+    return feed_stats.document_rate(feeds.ordered_documents(parsed(spark, base_dir)))
 
 
 def publish_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -216,23 +217,25 @@ def latest_item_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
 def feed_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """The per-document report: title, counts, date bounds, rate, top category, newest item.
 
-    The parsed documents are written once; the top category comes from each
-    document's own row, and one aggregate over the items gives the date bounds
-    and the newest item, so the items are expanded a single time.
+    Every figure but the sentiment labels is read from the document's own row
+    (its channel, its raw items and its items sorted newest first), so items
+    are neither exploded nor shuffled.  The per-document figures are written
+    once and read twice: for the report row and for the sentence labels of
+    the newest description, which are joined back on ``fetch_id``.
     """
-    docs = materialize(parsed(spark, base_dir))
-    chans = feeds.well_formed(docs).select(
-        "fetch_id", "feed_id", F.col("channel.title").alias("channel_title"),
-        F.size("items").alias("n_items"), feed_stats.top_category_in_row("items").alias("top_category"),
+    per_doc = materialize(
+        feeds.ordered_documents(
+            parsed(spark, base_dir),
+            extra=(F.col("channel.title").alias("channel_title"),
+                   feed_stats.top_category_in_row("items").alias("top_category")),
+        ).select("fetch_id", "feed_id", "channel_title", "top_category", *feed_stats.document_figures())
     )
-    per_doc = feeds.items(docs).groupBy("fetch_id").agg(
-        F.min("pub_ts").alias("earliest"),
-        F.max("pub_ts").alias("latest"),
-        F.min_by(F.struct("title", "description"), "rank").alias("newest"),
+    # documents without items get NULL labels from the left join
+    newest = per_doc.where(F.col("newest").isNotNull()).select(
+        "fetch_id", F.col("newest.description").alias("description")
     )
-    newest = per_doc.select("fetch_id", F.col("newest.description").alias("description"))
     labels = annotate.labels_per_text(newest, ["fetch_id"], "description", _lexicon(spark, base_dir))
-    out = chans.join(per_doc, "fetch_id", "left").join(labels, "fetch_id", "left")
+    out = per_doc.withColumnRenamed("n", "n_items").join(labels, "fetch_id", "left")
     span = F.when(F.col("earliest").isNotNull(), minutes_between("earliest", "latest"))
     out = out.withColumn("span_min", span)
     n = F.col("n_items")

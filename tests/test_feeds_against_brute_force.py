@@ -201,6 +201,36 @@ def test_feed_report(spark, case):
         for r in feeds.feed_report(spark, base).collect()
     }
     assert got == want
+    no_items = {f for f, w in want.items() if w[0] == 0}
+    labels = {r.fetch_id: r.latest_labels for r in feeds.feed_report(spark, base).collect()}
+    assert all(labels[f] is None for f in no_items)
+    assert all(labels[f] is not None for f in want if f not in no_items)
+
+
+def test_date_bounds_and_publish_rate(spark, case):
+    base, _, docs, its = case
+    want_b, want_r = {}, {}
+    for d in docs:
+        if d["reason"]:
+            continue
+        mine = [i for i in its if i["fetch_id"] == d["fetch_id"]]
+        dated = [i["pub_ts"] for i in mine if i["pub_ts"] is not None]
+        if not dated:
+            continue
+        lo, hi = min(dated), max(dated)
+        span = B.minutes(lo, hi)
+        want_b[d["fetch_id"]] = (lo, hi)
+        want_r[d["fetch_id"]] = (len(mine), span, len(mine) / span if span else None,
+                                 60 * len(mine) / span if span else None)
+    got_b = {r.fetch_id: (_ts(r.earliest), _ts(r.latest)) for r in feeds.date_bounds(spark, base).collect()}
+    got_r = {r.fetch_id: (r.n, r.span_min, r.per_min, r.per_hour) for r in feeds.publish_rate(spark, base).collect()}
+    assert got_b == want_b
+    assert got_r.keys() == want_r.keys()
+    for k, (n, span, pm, ph) in want_r.items():
+        g = got_r[k]
+        assert g[:2] == (n, span)
+        assert (g[2] is None) == (pm is None) and (pm is None or abs(g[2] - pm) < 1e-9)
+        assert (g[3] is None) == (ph is None) and (ph is None or abs(g[3] - ph) < 1e-9)
 
 
 def test_item_edits_and_charset_mismatches(spark, case):
