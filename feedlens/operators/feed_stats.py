@@ -140,6 +140,53 @@ def item_digest(item_rows: DataFrame) -> DataFrame:
     return item_rows.select("fetch_id", "rank", text.alias("text"))
 
 
+def value_runs(values: Column) -> Column:
+    """``array<struct<value, n>>``: each distinct element of ``values`` with its number of copies.
+
+    The array is sorted inside the row; a run starts where an element differs
+    (NULL-safe) from the one before it, and its length is the distance to the
+    next start, so the work is one sort and two linear passes.
+    """
+    v = F.sort_array(values)
+    starts = F.filter(
+        F.transform(v, lambda x, i: i),
+        lambda i: F.when(i == 0, F.lit(True)).otherwise(~v[i].eqNullSafe(v[i - 1])),
+    )
+    return F.transform(
+        starts,
+        lambda s, j: F.struct(v[s].alias("value"), (F.coalesce(F.get(starts, j + 1), F.size(v)) - s).cast("bigint").alias("n")),
+    )
+
+
+def _all_categories(items_col: str) -> Column:
+    return F.flatten(F.transform(items_col, lambda x: F.coalesce(x["categories"], F.array().cast("array<string>"))))
+
+
+def category_counts_in_row(docs: DataFrame, items_col: str = "items") -> DataFrame:
+    """``category_counts`` from document rows with a raw ``items`` array, counted in-row (no shuffle)."""
+    runs = docs.select("fetch_id", F.explode(value_runs(_all_categories(items_col))).alias("r"))
+    return runs.select("fetch_id", F.col("r.value").alias("category"), F.col("r.n").alias("n"))
+
+
+def top_categories_in_row(docs: DataFrame, items_col: str = "items") -> DataFrame:
+    """``top_categories`` from document rows, ranked in-row: n descending, ties by category."""
+    by_use = F.sort_array(
+        F.transform(value_runs(_all_categories(items_col)), lambda r: F.struct((-r["n"]).alias("neg_n"), r["value"].alias("category")))
+    )
+    ranked = docs.select("fetch_id", F.posexplode(by_use).alias("pos", "r"))
+    return ranked.select(
+        "fetch_id", F.col("r.category").alias("category"), (-F.col("r.neg_n")).alias("n"),
+        (F.col("pos") + 1).cast("int").alias("rank"),
+    )
+
+
+def category_list_counts_in_row(docs: DataFrame, items_col: str = "items") -> DataFrame:
+    """``category_list_counts`` from document rows, counted in-row (no shuffle)."""
+    lists = F.transform(items_col, lambda x: x["categories"])
+    runs = docs.select("fetch_id", F.explode(value_runs(lists)).alias("r"))
+    return runs.select("fetch_id", F.col("r.value").alias("categories"), F.col("r.n").alias("n"))
+
+
 def top_category_in_row(items_col: str = "items") -> Column:
     """The most used category of a document's raw items array, ties to the smallest; NULL if none.
 

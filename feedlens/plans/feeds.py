@@ -96,13 +96,13 @@ def feed_item_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def category_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Category occurrences per document."""
-    return feed_stats.category_counts(item_table(spark, base_dir))
+    """Category occurrences per document, counted inside each document's row."""
+    return feed_stats.category_counts_in_row(feeds.well_formed(parsed(spark, base_dir)))
 
 
 def category_list_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Items per whole ordered category list per document."""
-    return feed_stats.category_list_counts(item_table(spark, base_dir))
+    """Items per whole ordered category list per document, counted inside each document's row."""
+    return feed_stats.category_list_counts_in_row(feeds.well_formed(parsed(spark, base_dir)))
 
 
 def date_bounds(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -134,10 +134,8 @@ def latest_items(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def top_categories(spark: SparkSession, base_dir: str) -> DataFrame:
-    """All categories of each document ranked by use."""
-    return feed_stats.top_categories(item_table(spark, base_dir)).select(
-        "fetch_id", "category", "n", F.col("rank").cast("int").alias("rank")
-    )
+    """All categories of each document ranked by use, ranked inside each document's row."""
+    return feed_stats.top_categories_in_row(feeds.well_formed(parsed(spark, base_dir)))
 
 
 def first_item_per_feed(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -255,3 +255,27 @@ def test_item_edits_and_charset_mismatches(spark, case):
             want[r["fetch_id"]] = (m.group(1).decode("latin-1").lower(), h.group(1).lower())
     got_c = {r.fetch_id: (r.declared, r.header) for r in feeds.charset_mismatches(spark, base).collect()}
     assert got_c == want
+
+
+def test_category_reports(spark, case):
+    base, _, _, its = case
+    from collections import Counter
+
+    counts: dict = {}
+    lists: dict = {}
+    for i in its:
+        counts.setdefault(i["fetch_id"], Counter()).update(i["categories"])
+        lists.setdefault(i["fetch_id"], Counter())[tuple(i["categories"])] += 1
+    want_c = {(f, c): n for f, cs in counts.items() for c, n in cs.items()}
+    want_l = {(f, cl): n for f, ls in lists.items() for cl, n in ls.items()}
+    want_r = {
+        (f, c): (cs[c], rank)
+        for f, cs in counts.items()
+        for rank, c in enumerate(sorted(cs, key=lambda c: (-cs[c], c)), start=1)
+    }
+    got_c = {(r.fetch_id, r.category): r.n for r in feeds.category_counts(spark, base).collect()}
+    got_l = {(r.fetch_id, tuple(r.categories)): r.n for r in feeds.category_list_counts(spark, base).collect()}
+    got_r = {(r.fetch_id, r.category): (r.n, r.rank) for r in feeds.top_categories(spark, base).collect()}
+    assert got_c == want_c
+    assert got_l == want_l
+    assert got_r == want_r
