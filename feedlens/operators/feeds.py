@@ -1,16 +1,20 @@
 """Feed payloads to tables: attempts, documents, channels, items and enclosures.
 
-Successful fetches are hash-partitioned once on ``fetch_id``, so that the
-copies of a row logged twice meet in one partition, where the decode-and-parse
-pass keeps the first.  That is the only shuffle of the bodies; no sort is
-needed.  Per-document orderings (newest first, the next newer item) are
+A row logged twice repeats its ``fetch_id``; the copies are identical, so
+any one may be kept.  One copy per fetch is chosen from narrow columns only
+(``fetch_id`` and the row's place in its Parquet file, aggregated map-side),
+and the bodies are semi-joined to the chosen copies on ``(fetch_id, copy)``.
+Copies of one fetch hash to different tasks there, so a fetch logged very
+many times never lands in one task, and the bodies are shuffled once and
+never sorted.  Per-document orderings (newest first, the next newer item) are
 computed inside each document's row by sorting its items array, so exploding
 the items needs no further shuffle either.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.functions.dates import parse_pub_date
@@ -34,14 +38,44 @@ def fetch_attempts(fetches: DataFrame) -> DataFrame:
     )
 
 
+def _row_identity(df: DataFrame) -> Column | None:
+    """A stable id of each scanned row (its file and row index), or None if ``df`` is not a file scan."""
+    if df.isStreaming:
+        return None
+    try:
+        df.select("_metadata.file_path", "_metadata.row_index")
+    except AnalysisException:
+        return None
+    return F.xxhash64("_metadata.file_path", "_metadata.row_index")
+
+
 def successful_bodies(fetches: DataFrame) -> DataFrame:
     """Fetches with status 200 and a body, with ``charset`` and ``charset_source``.
 
-    Copies of a row logged twice are still present, hash-partitioned together
-    by ``fetch_id``.
+    Over a Parquet scan, one copy of each fetch is kept (see the module
+    notes).  Any other input keeps its copies, hash-partitioned together by
+    ``fetch_id`` so that the parse pass drops the repeats; a stream should
+    drop them with streaming state before this point.
     """
-    ok = fetches.where((F.col("status") == 200) & F.col("body").isNotNull())
-    docs = ok.select("fetch_id", "feed_id", "fetched_at", "content_type", "body").repartition("fetch_id")
+    cols = ["fetch_id", "feed_id", "fetched_at", "content_type", "body"]
+    ok = (F.col("status") == 200) & F.col("body").isNotNull()
+    copy = _row_identity(fetches)
+    if copy is None:
+        docs = fetches.where(ok).select(*cols).repartition("fetch_id")
+    else:
+        # copies share their status and body, so the chosen copy is a successful one
+        # exactly when any copy is; the narrow side never reads the bodies
+        chosen = (
+            fetches.where(F.col("status") == 200)
+            .select("fetch_id", copy.alias("_copy"))
+            .groupBy("fetch_id")
+            .agg(F.min("_copy").alias("_copy"))
+        )
+        docs = (
+            fetches.where(ok).select(*cols, copy.alias("_copy"))
+            .join(chosen.hint("shuffle_hash"), ["fetch_id", "_copy"], "left_semi")
+            .drop("_copy")
+        )
     cs = resolve_charset("body", "content_type")
     return docs.select(
         "fetch_id", "feed_id", "fetched_at", "body",
