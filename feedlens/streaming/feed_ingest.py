@@ -4,7 +4,8 @@ Two chained, checkpointed queries:
 
 1. ``documents``: the fetch log as a file stream, deduplicated on ``fetch_id``
    (streaming state, so a row logged twice or delivered again is dropped
-   whichever batch it lands in), decoded and parsed, appended to a Parquet
+   whichever batch it lands in; see ``dedupe_delay`` to bound that state),
+   decoded and parsed, appended to a Parquet
    documents table by the exactly-once file sink.  Corrupt documents are in
    that table with their reason, each once; the quarantine is a filter of it.
 2. ``store``: the documents table as a file stream, expanded into keyed item
@@ -57,15 +58,30 @@ def start_documents(
     max_files_per_trigger: int | None = None,
     available_now: bool = False,
     interval: str = "5 seconds",
+    dedupe_delay: str | None = None,
 ) -> StreamingQuery:
-    """Query 1: fetch-log files arriving in ``folder`` to the parsed documents table."""
+    """Query 1: fetch-log files arriving in ``folder`` to the parsed documents table.
+
+    By default every ``fetch_id`` ever seen is kept in the dedupe state, which
+    is exact whatever the arrival order but grows with the log.  Copies of a
+    fetch are identical rows, ``logged_at`` included, so when rows arrive in
+    about ``logged_at`` order a ``dedupe_delay`` such as ``"1 hour"`` bounds
+    the state: ids are forgotten once the watermark on ``logged_at`` passes
+    them.  A row arriving more than that delay behind the newest ``logged_at``
+    seen is then dropped as late, so choose the delay above the log's
+    worst-case arrival lag.
+    """
     reader = spark.readStream.schema(FETCH_LOG_SCHEMA)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     log = reader.parquet(folder)
-    docs = feeds.documents(log.dropDuplicates(["fetch_id"])).drop("xml")
+    if dedupe_delay:
+        distinct = log.withWatermark("logged_at", dedupe_delay).dropDuplicatesWithinWatermark(["fetch_id"])
+    else:
+        distinct = log.dropDuplicates(["fetch_id"])
+    docs = feeds.documents(distinct).drop("xml")
     w = docs.writeStream.format("parquet").option("path", docs_dir).option("checkpointLocation", checkpoint)
     return _trigger(w, available_now, interval).start()
 
@@ -110,11 +126,13 @@ def start_feed_ingest(
     file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
     interval: str = "5 seconds",
+    dedupe_delay: str | None = None,
 ) -> tuple[StreamingQuery, StreamingQuery]:
-    """Start both queries to run continuously; stop them with ``stop_gracefully``."""
+    """Start both queries to run continuously; stop them with ``word_count.stop_gracefully``."""
     p = _paths(out_dir)
     docs_q = start_documents(
-        spark, folder, p["documents"], p["documents_checkpoint"], file_glob, max_files_per_trigger, False, interval
+        spark, folder, p["documents"], p["documents_checkpoint"], file_glob, max_files_per_trigger, False, interval,
+        dedupe_delay,
     )
     store_q = start_store(spark, p["documents"], p["updates"], p["store_checkpoint"], None, False, interval)
     return docs_q, store_q
@@ -126,6 +144,7 @@ def run_feed_ingest(
     out_dir: str,
     file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
+    dedupe_delay: str | None = None,
 ) -> None:
     """Process everything available now through both queries, then stop.
 
@@ -133,7 +152,8 @@ def run_feed_ingest(
     """
     p = _paths(out_dir)
     q = start_documents(
-        spark, folder, p["documents"], p["documents_checkpoint"], file_glob, max_files_per_trigger, True
+        spark, folder, p["documents"], p["documents_checkpoint"], file_glob, max_files_per_trigger, True,
+        dedupe_delay=dedupe_delay,
     )
     q.awaitTermination()
     q = start_store(spark, p["documents"], p["updates"], p["store_checkpoint"], max_files_per_trigger, True)

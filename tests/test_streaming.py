@@ -8,6 +8,7 @@ import os
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+import pytest
 
 from feedlens.operators import aggregates
 from feedlens.plans import store
@@ -82,7 +83,8 @@ def test_stream_sums_to_word_count(spark, sf001):
     assert all(1 <= r.rank <= 10 for r in prev)
 
 
-def test_stream_feed_ingest_matches_batch_upsert(spark, sf001, scratch):
+@pytest.mark.parametrize("dedupe_delay", [None, "1 hour"])
+def test_stream_feed_ingest_matches_batch_upsert(spark, sf001, scratch, dedupe_delay):
     log = pq.read_table(f"{sf001}/feed_fetches.parquet")
     log = log.take(pc.sort_indices(log, [("logged_at", "ascending")]))
     src, out = f"{scratch}/src", f"{scratch}/out"
@@ -93,12 +95,12 @@ def test_stream_feed_ingest_matches_batch_upsert(spark, sf001, scratch):
     # first half, then a stop
     for i, p in enumerate(parts[:2]):
         pq.write_table(p, f"{src}/part-{i}.parquet")
-    feed_ingest.run_feed_ingest(spark, src, out, max_files_per_trigger=1)
+    feed_ingest.run_feed_ingest(spark, src, out, max_files_per_trigger=1, dedupe_delay=dedupe_delay)
     # restart with the rest, plus a re-delivery of rows already processed
     for i, p in enumerate(parts[2:], start=2):
         pq.write_table(p, f"{src}/part-{i}.parquet")
     pq.write_table(parts[0].slice(0, 10), f"{src}/part-9-redelivered.parquet")
-    feed_ingest.run_feed_ingest(spark, src, out, max_files_per_trigger=1)
+    feed_ingest.run_feed_ingest(spark, src, out, max_files_per_trigger=1, dedupe_delay=dedupe_delay)
 
     def rows(df):
         return sorted(repr(tuple(r)) for r in df.collect())
