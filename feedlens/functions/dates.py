@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from feedlens.functions.arrays import bind
+
 MICROS_PER_MINUTE = 60_000_000
 MICROS_PER_DAY = 86_400_000_000
 
@@ -41,11 +43,6 @@ def minutes_between(start: Column | str, end: Column | str) -> Column:
     return ((d - d % MICROS_PER_MINUTE) / MICROS_PER_MINUTE).cast("bigint")
 
 
-def _let(value: Column, body) -> Column:
-    """Evaluate ``value`` once and pass it to ``body`` (a single-element transform)."""
-    return F.element_at(F.transform(F.array(value), body), 1)
-
-
 def parse_pub_date(col: Column | str, strict: bool = False) -> Column:
     """Parse an RSS ``pubDate`` into ``struct<ts timestamp, offset_min int>``.
 
@@ -84,7 +81,7 @@ def parse_pub_date(col: Column | str, strict: bool = False) -> Column:
                     F.timestamp_micros(F.unix_micros(w) - minutes.cast("bigint") * MICROS_PER_MINUTE),
                 ),
             ).otherwise(F.try_to_timestamp(wall_text, F.lit("yyyy-MM-dd HH:mm:ss VV")))
-            return _let(
+            return bind(
                 ts,
                 lambda t: F.struct(
                     t.alias("ts"),
@@ -93,11 +90,11 @@ def parse_pub_date(col: Column | str, strict: bool = False) -> Column:
                 ),
             )
 
-        return _let(wall, with_wall)
+        return bind(wall, with_wall)
 
-    out = _let(fields, from_fields)
+    out = bind(fields, from_fields)
     if strict:
-        out = _let(
+        out = bind(
             out,
             lambda o: F.when(
                 c.isNotNull() & o["ts"].isNull(),

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from feedlens.functions.arrays import bind
+
 # One white-space character as the JVM's ``\s`` sees it: space, tab, line feed,
 # vertical tab, form feed and carriage return.
 WHITESPACE = "[ \\t\\n\\x0B\\f\\r]"
@@ -46,11 +48,6 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _let(value: Column, body) -> Column:
-    """Evaluate ``value`` once and pass it to ``body``."""
-    return F.element_at(F.transform(F.array(value), body), 1)
-
-
 def split_words(col: Column | str, pattern: str = WHITESPACE, drop_empty: bool = False) -> Column:
     """Split like the JVM's ``String.split(pattern)``.
 
@@ -76,12 +73,12 @@ def split_words(col: Column | str, pattern: str = WHITESPACE, drop_empty: bool =
                 .otherwise(words)
             )
 
-        return _let(F.regexp_extract_all(c, F.lit(_WORDS_OF[pattern]), 0), assemble)
+        return bind(F.regexp_extract_all(c, F.lit(_WORDS_OF[pattern]), 0), assemble)
     if pattern == WHITESPACE:
         body = F.rtrim(c, F.lit(_WHITESPACE_CHARS))
     else:
         body = F.regexp_replace(c, f"(?:{pattern})+\\z", "")
-    parts = _let(
+    parts = bind(
         body,
         lambda b: F.when(c == "", F.array(F.lit(""))).when(b == "", empty).otherwise(F.split(b, pattern, -1)),
     )

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedlens.functions.arrays import bind
 from feedlens.functions.dates import format_pub_date, minutes_between
 
 
@@ -147,15 +148,20 @@ def value_runs(values: Column) -> Column:
     (NULL-safe) from the one before it, and its length is the distance to the
     next start, so the work is one sort and two linear passes.
     """
-    v = F.sort_array(values)
-    starts = F.filter(
-        F.transform(v, lambda x, i: i),
-        lambda i: F.when(i == 0, F.lit(True)).otherwise(~v[i].eqNullSafe(v[i - 1])),
-    )
-    return F.transform(
-        starts,
-        lambda s, j: F.struct(v[s].alias("value"), (F.coalesce(F.get(starts, j + 1), F.size(v)) - s).cast("bigint").alias("n")),
-    )
+    def runs(v: Column) -> Column:
+        starts = F.filter(
+            F.transform(v, lambda x, i: i),
+            lambda i: F.when(i == 0, F.lit(True)).otherwise(~v[i].eqNullSafe(v[i - 1])),
+        )
+        return bind(starts, lambda st: F.transform(
+            st,
+            lambda s, j: F.struct(
+                v[s].alias("value"), (F.coalesce(F.get(st, j + 1), F.size(v)) - s).cast("bigint").alias("n")
+            ),
+        ))
+
+    # the sorted array and the run starts are each bound once (see ``bind``)
+    return bind(F.sort_array(values), runs)
 
 
 def _all_categories(items_col: str) -> Column:
