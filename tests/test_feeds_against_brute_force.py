@@ -279,3 +279,44 @@ def test_category_reports(spark, case):
     assert got_c == want_c
     assert got_l == want_l
     assert got_r == want_r
+
+
+def test_item_sentiment(spark, case):
+    import pyarrow.parquet as pq
+    import regex
+
+    from feedlens.functions.text import SENTENCE_PATTERN, TOKEN_PATTERN
+    from feedlens.operators import annotate
+
+    base, _, _, its = case
+    lex = {r["word"]: int(r["weight"]) for r in pq.read_table(os.path.join(base, "lexicon.parquet")).to_pylist()}
+    # the patterns are JVM regexes: \s there is ASCII white space (it appears only
+    # inside brackets) and \z is the very end
+    def python_regex(p):
+        return regex.compile(p.replace("\\s", " \\t\\n\\x0B\\f\\r").replace("\\z", "\\Z"))
+
+    sent_re, tok_re = python_regex(SENTENCE_PATTERN), python_regex(TOKEN_PATTERN)
+    names = [annotate.VERY_NEGATIVE, annotate.NEGATIVE, annotate.NEUTRAL, annotate.POSITIVE, annotate.VERY_POSITIVE]
+
+    def labels(text):
+        out = []
+        for s in sent_re.findall(text or ""):
+            score = sum(lex.get(t.lower(), 0) for t in tok_re.findall(s))
+            out.append(names[max(-2, min(2, score)) + 2])
+        return out
+
+    want = {(i["fetch_id"], i["item_pos"]): (labels(i["title"]), labels(i["description"])) for i in its}
+    got = {
+        (r.fetch_id, r.item_pos): (list(r.title_labels), list(r.description_labels))
+        for r in feeds.item_sentiment(spark, base).collect()
+    }
+    assert got == want
+    rk = B.ranks(its)
+    newest = {i["fetch_id"]: i for i in its if rk[(i["fetch_id"], i["item_pos"])] == 1}
+    want_latest = {(f, n): lab for f, i in newest.items() for n, lab in enumerate(labels(i["description"]))}
+    got_latest = {(r.fetch_id, r.sent_pos): r.label for r in feeds.latest_item_sentiment(spark, base).collect()}
+    assert got_latest == want_latest
+    report = {r.fetch_id: r.latest_labels for r in feeds.feed_report(spark, base).collect()}
+    assert {f: list(v) for f, v in report.items() if v is not None} == {
+        f: labels(i["description"]) for f, i in newest.items()
+    }
