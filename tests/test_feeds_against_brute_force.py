@@ -320,3 +320,75 @@ def test_item_sentiment(spark, case):
     assert {f: list(v) for f, v in report.items() if v is not None} == {
         f: labels(i["description"]) for f, i in newest.items()
     }
+
+
+def test_item_reports(spark, case):
+    base, _, docs, its = case
+    rk = B.ranks(its)
+    ok_docs = [d for d in docs if not d["reason"]]
+    n_items = {d["fetch_id"]: 0 for d in ok_docs}
+    for i in its:
+        n_items[i["fetch_id"]] += 1
+    got = {r.fetch_id: r.n for r in feeds.feed_item_counts(spark, base).collect()}
+    assert got == n_items
+
+    want_latest = {
+        i["fetch_id"]: (i["item_pos"], i["title"], i["link"], i["pub_ts"])
+        for i in its if rk[(i["fetch_id"], i["item_pos"])] == 1
+    }
+    got_latest = {r.fetch_id: (r.item_pos, r.title, r.link, _ts(r.pub_ts)) for r in feeds.latest_items(spark, base).collect()}
+    assert got_latest == want_latest
+
+    want_first = {
+        i["fetch_id"]: (i["title"], i["pub_ts"], i["categories"], len(i["enclosures"])) for i in its if i["item_pos"] == 0
+    }
+    got_first = {
+        r.fetch_id: (r.title, _ts(r.pub_ts), list(r.categories), r.n_enclosures)
+        for r in feeds.first_item_per_feed(spark, base).collect()
+    }
+    assert got_first == want_first
+
+    want_bad = {(i["fetch_id"], i["item_pos"]): i["pub_raw"] for i in its if i["pub_raw"] is not None and i["pub_ts"] is None}
+    got_bad = {(r.fetch_id, r.item_pos): r.raw for r in feeds.invalid_pub_dates(spark, base).collect()}
+    assert got_bad == want_bad
+
+
+def test_enclosure_type_counts(spark, case):
+    _, _, _, its = case
+    want: dict = {}
+    for i in its:
+        for _url, typ, length in i["enclosures"]:
+            n, bad, total = want.get(typ, (0, 0, None))
+            ok = length is not None and length != "" and length.isascii() and length.isdigit()
+            want[typ] = (n + 1, bad + (not ok), (total or 0) + int(length) if ok else total)
+    got = {r.type: (r.n, r.n_bad_length, r.total_length) for r in store.enclosure_type_counts(spark, case[0]).collect()}
+    assert got == want
+
+
+def test_store_reports(spark, case):
+    import regex
+
+    base, _, _, its = case
+    st = B.store(its)
+    trends: dict = {}
+    for v in st.values():
+        if v["pub_ts"] is not None:
+            for c in set(v["categories"]):
+                key = (v["pub_ts"].astimezone(UTC).date(), c)
+                trends[key] = trends.get(key, 0) + 1
+    assert {(r.day, r.category): r.n for r in store.category_trends_daily(spark, base).collect()} == trends
+
+    as_of = dt.datetime(2026, 6, 1, tzinfo=UTC)
+    newest: dict = {}
+    for (feed, _), v in st.items():
+        if v["pub_ts"] is not None:
+            newest[feed] = max(newest.get(feed, v["pub_ts"]), v["pub_ts"])
+    want_stale = {f: (n, B.minutes(n, as_of)) for f, n in newest.items() if n < as_of - dt.timedelta(days=7)}
+    got_stale = {r.feed_id: (_ts(r.newest), r.age_min) for r in store.stale_feeds(spark, base).collect()}
+    assert got_stale == want_stale
+
+    words: dict = {}
+    for v in st.values():
+        for w in regex.findall(r"[\p{L}\p{N}_]+", v["title"]):
+            words[w.lower()] = words.get(w.lower(), 0) + 1
+    assert {r.word: r.n for r in store.item_word_count(spark, base).collect()} == words
