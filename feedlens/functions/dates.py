@@ -105,13 +105,16 @@ def parse_pub_date(col: Column | str, strict: bool = False) -> Column:
 
 
 def _clock(micros_of_day: Column, with_millis: bool) -> Column:
+    """``HH:mm:ss[.SSS]``; NULL for NULL (``format_string`` alone would print ``null``)."""
     ms = F.floor(micros_of_day / 1000).cast("bigint")
     h = (ms / 3_600_000).cast("int")
     m = ((ms % 3_600_000) / 60_000).cast("int")
     s = ((ms % 60_000) / 1000).cast("int")
     if with_millis:
-        return F.format_string("%02d:%02d:%02d.%03d", h, m, s, (ms % 1000).cast("int"))
-    return F.format_string("%02d:%02d:%02d", h, m, s)
+        text = F.format_string("%02d:%02d:%02d.%03d", h, m, s, (ms % 1000).cast("int"))
+    else:
+        text = F.format_string("%02d:%02d:%02d", h, m, s)
+    return F.when(micros_of_day.isNotNull(), text)
 
 
 def _split_day(micros: Column) -> tuple[Column, Column]:
@@ -121,7 +124,10 @@ def _split_day(micros: Column) -> tuple[Column, Column]:
 
 
 def format_pub_date(ts: Column | str, offset_min: Column | str) -> Column:
-    """Render an instant in its original offset: ``EEE, dd MMM yyyy HH:mm:ss +hhmm``."""
+    """Render an instant in its original offset: ``EEE, dd MMM yyyy HH:mm:ss +hhmm``.
+
+    NULL when the instant or the offset is NULL.
+    """
     off = _col(offset_min)
     local = F.unix_micros(_col(ts)) + off.cast("bigint") * MICROS_PER_MINUTE
     day, of_day = _split_day(local)
@@ -129,9 +135,10 @@ def format_pub_date(ts: Column | str, offset_min: Column | str) -> Column:
     zone = F.format_string(
         "%s%02d%02d", F.when(off < 0, "-").otherwise("+"), (a / 60).cast("int"), (a % 60).cast("int")
     )
-    return F.concat_ws(
+    text = F.concat_ws(
         " ", F.date_format(F.date_from_unix_date(day), "EEE, dd MMM yyyy"), _clock(of_day, False), zone
     )
+    return F.when(local.isNotNull(), text)
 
 
 def time_of_day(ts: Column | str) -> Column:

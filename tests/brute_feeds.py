@@ -224,3 +224,29 @@ def channels_and_elements(docs: list[dict], rows: list[dict]) -> tuple[dict, dic
         for pos, k in enumerate(others):
             elems[(d["fetch_id"], pos)] = (k.tagName, text(k))
     return chans, elems
+
+
+def render_date(ts: dt.datetime, offset_min: int) -> str:
+    """``EEE, dd MMM yyyy HH:mm:ss +hhmm`` in the given offset, English names."""
+    local = ts.astimezone(dt.timezone(dt.timedelta(minutes=offset_min)))
+    sign = "-" if offset_min < 0 else "+"
+    return local.strftime("%a, %d %b %Y %H:%M:%S ") + f"{sign}{abs(offset_min) // 60:02d}{abs(offset_min) % 60:02d}"
+
+
+def sentence_labels(text: str | None, lex: dict) -> list[str]:
+    """Lexicon labels of a text's sentences, with the library's sentence and token patterns."""
+    import regex
+
+    from feedlens.functions.text import SENTENCE_PATTERN, TOKEN_PATTERN
+
+    # the patterns are JVM regexes: \s there is ASCII white space (it appears only
+    # inside brackets) and \z is the very end
+    def python_regex(p):
+        return regex.compile(p.replace("\\s", " \\t\\n\\x0B\\f\\r").replace("\\z", "\\Z"))
+
+    names = ["VERY_NEGATIVE", "NEGATIVE", "NEUTRAL", "POSITIVE", "VERY_POSITIVE"]
+    out = []
+    for s in python_regex(SENTENCE_PATTERN).findall(text or ""):
+        score = sum(lex.get(t.lower(), 0) for t in python_regex(TOKEN_PATTERN).findall(s))
+        out.append(names[max(-2, min(2, score)) + 2])
+    return out

@@ -392,3 +392,42 @@ def test_store_reports(spark, case):
         for w in regex.findall(r"[\p{L}\p{N}_]+", v["title"]):
             words[w.lower()] = words.get(w.lower(), 0) + 1
     assert {r.word: r.n for r in store.item_word_count(spark, base).collect()} == words
+
+
+def test_date_reports_and_digest(spark, case):
+    base, _, _, its = case
+    want_p = {(i["fetch_id"], i["item_pos"]): (i["pub_raw"], i["pub_ts"], i["pub_offset_min"]) for i in its if i["pub_raw"] is not None}
+    got_p = {
+        (r.fetch_id, r.item_pos): (r.raw, _ts(r.pub_ts), r.pub_offset_min)
+        for r in feeds.parse_pub_date_report(spark, base).collect()
+    }
+    assert got_p == want_p
+
+    got_f = {(r.fetch_id, r.item_pos): r.rendered for r in feeds.format_pub_date_report(spark, base).collect()}
+    want_f = {(i["fetch_id"], i["item_pos"]): B.render_date(i["pub_ts"], i["pub_offset_min"]) for i in its if i["pub_ts"] is not None}
+    assert got_f == want_f
+    # rendering is a round trip through the parser
+    by_key = {(i["fetch_id"], i["item_pos"]): i for i in its}
+    for k, text in got_f.items():
+        assert B.parse_date(text) == (by_key[k]["pub_ts"], by_key[k]["pub_offset_min"])
+
+    rk = B.ranks(its)
+    want_d = {}
+    for i in its:
+        date = B.render_date(i["pub_ts"], i["pub_offset_min"]) if i["pub_ts"] is not None else "?"
+        text = f"{date}, {i['title']}\n{' ' * 10}{i['description']}\n[{', '.join(i['categories'])}]"
+        want_d[(i["fetch_id"], rk[(i["fetch_id"], i["item_pos"])])] = text
+    assert {(r.fetch_id, r.rank): r.text for r in feeds.item_digest(spark, base).collect()} == want_d
+
+
+def test_feed_sentiment_summary(spark, case):
+    import pyarrow.parquet as pq
+
+    base, _, _, its = case
+    lex = {r["word"]: int(r["weight"]) for r in pq.read_table(os.path.join(base, "lexicon.parquet")).to_pylist()}
+    want: dict = {}
+    for (feed, _), v in B.store(its).items():
+        for lab in B.sentence_labels(v["description"], lex):
+            want[(feed, lab)] = want.get((feed, lab), 0) + 1
+    got = {(r.feed_id, r.label): r.n for r in store.feed_sentiment_summary(spark, base).collect()}
+    assert got == want

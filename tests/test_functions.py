@@ -160,3 +160,11 @@ def test_sentence_and_token_patterns(spark):
 def test_lower_prefix_is_locale_free(spark):
     df = spark.createDataFrame([("MATHS",), (" maths",), ("Économie",)], "s string")
     assert [r[0] for r in df.select(F.lower("s")).collect()] == ["maths", " maths", "économie"]
+
+
+def test_date_rendering_of_null_is_null(spark):
+    from feedlens.functions.dates import format_pub_date, time_of_day
+
+    df = spark.createDataFrame([(None, None), (None, 60)], "ts timestamp, off int")
+    rows = df.select(format_pub_date("ts", "off").alias("r"), time_of_day("ts").alias("t")).collect()
+    assert [(r.r, r.t) for r in rows] == [(None, None), (None, None)]
