@@ -45,6 +45,8 @@ def test_charset_and_corruption(spark, case):
     assert got == want
     got_q = {r.fetch_id: r.reason for r in feeds.corrupt_feed_quarantine(spark, base).collect()}
     assert got_q == {d["fetch_id"]: d["reason"] for d in docs if d["reason"]}
+    got_p = {r.fetch_id: (r.feed_id, r.corrupt) for r in feeds.parse_feeds(spark, base).collect()}
+    assert got_p == {d["fetch_id"]: (d["feed_id"], d["reason"] is not None) for d in docs}
 
 
 def test_items_table(spark, case):
