@@ -108,3 +108,36 @@ def test_stream_feed_ingest_matches_batch_upsert(spark, sf001, scratch, dedupe_d
     assert rows(feed_ingest.read_store(spark, out)) == rows(store.item_upsert(spark, sf001))
     quarantined = [r.fetch_id for r in feed_ingest.read_quarantine(spark, out).collect()]
     assert len(quarantined) == len(set(quarantined))
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_stream_counts_and_preview_match_plain_python(spark, data_root, tables):
+    import re
+
+    base = os.path.join(data_root, tables)
+    want: dict = {}
+    for r in pq.read_table(f"{base}/stream_lines.parquet", columns=["arrived_at", "line"]).to_pylist():
+        micros = (r["arrived_at"].replace(tzinfo=dt.timezone.utc) - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)) // dt.timedelta(microseconds=1)
+        start = micros // 5_000_000 * 5_000_000
+        # JVM String.split at single white-space characters: trailing empty pieces dropped
+        pieces = re.split(r"[ \t\n\x0b\f\r]", r["line"])
+        while len(pieces) > 1 and pieces[-1] == "":
+            pieces.pop()
+        if pieces == [""] and r["line"] != "":
+            pieces = []
+        for w in pieces:
+            want[(start, w)] = want.get((start, w), 0) + 1
+
+    def micros_of(ts):
+        return (ts.replace(tzinfo=dt.timezone.utc) - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)) // dt.timedelta(microseconds=1)
+
+    counts = word_count.stream_word_count(spark, base)
+    got = {(micros_of(r.batch_start), r.word): r.n for r in counts.collect()}
+    assert got == want
+
+    by_batch: dict = {}
+    for (start, w), n in want.items():
+        by_batch.setdefault(start, []).append((-n, w))
+    want_top = {(s, rank): (w, -neg) for s, ws in by_batch.items() for rank, (neg, w) in enumerate(sorted(ws)[:10], 1)}
+    got_top = {(micros_of(r.batch_start), r.rank): (r.word, r.n) for r in word_count.stream_preview(spark, base).collect()}
+    assert got_top == want_top
