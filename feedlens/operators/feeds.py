@@ -31,8 +31,7 @@ def fetch_attempts(fetches: DataFrame) -> DataFrame:
     The body is never read, so the scan prunes it.
     """
     return (
-        fetches.select(*ATTEMPT_COLUMNS)
-        .dropDuplicates(["fetch_id"])
+        one_copy_each(fetches, ATTEMPT_COLUMNS, keep_repeats=False)
         .withColumn("outcome", fetch_outcome("status", "error"))
         .withColumn("location", F.when(F.col("outcome") == "moved", F.col("location")))
     )
@@ -49,33 +48,38 @@ def _row_identity(df: DataFrame) -> Column | None:
     return F.xxhash64("_metadata.file_path", "_metadata.row_index")
 
 
-def successful_bodies(fetches: DataFrame) -> DataFrame:
-    """Fetches with status 200 and a body, with ``charset`` and ``charset_source``.
+def one_copy_each(
+    fetches: DataFrame, cols: list[str], where: Column | None = None, keep_repeats: bool = True
+) -> DataFrame:
+    """``cols`` of one copy of each fetch (rows equal in ``fetch_id`` are copies), filtered by ``where``.
 
-    Over a Parquet scan, one copy of each fetch is kept (see the module
-    notes).  Any other input keeps its copies, hash-partitioned together by
-    ``fetch_id`` so that the parse pass drops the repeats; a stream should
-    drop them with streaming state before this point.
+    Over a Parquet scan the copy is chosen from narrow columns and the rows
+    are semi-joined to it (see the module notes).  Any other input is
+    hash-partitioned on ``fetch_id`` with its copies still present when
+    ``keep_repeats`` (the parse pass then drops repeats in-partition), or
+    deduplicated with ``dropDuplicates`` otherwise.  A stream should drop
+    copies with streaming state before this point.
     """
-    cols = ["fetch_id", "feed_id", "fetched_at", "content_type", "body"]
-    ok = (F.col("status") == 200) & F.col("body").isNotNull()
     copy = _row_identity(fetches)
     if copy is None:
-        docs = fetches.where(ok).select(*cols).repartition("fetch_id")
-    else:
-        # copies share their status and body, so the chosen copy is a successful one
-        # exactly when any copy is; the narrow side never reads the bodies
-        chosen = (
-            fetches.where(F.col("status") == 200)
-            .select("fetch_id", copy.alias("_copy"))
-            .groupBy("fetch_id")
-            .agg(F.min("_copy").alias("_copy"))
-        )
-        docs = (
-            fetches.where(ok).select(*cols, copy.alias("_copy"))
-            .join(chosen.hint("shuffle_hash"), ["fetch_id", "_copy"], "left_semi")
-            .drop("_copy")
-        )
+        rows = fetches if where is None else fetches.where(where)
+        rows = rows.select(*cols)
+        return rows.repartition("fetch_id") if keep_repeats else rows.dropDuplicates(["fetch_id"])
+    # copies are identical rows, so the chosen copy passes ``where`` exactly when any
+    # copy does, and the narrow side never reads the wide columns
+    chosen = fetches.select("fetch_id", copy.alias("_copy")).groupBy("fetch_id").agg(F.min("_copy").alias("_copy"))
+    rows = fetches if where is None else fetches.where(where)
+    return (
+        rows.select(*cols, copy.alias("_copy"))
+        .join(chosen.hint("shuffle_hash"), ["fetch_id", "_copy"], "left_semi")
+        .drop("_copy")
+    )
+
+
+def successful_bodies(fetches: DataFrame) -> DataFrame:
+    """One copy of each fetch with status 200 and a body, with ``charset`` and ``charset_source``."""
+    ok = (F.col("status") == 200) & F.col("body").isNotNull()
+    docs = one_copy_each(fetches, ["fetch_id", "feed_id", "fetched_at", "content_type", "body"], ok)
     cs = resolve_charset("body", "content_type")
     return docs.select(
         "fetch_id", "feed_id", "fetched_at", "body",

@@ -30,9 +30,9 @@ def item_table(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def resolve_charset(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Charset of each successful body: declaration, then header, then ISO-8859-1."""
+    """Charset of each successful body: declaration, then header, then ISO-8859-1 (one row per fetch)."""
     b = feeds.successful_bodies(fetch_log(spark, base_dir))
-    return b.select("fetch_id", "charset", F.col("charset_source").alias("source")).dropDuplicates(["fetch_id"])
+    return b.select("fetch_id", "charset", F.col("charset_source").alias("source"))
 
 
 def charset_mismatches(spark: SparkSession, base_dir: str) -> DataFrame:
