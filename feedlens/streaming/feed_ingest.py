@@ -160,15 +160,70 @@ def run_feed_ingest(
     q.awaitTermination()
 
 
+def _snapshots(spark: SparkSession, out_dir: str) -> list[int]:
+    """Batch ids of the complete store snapshots under ``out_dir``, ascending."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(f"{out_dir.rstrip('/')}/store_snapshots")
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return []
+    ids = []
+    for st in fs.listStatus(root):
+        name = st.getPath().getName()
+        if name.startswith("upto=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+            ids.append(int(name[len("upto="):]))
+    return sorted(ids)
+
+
 def read_store(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The current store: for each key, its row from the latest batch that changed it."""
+    """The current store: for each key, its row from the latest batch that changed it.
+
+    Reads the newest complete snapshot (see ``compact_store``) and only the
+    update batches written after it; the batch folders before it are pruned
+    from the scan.
+    """
+    cols = [F.col(c) for c in store_ops.STORE_COLUMNS]
     updates = spark.read.parquet(_paths(out_dir)["updates"])
-    latest = updates.groupBy("feed_id", "item_key").agg(
-        F.max_by(F.struct(*[F.col(c) for c in store_ops.STORE_COLUMNS]), "batch_id").alias("r")
-    )
+    snaps = _snapshots(spark, out_dir)
+    if snaps:
+        upto = snaps[-1]
+        snap = spark.read.parquet(f"{out_dir.rstrip('/')}/store_snapshots/upto={upto}")
+        updates = snap.select(*cols, F.lit(upto).alias("batch_id")).unionByName(
+            updates.where(F.col("batch_id") > upto).select(*cols, "batch_id")
+        )
+    latest = updates.groupBy("feed_id", "item_key").agg(F.max_by(F.struct(*cols), "batch_id").alias("r"))
     return latest.select("r.*")
 
 
+def compact_store(spark: SparkSession, out_dir: str) -> int | None:
+    """Write the current store as a snapshot covering every update batch written so far.
+
+    The snapshot goes to a new folder ``store_snapshots/upto=N`` (N the last
+    batch it covers) and counts once its ``_SUCCESS`` marker exists, so it can
+    run beside the streaming queries; later reads start from it.  Older
+    snapshots and update folders are left in place.  Returns N, or None when
+    nothing has been written yet.
+    """
+    updates = spark.read.parquet(_paths(out_dir)["updates"])
+    row = updates.agg(F.max("batch_id").alias("m")).first()
+    if row is None or row.m is None:
+        return None
+    upto = int(row.m)
+    if upto in _snapshots(spark, out_dir):
+        return upto
+    cols = [F.col(c) for c in store_ops.STORE_COLUMNS]
+    snaps = [s for s in _snapshots(spark, out_dir) if s < upto]
+    base = updates.where(F.col("batch_id") <= upto).select(*cols, "batch_id")
+    if snaps:
+        prev = spark.read.parquet(f"{out_dir.rstrip('/')}/store_snapshots/upto={snaps[-1]}")
+        base = prev.select(*cols, F.lit(snaps[-1]).alias("batch_id")).unionByName(
+            base.where(F.col("batch_id") > snaps[-1])
+        )
+    current = base.groupBy("feed_id", "item_key").agg(F.max_by(F.struct(*cols), "batch_id").alias("r")).select("r.*")
+    current.write.parquet(f"{out_dir.rstrip('/')}/store_snapshots/upto={upto}")
+    return upto
+
+
 def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
     """Corrupt documents seen by the stream, each once."""
     return feeds.quarantine(spark.read.parquet(_paths(out_dir)["documents"]))

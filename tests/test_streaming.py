@@ -96,6 +96,8 @@ def test_stream_feed_ingest_matches_batch_upsert(spark, sf001, scratch, dedupe_d
     for i, p in enumerate(parts[:2]):
         pq.write_table(p, f"{src}/part-{i}.parquet")
     feed_ingest.run_feed_ingest(spark, src, out, max_files_per_trigger=1, dedupe_delay=dedupe_delay)
+    # compact what is there; later reads start from the snapshot
+    assert feed_ingest.compact_store(spark, out) is not None
     # restart with the rest, plus a re-delivery of rows already processed
     for i, p in enumerate(parts[2:], start=2):
         pq.write_table(p, f"{src}/part-{i}.parquet")
@@ -105,6 +107,10 @@ def test_stream_feed_ingest_matches_batch_upsert(spark, sf001, scratch, dedupe_d
     def rows(df):
         return sorted(repr(tuple(r)) for r in df.collect())
 
+    assert rows(feed_ingest.read_store(spark, out)) == rows(store.item_upsert(spark, sf001))
+    # a second snapshot builds on the first and reads the same
+    first = feed_ingest.compact_store(spark, out)
+    assert feed_ingest.compact_store(spark, out) == first
     assert rows(feed_ingest.read_store(spark, out)) == rows(store.item_upsert(spark, sf001))
     quarantined = [r.fetch_id for r in feed_ingest.read_quarantine(spark, out).collect()]
     assert len(quarantined) == len(set(quarantined))
