@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-import os
-import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
@@ -18,40 +17,24 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return spark.conf.get(CHECKPOINT_DIR_KEY, None) or None
 
 
-def ensure_checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
-    """Use the session's checkpoint folder; set ``fallback`` only where none is set.
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The session's checkpoint folder; where none is set, one in the warehouse folder.
 
-    Without a configured folder or ``fallback``, a fresh temporary folder is
-    taken only in a local-mode session (one machine, such as a test run); on a
-    cluster a machine-local folder would not be visible to other executors,
-    so the session must name a shared one in ``spark.checkpoint.dir``.
+    Both are places that every executor can reach. A machine-local temporary
+    folder is never taken.
     """
-    current = checkpoint_dir(spark)
-    if current:
-        if not spark.sparkContext.getCheckpointDir():
-            spark.sparkContext.setCheckpointDir(current)
-        return current
-    if fallback is None and not spark.sparkContext.master.startswith("local"):
-        raise ValueError(f"set {CHECKPOINT_DIR_KEY} to a folder shared by all executors")
-    path = fallback or tempfile.mkdtemp(prefix="feedlens-checkpoints-")
-    os.makedirs(path, exist_ok=True)
-    spark.sparkContext.setCheckpointDir(path)
-    return path
+    current = checkpoint_dir(spark) or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(current)
+    return current
 
 
 def scratch_dir(spark: SparkSession, name: str) -> str:
-    """A new folder for one run's outputs, under the session's checkpoint folder.
-
-    Falls back to a fresh temporary folder only when the session names no
-    checkpoint folder (a single-machine session).
-    """
-    import uuid
-
-    base = checkpoint_dir(spark) or ensure_checkpoint_dir(spark)
-    return f"{base.rstrip('/')}/feedlens-{name}-{uuid.uuid4().hex}"
+    """A new folder for one run's outputs, under the session's checkpoint folder."""
+    return f"{ensure_checkpoint_dir(spark).rstrip('/')}/feedlens-{name}-{uuid.uuid4().hex}"
 
 
-def materialize(df):
+def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` once to the checkpoint folder and continue from the written copy.
 
     For plans that read one expensive input (such as parsed documents) in
@@ -60,3 +43,10 @@ def materialize(df):
     """
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def write_once(df: DataFrame, name: str) -> DataFrame:
+    """As `materialize`, but as compressed Parquet, from which later reads take only some columns."""
+    path = scratch_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
