@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from feedlens.llm import near_duplicates, packing
+from feedlens.llm import decontamination, near_duplicates, packing, secrets, toxicity
 from feedlens.sources.tables import read_table
 
 
@@ -15,4 +16,33 @@ def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """Groups of documents that share at least 80 % of their word pairs."""
-    return near_duplicates.near_duplicates(read_table(spark, base_dir, "documents"), words=2)
+    return near_duplicates.near_duplicates(read_table(spark, base_dir, "documents"), words=2).drop("text_hash")
+
+
+def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's toxicity, learned from two thirds of the labels; the rest is held out."""
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 3 == 1
+    labels = read_table(spark, base_dir, "labels").where(~held_out)
+    scored = toxicity.score_toxicity(read_table(spark, base_dir, "documents").select("doc_id", "text"), labels)
+    columns = ["doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted")]
+    return scored.select(*columns, "n_terms", "n_misspelled", "n_quoted")
+
+
+def document_secrets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Secrets per document: counts and positions, and a digest of those found by fixed patterns."""
+    found = secrets.find_secrets(read_table(spark, base_dir, "documents").select("doc_id", "text"))
+    count = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long")
+    base = F.filter("secrets", lambda s: s["kind"] != secrets.LITERAL)
+    return found.select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in (secrets.ASSIGN, secrets.ACCESS, secrets.HEX)),
+        F.sha2(secrets.listed(base), 256).alias("base_sha256"),
+        secrets.listed(F.col("secrets")).alias("spans"),
+    )
+
+
+def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pairs of a document and a benchmark item that it holds, with the evidence."""
+    docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
+    found = decontamination.find_leaks(docs, read_table(spark, base_dir, "benchmark"))
+    return found.select("doc_id", F.inline("leaks"))

@@ -113,22 +113,24 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     ``component_id`` is the smallest ``doc_id`` reachable over links. A document
     without words is linked with nothing. Rows that repeat a ``doc_id`` are
     documents of their own with the same id; a null id never names a component
-    that has another.
+    that has another. ``text_hash`` is Spark's 64-bit hash of the text.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.xxhash64("text").alias("text_hash"))
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in slices(whole, "text")):
             sets = shingle_sets(batch["text"], words)
             columns = [
                 batch["doc_id"],
+                batch["text_hash"],
                 pa.array([len(s) for s in sets], pa.int64()),
                 pa.array([_class_of(s) for s in sets], pa.binary()),
                 pa.array([band_keys(signature(s)) if len(s) else None for s in sets], pa.list_(pa.int64())),
             ]
-            yield pa.record_batch(columns, ["doc_id", "n_shingles", "class", "bands"])
+            yield pa.record_batch(columns, ["doc_id", "text_hash", "n_shingles", "class", "bands"])
 
-    signed = write_once(docs.mapInArrow(sign, "doc_id long, n_shingles long, class binary, bands array<long>"), "signatures")
+    kinds = "doc_id long, text_hash long, n_shingles long, class binary, bands array<long>"
+    signed = write_once(docs.mapInArrow(sign, kinds), "signatures")
     classes = signed.where("class is not null").groupBy("class").agg(
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.first("bands").alias("bands")
     )
@@ -168,11 +170,26 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     named = write_once(named.withColumn("component", F.coalesce("component", "class")), "classes")
     least = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     component = named.join(least, "component").select("class", "component_id")
-    result = signed.select("doc_id", "n_shingles", "class").join(component, "class", "left")
+    result = signed.select("doc_id", "text_hash", "n_shingles", "class").join(component, "class", "left")
     component_id = F.when(F.col("class").isNull(), F.col("doc_id")).otherwise(F.col("component_id"))
-    return result.select("doc_id", "n_shingles", component_id.alias("component_id")).withColumn(
-        "kept", F.col("doc_id").eqNullSafe(F.col("component_id"))
-    )
+    result = result.select("doc_id", "n_shingles", component_id.alias("component_id"), "text_hash")
+    return result.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+
+
+def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` with one document of each group of near duplicates: the one with the smallest ``doc_id``.
+
+    Of rows that repeat both ``doc_id`` and text, one stays.
+    """
+    found = write_once(near_duplicates(docs, words, percent).select("doc_id", "text_hash", "kept", "n_shingles"), "kept")
+    repeated = found.where("kept").groupBy("doc_id", "text_hash").count().where("count > 1").drop("count")
+    same = lambda keys: docs["doc_id"].cast("long").eqNullSafe(keys["doc_id"]) & (F.xxhash64(docs["text"].cast("string")) == keys["text_hash"])
+    dropped = bounded(found.where("not kept").select("doc_id", "text_hash").union(repeated), BROADCAST_IDS)
+    kept = docs.join(dropped, same(dropped), "left_anti")
+    if repeated.isEmpty():
+        return kept
+    once = bounded(repeated, BROADCAST_IDS)
+    return kept.union(docs.join(once, same(once), "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def _missed_links(members: DataFrame, grouped: DataFrame, sets: DataFrame, percent: int) -> DataFrame:

@@ -52,6 +52,11 @@ def split_words(texts: pa.Array, lower: bool = False) -> tuple[np.ndarray, np.nd
     return bounds, coded.indices.to_numpy(), coded.dictionary
 
 
+def bare_words(vocabulary: pa.Array) -> pa.Array:
+    """Words in lower case without the marks around them."""
+    return pc.replace_substring_regex(pc.utf8_lower(vocabulary), r"^[^\p{L}\p{N}]+|[^\p{L}\p{N}]+$", "")
+
+
 def hash_words(vocabulary: pa.Array) -> np.ndarray:
     """A 64-bit hash of each word, the same in every process."""
     if not len(vocabulary):
