@@ -5,7 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlens.llm import decontamination, near_duplicates, packing, secrets, toxicity
+from feedlens.llm import (
+    decontamination,
+    language,
+    near_duplicates,
+    packing,
+    secrets,
+    substring_dedup,
+    token_counts,
+    toxicity,
+    vector_search,
+    warc,
+)
+from feedlens.session import scratch_dir
 from feedlens.sources.tables import read_table
 
 
@@ -46,3 +58,38 @@ def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
     docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
     found = decontamination.find_leaks(docs, read_table(spark, base_dir, "benchmark"))
     return found.select("doc_id", F.inline("leaks"))
+
+
+def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten best matches of every hundredth vector among all others."""
+    embeddings = read_table(spark, base_dir, "embeddings")
+    vectors = embeddings.select(F.col("vec_id").cast("long"), vector_search.scaled("embedding").alias("vector"))
+    return vector_search.top_k(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What web archives written from all pages hold of each page."""
+    path = scratch_dir(spark, "archives")
+    warc.write_archives(read_table(spark, base_dir, "pages"), path)
+    found = warc.archived_payloads(warc.reassemble(warc.read_records(spark, path)))
+    page = lambda name: F.regexp_extract(name, r"^urn:page:(-?\d+):", 1)
+    number = lambda name: F.nullif(page(name), F.lit("")).cast("long")
+    columns = [number("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type"]
+    return found.select(*columns, number("refers_to").alias("refers_to"))
+
+
+def page_languages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The language of every page, with letters learned from the labelled documents."""
+    return language.identify_languages(read_table(spark, base_dir, "pages"), read_table(spark, base_dir, "documents"))
+
+
+def masked_token_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Tokens of every document before and after its web and mail addresses and long numbers are masked."""
+    docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
+    return token_counts.edited_token_counts(token_counts.masking_edits(docs))
+
+
+def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What is left of every document without passages of 13 words that an earlier one holds."""
+    left = substring_dedup.drop_repeated_passages(read_table(spark, base_dir, "documents"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))

@@ -204,12 +204,12 @@ def _missed_links(members: DataFrame, grouped: DataFrame, sets: DataFrame, perce
     sizes = placed.groupBy("band", "component").agg(
         F.count("*").alias("n"), F.sum("n").alias("shingles"), F.min(apart).alias("apart"),
         F.sum(F.xxhash64("class").cast("decimal(38,0)")).alias("members"),
-    )
+    )
     bands = sizes.groupBy("band").agg(
         F.max_by("component", "n").alias("main"), F.sum("shingles").alias("all"),
         (F.sum("shingles") - F.max_by("shingles", "n")).alias("rest"), F.sum("members").alias("members"),
         F.min("apart").alias("low"), F.max("apart").alias("high"),
-    ).where("low < high")
+    ).where("low < high")
     first = bands.groupBy("members").agg(F.min("band").alias("band"))
     bands = bands.join(first.select("band"), "band").select(
         "band", "main", (F.col("all") / BLOCK_SHINGLES).cast("int").alias("i_last"), (F.col("rest") / BLOCK_SHINGLES).cast("int").alias("j_last")

@@ -54,7 +54,7 @@ SENSITIVE = {
     "password": 1.0, "passwd": 1.0, "passphrase": 1.0, "pwd": 1.0, "pass": 0.9, "secret": 1.0, "token": 0.9,
     "credential": 0.9, "credentials": 0.9, "apikey": 1.0, "bearer": 0.9, "private": 0.7, "auth": 0.7, "key": 0.7,
     "signature": 0.6, "signing": 0.7, "salt": 0.7, "cookie": 0.6, "session": 0.5, "access": 0.5,
-}
+}
 #: Parts that say the value only describes a secret.
 HARMLESS = {"name", "path", "file", "url", "uri", "id", "type", "length", "size", "count", "field", "public", "hint", "label"}
 _PLACEHOLDER = re.compile(r"(?i)example|change.?me|placeholder|redacted|your[_-]|dummy|x{4}|\*{3}|^[$<{%]|^(.)\1*$")
