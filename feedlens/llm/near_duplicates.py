@@ -78,7 +78,7 @@ def shingle_sets(texts: pa.Array, words: int) -> list[np.ndarray]:
         if high - low >= words:
             sets.append(np.unique(joined[low : high - words + 1]))
         else:
-            whole = hashes[low : low + 1]
+            whole = hashes[low : min(low + 1, high)]
             for k in range(low + 1, high):
                 whole = join_hashes(whole, hashes[k : k + 1])
             sets.append(whole)

@@ -25,7 +25,7 @@ from feedlens.llm.words import hash_words, join_hashes, slices, split_words
 from feedlens.operators.lookup import bounded
 
 #: Bytes of text whose windows are compared in one task, and whose repeats are removed in one.
-COMPARED_BYTES, REMOVED_BYTES = 24 << 20, 24 << 20
+COMPARED_BYTES, REMOVED_BYTES = 12 << 20, 12 << 20
 
 #: Texts that occur more than once whose hashes are broadcast.
 BROADCAST_TEXTS = 500_000

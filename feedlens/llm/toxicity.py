@@ -7,7 +7,7 @@ deterministic, so that one table decides for all distinct words of a batch at
 once which are terms, which are misspelled terms and which are neither.
 
 A term counts in full where it abuses and little where its surroundings show a
-quotation. A logistic model turns the two kinds of counts into a score.
+quotation. A logistic model turns the sum into a score.
 """
 
 from __future__ import annotations
@@ -214,7 +214,7 @@ def find_terms(docs: DataFrame, matcher: Matcher) -> DataFrame:
         for batch in (part for whole in batches for part in slices(whole, "text")):
             bounds, codes, vocabulary = split_words(batch["text"])
             kinds = matcher.match(bare_words(vocabulary).to_numpy(zero_copy_only=False))
-            marked = pc.match_substring_regex(vocabulary, f"[{_QUOTES}]").to_numpy(zero_copy_only=False)
+            marked = pc.count_substring_regex(vocabulary, f"[{_QUOTES}]").to_numpy(zero_copy_only=False)
             hits = np.flatnonzero(kinds[codes])
             owner = np.searchsorted(bounds, hits, side="right") - 1
             quotes = np.concatenate([[0], np.cumsum(marked[codes])])
@@ -257,6 +257,10 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     seen = find_terms(rows, matcher).select("abuse", "doubtful", "toxic").toPandas()  # bounded, as the sample is
     if len(matcher.steps) == 1 or seen["toxic"].nunique() < 2:
         return found.withColumn("score", F.lit(0.0))
-    abuse, doubtful, bias = fit_weights(np.log1p(seen[["abuse", "doubtful"]].to_numpy()), seen["toxic"].to_numpy(float)).tolist()
-    logit = F.log1p("abuse") * abuse + F.log1p("doubtful") * doubtful + bias
+    # misspelled terms count by how toxic the documents are that have no others, and nearly in full until some are seen
+    alone = seen.loc[(seen["doubtful"] > 0) & (seen["abuse"] == 0), "toxic"]
+    trust = (alone.sum() + 2) / (len(alone) + 2.5)
+    terms = seen["abuse"] + trust * seen["doubtful"]
+    slope, bias = fit_weights(np.log1p(terms.to_numpy())[:, None], seen["toxic"].to_numpy(float)).tolist()
+    logit = F.log1p(F.col("abuse") + float(trust) * F.col("doubtful")) * slope + bias
     return found.withColumn("score", 1 / (1 + F.exp(-logit)))
