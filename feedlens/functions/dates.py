@@ -28,7 +28,7 @@ PUB_DATE_TYPE = "struct<ts:timestamp,offset_min:int>"
 RFC822_PATTERN = (
     "^(?:(?:Mon|Tue|Wed|Thu|Fri|Sat|Sun), )?"
     "([0-9]{1,2}) (Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec) ([0-9]{4}) "
-    "([0-9]{2}):([0-9]{2}):([0-9]{2}) "
+    "([0-9]{2}):([0-9]{2}):([0-5][0-9]) "
     "(?:([+-])([0-9]{2})([0-9]{2})|([A-Za-z][A-Za-z0-9_+-]*(?:/[A-Za-z0-9_+-]+)*))\\z"
 )
 
@@ -81,11 +81,13 @@ def parse_pub_date(col: Column | str, strict: bool = False) -> Column:
                     F.timestamp_micros(F.unix_micros(w) - minutes.cast("bigint") * MICROS_PER_MINUTE),
                 ),
             ).otherwise(F.try_to_timestamp(wall_text, F.lit("yyyy-MM-dd HH:mm:ss VV")))
+            # a wall time that a clock change skips is no guide to the zone's offset
+            local = lambda t: F.when(numeric, w).otherwise(F.from_utc_timestamp(t, zone))
             return bind(
                 ts,
                 lambda t: F.struct(
                     t.alias("ts"),
-                    F.when(t.isNotNull(), ((F.unix_micros(w) - F.unix_micros(t)) / MICROS_PER_MINUTE).cast("int"))
+                    F.when(t.isNotNull(), ((F.unix_micros(local(t)) - F.unix_micros(t)) / MICROS_PER_MINUTE).cast("int"))
                     .alias("offset_min"),
                 ),
             )

@@ -6,6 +6,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+_STRING = r'"(?:[^"\\]|\\.)*+"'
+# A member with a number, found from the start of the text on so that no string is mistaken for one.
+_MEMBER = rf"{_STRING}\s*:\s*"
+_NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?(?=\s*[,}])"
+_NUMBER_MEMBER = rf"(\G(?:[^\"]|(?!{_MEMBER}{_NUMBER}){_STRING})*+{_MEMBER})({_NUMBER})"
+
+
 def json_to_map(col: Column | str) -> Column:
     """A flat JSON object as ``map<string,string>``.
 
@@ -13,5 +20,9 @@ def json_to_map(col: Column | str) -> Column:
     nested values stay JSON text and ``null`` becomes NULL.  Text that is not a
     JSON object, and NULL, give NULL.
     """
-    c = F.col(col) if isinstance(col, str) else col
-    return F.from_json(F.trim(c), "map<string,string>")
+    c = F.trim(F.col(col) if isinstance(col, str) else col)
+    bare = F.regexp_replace(c, _STRING, "")
+    # the parser would rewrite numbers, so those of a flat object are read as strings
+    flat = F.from_json(F.regexp_replace(c, _NUMBER_MEMBER, '$1"$2"'), "map<string,string>")
+    nested = F.when(F.try_parse_json(c).isNotNull(), F.from_json(c, "map<string,string>"))
+    return F.when(bare.rlike(r"^\{[^{}\[\]]*\}\s*$"), flat).when(bare.rlike(r"^\{.*\}\s*$"), nested)

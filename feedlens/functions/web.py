@@ -22,8 +22,6 @@ ERROR_KINDS = {
 _DECLARED_ENCODING = "^(?:\u00ef\u00bb\u00bf)?<\\?xml[ \\t\\r\\n][^>]*?encoding[ \\t\\r\\n]*=[ \\t\\r\\n]*[\"']([^\"']*)[\"']"
 # A charset parameter of a Content-Type header; name in any case, value maybe quoted.
 _HEADER_CHARSET = "(?i);[ \\t]*charset[ \\t]*=[ \\t]*[\"']?([^\"';, \\t]+)"
-# Bytes of the body examined for a declaration.
-DECLARATION_BYTES = 1024
 
 
 def _col(c: Column | str) -> Column:
@@ -49,7 +47,8 @@ def fetch_outcome(status: Column | str = "status", error: Column | str = "error"
 
 def declared_encoding(body: Column | str = "body") -> Column:
     """Encoding named by the body's XML declaration, or NULL."""
-    head = F.decode(F.substring(_col(body), 1, DECLARATION_BYTES), "ISO-8859-1")
+    # the pattern cannot go past the declaration's own end, however long it is
+    head = F.decode(_col(body), "ISO-8859-1")
     return F.nullif(F.regexp_extract(head, _DECLARED_ENCODING, 1), F.lit(""))
 
 

@@ -11,17 +11,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup table, in rows, that is broadcast to every task.
+# Largest lookup table that is broadcast to every task, in rows and in bytes.
 BROADCAST_MAX_ROWS = 200_000
+BROADCAST_MAX_BYTES = 64 << 20
 
 
 def is_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads at most ``max_rows + 1``."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    """True when ``df`` has at most ``max_rows`` rows and 64 MiB; reads at most ``max_rows + 1`` rows."""
+    width = F.length(F.to_json(F.struct(*(F.col(f"`{name}`") for name in df.columns))))
+    found = df.limit(max_rows + 1).agg(F.count("*"), F.coalesce(F.sum(width), F.lit(0))).first()
+    return found[0] <= max_rows and found[1] <= BROADCAST_MAX_BYTES
 
 
 def bounded(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` with a broadcast hint if its row count is within ``max_rows``.
+    """``df`` with a broadcast hint if it is small enough.
 
     Beyond the bound the join is left to a shuffle join, with adaptive
     execution splitting skewed keys.

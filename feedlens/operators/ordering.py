@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedlens.session import write_once
 
 
 def ordinals(df: DataFrame, by: list[str], order: list[str | Column], name: str = "pos") -> DataFrame:
@@ -20,16 +21,17 @@ def ordinals(df: DataFrame, by: list[str], order: list[str | Column], name: str
     ``order`` must be a total order within each group.  Rows are range
     partitioned on ``(by, order)`` and sorted within partitions; a row's
     position is its offset inside its partition's slice of the group plus the
-    sizes of the group's slices in earlier partitions.  The shuffle output is
-    shared by both uses of the sorted rows, so the slices are consistent.
+    sizes of the group's slices in earlier partitions.  The sorted rows are
+    written once and read twice: two sorts could draw different slice borders.
     """
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
     keys = [F.col(c) for c in by] + order_cols
-    sorted_rows = (
+    sorted_rows = write_once(
         df.repartitionByRange(*keys)
         .sortWithinPartitions(*keys)
         .withColumn("_slice", F.spark_partition_id())
-        .withColumn("_rid", F.monotonically_increasing_id())
+        .withColumn("_rid", F.monotonically_increasing_id()),
+        "ordinals",
     )
     slices = sorted_rows.groupBy("_slice", *by).agg(
         F.count(F.lit(1)).alias("_n"), F.min("_rid").alias("_first")

@@ -162,10 +162,11 @@ def invalid_pub_dates(spark: SparkSession, base_dir: str, strict: bool = False)
 
     With ``strict`` the job fails on the first such item instead.
     """
-    rows = item_table(spark, base_dir).where(F.col("pub_raw").isNotNull())
+    rows = item_table(spark, base_dir).where(F.col("pub_raw").isNotNull() & F.col("pub_ts").isNull())
+    raw = F.col("pub_raw")
     if strict:
-        rows = rows.withColumn("_checked", parse_pub_date("pub_raw", strict=True))
-    return rows.where(F.col("pub_ts").isNull()).select("fetch_id", "item_pos", F.col("pub_raw").alias("raw"))
+        raw = F.raise_error(F.concat(F.lit("unparseable pubDate: "), raw)).cast("string")
+    return rows.select("fetch_id", "item_pos", raw.alias("raw"))
 
 
 def format_pub_date_report(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from feedlens.functions.json import json_to_map as to_map
 from feedlens.functions.text import split_words as split
 from feedlens.functions.web import normalize_url
 from feedlens.operators import aggregates, filters
-from feedlens.sources.tables import read_table, spread
+from feedlens.sources.tables import read_table
 
 # Heavy hitters: every word at or above this share of all words is reported...
 HEAVY_SHARE = 0.01
@@ -18,7 +18,7 @@ REPORT_SHARE = 0.0075
 
 
 def stream_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    return spread(read_table(spark, base_dir, "stream_lines"))
+    return read_table(spark, base_dir, "stream_lines")
 
 
 def word_count(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -28,7 +28,7 @@ def word_count(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def file_word_count(spark: SparkSession, base_dir: str) -> DataFrame:
     """Word counts of the document corpus split on runs of non-word ASCII characters."""
-    return aggregates.file_word_count(spread(read_table(spark, base_dir, "documents").select("text")), "text")
+    return aggregates.file_word_count(read_table(spark, base_dir, "documents").select("text"), "text")
 
 
 def split_words(spark: SparkSession, base_dir: str) -> DataFrame:

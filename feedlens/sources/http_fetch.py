@@ -14,7 +14,9 @@ import datetime as dt
 import hashlib
 import http.client
 import socket
+import ssl
 import sys
+import time
 from collections.abc import Callable, Iterator
 from urllib.parse import urlsplit
 
@@ -30,6 +32,8 @@ CONNECT_TIMEOUT_S = 3.0
 READ_TIMEOUT_S = 10.0
 # Tasks per host: a host's feeds are split over this many salted partitions.
 HOST_SALT = 4
+# Bodies that a task holds before it hands them on.
+ROWS_HELD = 50
 
 FETCH_DDL = (
     "fetch_id bigint, feed_id bigint, url string, fetched_at timestamp, logged_at timestamp, status int, "
@@ -52,20 +56,30 @@ def http_get(url: str, connect_timeout: float = CONNECT_TIMEOUT_S, read_timeout:
         path = (parts.path or "/") + (f"?{parts.query}" if parts.query else "")
         conn.request("GET", path, headers={"User-Agent": "feedlens", "Accept": "application/rss+xml, */*"})
         resp = conn.getresponse()
-        body = resp.read()
+        body, deadline = bytearray(), time.monotonic() + read_timeout
+        while part := resp.read1(1 << 16):
+            body += part
+            if time.monotonic() > deadline:
+                raise TimeoutError("the body took too long")
+        if resp.length:
+            raise http.client.IncompleteRead(bytes(body), resp.length)
         conn.close()
         return {
             "status": resp.status,
             "content_type": resp.getheader("Content-Type"),
             "location": resp.getheader("Location"),
-            "body": body,
+            "body": bytes(body),
         }
     except socket.gaierror as e:
         return {"error": f"UnknownHost: {e}"}
     except (socket.timeout, TimeoutError) as e:
         return {"error": f"Timeout: {e}"}
+    except ssl.SSLError as e:
+        return {"error": f"ConnectError: {e}"}
     except (ValueError, http.client.InvalidURL) as e:
         return {"error": f"BadUrl: {e}"}
+    except http.client.HTTPException as e:
+        return {"error": f"ConnectError: malformed reply, {type(e).__name__}"}
     except OSError as e:
         return {"error": f"ConnectError: {e}"}
 
@@ -77,7 +91,7 @@ def _attempt_id(feed_id: int, at: dt.datetime) -> int:
 
 def _fetcher(transport: Callable[[str], Response]):
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
+        for frame in (whole[at : at + ROWS_HELD] for whole in frames for at in range(0, len(whole), ROWS_HELD)):
             out = []
             for feed_id, url in zip(frame["feed_id"], frame["url"]):
                 r = transport(url)

@@ -26,12 +26,13 @@ def from_rows(
 
 
 def socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
-    """``(line)`` streamed from a TCP socket, one row per received line.
+    """``(line, arrived_at)`` streamed from a TCP socket, one row per received line.
 
     A socket cannot replay data, so a restarted query does not recover lines
     sent while it was down; use a file or message-queue source for recovery.
     """
     return (
-        spark.readStream.format("socket").option("host", host).option("port", port).load()
-        .withColumnRenamed("value", "line")
+        spark.readStream.format("socket").option("host", host).option("port", port)
+        .option("includeTimestamp", True).load()
+        .withColumnsRenamed({"value": "line", "timestamp": "arrived_at"})
     )

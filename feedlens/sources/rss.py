@@ -11,7 +11,6 @@ its items as nested arrays that Spark flattens afterwards.
 
 from __future__ import annotations
 
-import codecs
 import sys
 from collections.abc import Iterator
 from xml.parsers import expat
@@ -68,18 +67,19 @@ def decode_body(body: bytes, charset: str) -> tuple[str | None, str | None]:
     """Decode ``body`` in ``charset``; returns ``(text, error)``.
 
     A leading byte-order mark is removed and undecodable bytes become U+FFFD.
-    An unknown charset gives ``(None, "unknown charset: ...")``.
+    An unknown charset, or a name of something else than a charset, gives
+    ``(None, "unknown charset: ...")``.
     """
-    try:
-        codec = codecs.lookup(charset)
-    except (LookupError, TypeError):
-        return None, f"unknown charset: {charset}"
     if body.startswith(_BOM):
         body = body[len(_BOM):]
-    text = codec.decode(body, "replace")[0]
-    if text.startswith("﻿"):
-        text = text[1:]
-    return text, None
+    try:
+        # unlike the codec itself, this refuses codecs that do not give text
+        text = body.decode(charset, "replace")
+    except (LookupError, ValueError):
+        return None, f"unknown charset: {charset}"
+    # some charsets can spell halves of surrogate pairs, which are not text
+    text = text.encode("utf-16", "surrogatepass").decode("utf-16", "replace")
+    return text.removeprefix("\ufeff"), None
 
 
 class _Node:
@@ -133,6 +133,12 @@ def _load(text: str) -> _Node:
         if stack:
             stack[-1].content.append(data)
 
+    def other(data):
+        # an entity that only an external DTD could declare is passed on here as written
+        if stack and data.startswith("&"):
+            raise expat.ExpatError(f"undeclared entity: {data}")
+
+    parser.DefaultHandlerExpand = other
     parser.StartElementHandler = start
     parser.EndElementHandler = end
     parser.CharacterDataHandler = chars

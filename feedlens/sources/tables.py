@@ -19,22 +19,10 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
-def stream_source(base_dir: str, name: str) -> tuple[str, str]:
-    """``(folder, file glob)`` to read the table ``name`` as a file stream.
+def stream_source(base_dir: str, name: str) -> tuple[str, None]:
+    """``(path, file glob)`` to read the table ``name`` as a file stream.
 
-    A file stream source watches a folder; the glob picks the table's files.
+    The path matches the table whether it is one file or a folder of part
+    files, so no glob is needed.
     """
-    return base_dir.rstrip("/"), f"{name}.parquet"
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan with few splits over all task slots before CPU-heavy row work.
-
-    A small table stored as one Parquet row group scans as one task, so
-    regex-heavy per-row work would run on one core.  When the scan has fewer
-    partitions than the session's default parallelism, rows are dealt round
-    robin over that many partitions; a large input already split into at
-    least that many partitions is returned unchanged, with no shuffle.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+    return f"{table_path(base_dir, name)}*", None

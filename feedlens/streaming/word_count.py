@@ -105,9 +105,12 @@ def stream_word_count(spark: SparkSession, base_dir: str) -> DataFrame:
     return run_to_end(spark, folder, glob, f"{run}/out", f"{run}/checkpoint")
 
 
-def resumable_word_count(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The checkpointed job: a second start on the same checkpoint resumes, adding nothing twice."""
-    run = scratch_dir(spark, "resumable-word-count")
+def resumable_word_count(spark: SparkSession, base_dir: str, run: str | None = None) -> DataFrame:
+    """The checkpointed job: a later start on the same folder ``run`` resumes, adding nothing twice.
+
+    Without a folder it starts anew, stops at the end of the input and resumes once.
+    """
+    run = run or scratch_dir(spark, "resumable-word-count")
     folder, glob = stream_source(base_dir, "stream_lines")
     out, ckpt = f"{run}/out", f"{run}/checkpoint"
     run_to_end(spark, folder, glob, out, ckpt)

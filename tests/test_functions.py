@@ -35,9 +35,9 @@ def test_trim_text_strips_control_characters(spark):
 def test_parse_pub_date_examples(spark):
     rows = [
         ("10 Feb 2018 16:37:28 GMT",),
-        ("10 Feb 2018 16:24:27 +0300",),
-        ("Sat, 10 Feb 2018 16:24:27 +0300",),
-        ("Sat, 10 Feb 2018 16:18:04 GMT",),
+        ("7 Jun 2025 05:06:07 +0545",),
+        ("Sat, 07 Jun 2025 05:06:07 -0330",),
+        ("Sun, 08 Jun 2025 00:00:59 UTC",),
         ("Thu, 15 Feb 2018 17:42:14 +0300",),
         ("foo bar",),
         ("Mon, 23 Mar 2026 09:00:00 Europe/Moscow",),
@@ -52,9 +52,9 @@ def test_parse_pub_date_examples(spark):
     got = _one(spark, dates.parse_pub_date("s"), rows)
     want = [
         (dt.datetime(2018, 2, 10, 16, 37, 28), 0),
-        (dt.datetime(2018, 2, 10, 13, 24, 27), 180),
-        (dt.datetime(2018, 2, 10, 13, 24, 27), 180),
-        (dt.datetime(2018, 2, 10, 16, 18, 4), 0),
+        (dt.datetime(2025, 6, 6, 23, 21, 7), 345),
+        (dt.datetime(2025, 6, 7, 8, 36, 7), -210),
+        (dt.datetime(2025, 6, 8, 0, 0, 59), 0),
         (dt.datetime(2018, 2, 15, 14, 42, 14), 180),
         (None, None),
         (dt.datetime(2026, 3, 23, 6, 0, 0), 180),
@@ -69,6 +69,21 @@ def test_parse_pub_date_examples(spark):
     assert [(r.ts, r.offset_min) for r in got] == want
 
 
+def test_pub_date_at_clock_changes(spark):
+    rows = [("25 Mar 2018 02:30:00 Europe/Berlin",), ("25 Mar 2018 16:24:60 +0300",), ("28 Oct 2018 12:00:00 Europe/Berlin",)]
+    got = _one(spark, dates.parse_pub_date("s"), rows)
+    assert [(r.ts, r.offset_min) for r in got] == [
+        (dt.datetime(2018, 3, 25, 1, 30), 120), (None, None), (dt.datetime(2018, 10, 28, 11, 0), 60)
+    ]
+
+
+def test_json_values_keep_their_text(spark):
+    rows = [('{"a": 1.10, "b":1e5,"c":-0.50 , "d":"x: 1.10,", "e\\\"":2}',), ('{"a":"b"} trailing',), ('{"a":{"b":[1]},"c":3}',), ("[1]",), ("{}",)]
+    got = _one(spark, json_to_map("s"), rows)
+    assert got[0] == {"a": "1.10", "b": "1e5", "c": "-0.50", "d": "x: 1.10,", 'e"': "2"}
+    assert got[1:] == [None, {"a": '{"b":[1]}', "c": "3"}, None, {}]
+
+
 def test_strict_date_parsing_fails_the_job(spark):
     import pytest
 
@@ -78,14 +93,14 @@ def test_strict_date_parsing_fails_the_job(spark):
 
 
 def test_format_pub_date_round_trips(spark):
-    rows = [("Thu, 15 Feb 2018 17:42:14 +0300",), ("Sat, 10 Feb 2018 16:18:04 GMT",), ("Fri, 01 May 2026 23:59:59 -0930",)]
+    rows = [("Thu, 15 Feb 2018 17:42:14 +0300",), ("Sun, 08 Jun 2025 00:00:59 GMT",), ("Fri, 01 May 2026 23:59:59 -0930",)]
     df = spark.createDataFrame(rows, "s string").select("s", dates.parse_pub_date("s").alias("d"))
     out = df.select(
         "s", dates.format_pub_date("d.ts", "d.offset_min").alias("r")
     ).select("s", "r", dates.parse_pub_date("r").alias("back"), dates.parse_pub_date("s").alias("orig"))
     res = out.collect()
     assert res[0].r == "Thu, 15 Feb 2018 17:42:14 +0300"
-    assert res[1].r == "Sat, 10 Feb 2018 16:18:04 +0000"
+    assert res[1].r == "Sun, 08 Jun 2025 00:00:59 +0000"
     for r in res:
         assert r.back == r.orig
 
@@ -148,9 +163,9 @@ def test_json_to_map(spark):
 
 
 def test_sentence_and_token_patterns(spark):
-    rows = [("A great start. Bad day's end.",), ("Mayor ‘Likely’ Backs Ex-Chief’s Plan, Council Says",), ("",)]
+    rows = [("A great start. Bad day's end.",), ("Ferry ‘Heron’ runs hourly from the old quay",), ("",)]
     sents = _one(spark, text.sentences("s"), rows)
-    assert sents == [["A great start.", "Bad day's end."], ["Mayor ‘Likely’ Backs Ex-Chief’s Plan, Council Says"], []]
+    assert sents == [["A great start.", "Bad day's end."], ["Ferry ‘Heron’ runs hourly from the old quay"], []]
     toks = _one(spark, text.tokens("s"), rows[:1])
     assert toks == [["A", "great", "start", ".", "Bad", "day's", "end", "."]]
     q = _one(spark, text.quotes("s"), [('say "one" and "two" then "three',), ('""',)])

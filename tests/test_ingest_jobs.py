@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
 from feedlens.operators import feeds as feed_ops
 from feedlens.plans import feeds, pagecounts
 
@@ -37,3 +39,15 @@ def test_write_pagecounts(spark, data_root, scratch):
     cols = ["hour", "project", "title", "views", "bytes"]
     assert _rows(typed, cols) == _rows(pagecounts.pagecount_ingest(spark, sf001), cols)
     assert spark.read.parquet(paths["bad_lines"]).count() == pagecounts.pagecount_bad_lines(spark, sf001).count()
+
+
+def test_strict_date_check_fails_the_job(spark, data_root, scratch):
+    base = os.path.join(data_root, "odd")
+    if not os.path.isdir(base):
+        base = os.path.join(data_root, "sf0.01")
+    assert feeds.invalid_pub_dates(spark, base).count() > 0
+    strict = feeds.invalid_pub_dates(spark, base, strict=True)
+    with pytest.raises(Exception, match="unparseable pubDate"):
+        strict.collect()
+    with pytest.raises(Exception, match="unparseable pubDate"):
+        strict.write.parquet(f"{scratch}/dates")

@@ -147,3 +147,25 @@ def test_stream_counts_and_preview_match_plain_python(spark, data_root, tables):
     want_top = {(s, rank): (w, -neg) for s, ws in by_batch.items() for rank, (neg, w) in enumerate(sorted(ws)[:10], 1)}
     got_top = {(micros_of(r.batch_start), r.rank): (r.word, r.n) for r in word_count.stream_preview(spark, base).collect()}
     assert got_top == want_top
+
+
+def test_streams_read_tables_of_part_files(spark, sf001, scratch):
+    from feedlens.streaming import feed_ingest, word_count
+
+    for name in ("stream_lines", "feed_fetches"):
+        spark.read.parquet(f"{sf001}/{name}.parquet").limit(300).repartition(4).write.parquet(f"{scratch}/parts/{name}.parquet")
+        spark.read.parquet(f"{scratch}/parts/{name}.parquet").coalesce(1).write.parquet(f"{scratch}/{name}")
+        (part,) = [f for f in os.listdir(f"{scratch}/{name}") if f.endswith(".parquet")]
+        os.makedirs(f"{scratch}/one", exist_ok=True)
+        os.link(f"{scratch}/{name}/{part}", f"{scratch}/one/{name}.parquet")
+    for job in (word_count.stream_word_count, word_count.stream_preview, word_count.resumable_word_count, feed_ingest.stream_feed_ingest):
+        parts, one = (sorted(map(str, job(spark, f"{scratch}/{form}").collect())) for form in ("parts", "one"))
+        assert parts == one and parts
+
+
+def test_word_counts_resume_in_a_given_folder(spark, sf001, scratch):
+    from feedlens.streaming import word_count
+
+    first = word_count.resumable_word_count(spark, sf001, f"{scratch}/run")
+    rows = sorted(map(str, first.collect()))
+    assert sorted(map(str, word_count.resumable_word_count(spark, sf001, f"{scratch}/run").collect())) == rows
