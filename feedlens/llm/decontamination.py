@@ -30,7 +30,7 @@ K1, B = 1.2, 0.75
 BLOCK_ITEMS, INDEX_ITEMS = 16, 20_000
 
 #: Pairs of a passage and an item that are scored at once.
-SCORED_TOGETHER = 4_000_000
+SCORED_TOGETHER = 1_000_000
 
 #: Terms in more than this share of the items are common.
 COMMON = 0.05

@@ -29,7 +29,7 @@ from feedlens.session import write_once
 RANKED_TOGETHER = 200_000
 
 #: Text encoded at once: the more, the more often its words repeat.
-ENCODED_BYTES = 16 << 20
+ENCODED_BYTES = 6 << 20
 
 #: A number of equal sequences, each holding ``(length, copies)`` in order.
 Pattern = tuple[int, list[tuple[int, int]]]

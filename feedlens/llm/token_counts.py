@@ -20,7 +20,7 @@ from feedlens.llm.tokens import encode_texts, load_encoding
 from feedlens.llm.words import slices
 
 #: Least characters of a leaf but the last, and text encoded at once.
-LEAF_CHARS, ENCODED_BYTES = 512, 16 << 20
+LEAF_CHARS, ENCODED_BYTES = 512, 6 << 20
 
 #: An edit puts ``text`` in place of the characters from ``start`` to ``end``.
 Edit = tuple[int, int, str]

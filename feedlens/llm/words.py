@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Text handled at once; bounds the memory of a task whatever the batch holds.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 3 << 20
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
