@@ -6,8 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.operators import annotate
-from feedlens.plans.feeds import item_table
-from feedlens.session import materialize
 from feedlens.sources.tables import read_table
 
 # Position of the token picked by ``token_at`` (0-based: the eleventh token).
