@@ -60,17 +60,28 @@ def token_at(df: DataFrame, keys: list[str], col: str, index: int) -> DataFrame:
     return df.select(*keys, F.get(_sentence_tokens(col), index)["token"].alias("token"))
 
 
-def sentence_scores(sents: DataFrame, keys: list[str], lexicon: DataFrame) -> DataFrame:
-    """``(keys, sent_pos, score)`` for sentences holding at least one lexicon word."""
-    words = sents.select(*keys, "sent_pos", F.explode(tokens("sentence")).alias("token")).select(
-        *keys, "sent_pos", F.lower("token").alias("word")
+def scored_sentences(df: DataFrame, keys: list[str], col: str, lexicon: DataFrame) -> DataFrame:
+    """`sentence_sentiment`, where a text without sentences keeps one row with a NULL ``sent_pos``.
+
+    Each text is read and split once. A sentence travels on its first token, and
+    other tokens outside the lexicon are dropped before the one aggregate.
+    """
+    texts = df.select(*keys, col, F.monotonically_increasing_id().alias("_text_row"))
+    sents = texts.select(*keys, "_text_row", F.posexplode_outer(sentences(col)).alias("sent_pos", "_sentence"))
+    words = sents.select(*keys, "_text_row", "sent_pos", "_sentence", F.posexplode_outer(tokens("_sentence")).alias("_i", "_token"))
+    first = F.coalesce("_i", F.lit(0)) == 0
+    words = words.select(
+        *keys, "_text_row", "sent_pos", first.alias("_first"),
+        F.when(first, F.col("_sentence")).alias("_sentence"), F.lower("_token").alias("_word"),
     )
-    lex = lexicon.select("word", F.col("weight").cast("bigint").alias("weight"))
-    return (
-        words.join(bounded(lex), "word", "inner")
-        .groupBy(*keys, "sent_pos")
-        .agg(F.sum("weight").alias("score"))
+    lex = lexicon.select(F.col("word").alias("_word"), F.col("weight").cast("bigint").alias("_weight"))
+    scored = (
+        words.join(bounded(lex), "_word", "left")
+        .where(F.col("_first") | F.col("_weight").isNotNull())
+        .groupBy(*keys, "_text_row", "sent_pos")
+        .agg(F.max("_sentence").alias("sentence"), F.coalesce(F.sum("_weight"), F.lit(0)).cast("bigint").alias("score"))
     )
+    return scored.drop("_text_row").withColumn("label", sentiment_label("score"))
 
 
 def sentence_sentiment(df: DataFrame, keys: list[str], col: str, lexicon: DataFrame) -> DataFrame:
@@ -79,20 +90,19 @@ def sentence_sentiment(df: DataFrame, keys: list[str], col: str, lexicon: DataFr
     Tokens are lower-cased and matched exactly; every occurrence counts and a
     sentence without lexicon words scores 0.
     """
-    sents = split_sentences(df, keys, col)
-    scores = sentence_scores(sents, keys, lexicon)
-    out = sents.join(scores, [*keys, "sent_pos"], "left").withColumn("score", F.coalesce("score", F.lit(0)).cast("bigint"))
-    return out.withColumn("label", sentiment_label("score"))
+    return scored_sentences(df, keys, col, lexicon).where(F.col("sent_pos").isNotNull())
+
+
+def labels_in_order(condition: Column | None = None) -> Column:
+    """Aggregate of `scored_sentences` rows that meet ``condition``: their labels in order, ``[]`` without sentences."""
+    of_text = F.col("sent_pos").isNotNull() if condition is None else F.col("sent_pos").isNotNull() & condition
+    pairs = F.sort_array(F.collect_list(F.when(of_text, F.struct("sent_pos", "label"))))
+    return F.transform(pairs, lambda x: x["label"])
 
 
 def labels_per_text(df: DataFrame, keys: list[str], col: str, lexicon: DataFrame) -> DataFrame:
     """``(keys, labels)``: sentence labels of each text in order; ``[]`` without sentences."""
-    s = sentence_sentiment(df, keys, col, lexicon)
-    per_text = s.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("sent_pos", "label"))).alias("sl"))
-    base = df.select(*keys)
-    return base.join(per_text, keys, "left").select(
-        *keys, F.coalesce(F.transform("sl", lambda x: x["label"]), F.array().cast("array<string>")).alias("labels")
-    )
+    return scored_sentences(df, keys, col, lexicon).groupBy(*keys).agg(labels_in_order().alias("labels"))
 
 
 def tag_tokens(token_rows: DataFrame, dictionary: DataFrame) -> DataFrame:
@@ -109,11 +119,8 @@ def tag_tokens(token_rows: DataFrame, dictionary: DataFrame) -> DataFrame:
     )
 
 
-def tag_entities(token_rows: DataFrame, keys: list[str], gazetteer: DataFrame) -> DataFrame:
-    """Adds ``entity``: the entity of the longest gazetteer phrase covering each token.
-
-    ``token_rows`` are ``tokenize`` output (keys, sent_pos, token_pos, token,
-    and any other columns, which are kept).
+def tag_entities(df: DataFrame, keys: list[str], col: str, gazetteer: DataFrame) -> DataFrame:
+    """``tokenize`` output with ``entity``: that of the longest gazetteer phrase covering each token.
 
     A phrase matches where its tokens equal consecutive tokens of one sentence
     (case-sensitive).  Ties between equally long phrases go to the leftmost
@@ -122,30 +129,49 @@ def tag_entities(token_rows: DataFrame, keys: list[str], gazetteer: DataFrame) -
     Each token is joined (broadcast, size-checked) to the phrase tokens it
     equals, which proposes a phrase start at ``token_pos - j`` for the phrase's
     ``j``-th token.  A start whose sentence supplies all ``len`` tokens is a
-    match.  Only tokens that occur in some phrase leave the map side, so the
-    work grows with the matches, not with tokens times phrase lengths.
+    match.  Only tokens that occur in some phrase leave the map side.  The
+    matches of a text are gathered in one row and joined to the text before its
+    tokens are expanded, so tokens themselves are never shuffled.
     """
+    # texts that share their keys are told apart by a hash
+    texts = df.select(*keys, col, F.xxhash64(col).alias("_text"))
+    keys_of_text = [*keys, "_text"]
     phrase_tokens = bounded(
         gazetteer.select("phrase", "entity", tokens("phrase").alias("pt"))
         .where(F.size("pt") > 0)
         .select("phrase", "entity", F.size("pt").alias("len"), F.posexplode("pt").alias("j", "token"))
     )
-    proposals = token_rows.select(*keys, "sent_pos", "token_pos", "token").join(phrase_tokens, "token").select(
-        *keys, "sent_pos", (F.col("token_pos") - F.col("j")).alias("start"), "phrase", "len", "entity"
+    proposals = tokenize(texts, keys_of_text, col).join(phrase_tokens, "token").select(
+        *keys_of_text, "sent_pos", (F.col("token_pos") - F.col("j")).alias("start"), "phrase", "len", "entity", "j"
     )
     matches = (
-        proposals.groupBy(*keys, "sent_pos", "start", "phrase", "len", "entity")
-        .agg(F.count(F.lit(1)).alias("hits"))
+        proposals.groupBy(*keys_of_text, "sent_pos", "start", "phrase", "len", "entity")
+        .agg(F.count_distinct("j").alias("hits"))
         .where(F.col("hits") == F.col("len"))
     )
     covered = matches.select(
-        *keys, "start", "len", "entity",
+        *keys_of_text, "start", "len", "entity",
         F.explode(F.sequence(F.col("start"), F.col("start") + F.col("len") - 1)).alias("token_pos"),
     )
-    best = covered.groupBy(*keys, "token_pos").agg(
+    best = covered.groupBy(*keys_of_text, "token_pos").agg(
         F.min_by("entity", F.struct((-F.col("len")).alias("neg_len"), F.col("start"))).alias("entity")
     )
-    return token_rows.join(best, [*keys, "token_pos"], "left").withColumn("entity", F.coalesce("entity", F.lit("O")))
+    found = best.groupBy(*keys_of_text).agg(F.sort_array(F.collect_list(F.struct("token_pos", "entity"))).alias("_found"))
+
+    def up_to(match: Column, i: Column) -> Column:
+        """The entities from the token after the previous match to this one."""
+        before = F.when(i > 0, F.get("_found", i - 1)["token_pos"]).otherwise(-1)
+        return F.concat(F.array_repeat(F.lit("O"), match["token_pos"] - before - 1), F.array(match["entity"]))
+
+    entities = F.coalesce(F.flatten(F.transform("_found", up_to)), F.array().cast("array<string>"))
+    tagged = F.zip_with(
+        _sentence_tokens(col), entities, lambda t, e: F.struct(t.alias("t"), F.coalesce(e, F.lit("O")).alias("entity"))
+    )
+    return (
+        texts.join(found, keys_of_text, "left")
+        .select(*keys, F.posexplode(tagged).alias("token_pos", "_tagged"))
+        .select(*keys, "_tagged.t.sent_pos", "token_pos", "_tagged.t.token", "_tagged.entity")
+    )
 
 
 def extract_quotes(df: DataFrame, keys: list[str], col: str) -> DataFrame:
