@@ -2,11 +2,12 @@
 
 A row logged twice repeats its ``fetch_id``; the copies are identical, so
 any one may be kept.  One copy per fetch is chosen from narrow columns only
-(``fetch_id`` and the row's place in its Parquet file, aggregated map-side),
-and the bodies are semi-joined to the chosen copies on ``(fetch_id, copy)``.
-Copies of one fetch hash to different tasks there, so a fetch logged very
-many times never lands in one task, and the bodies are shuffled once and
-never sorted.  Per-document orderings (newest first, the next newer item) are
+(``fetch_id`` and the row's place in its Parquet file, aggregated map-side).
+Fetches logged more than once are few, so their list goes to every task and
+the bodies are not shuffled.  Where the list is too large for that, the bodies
+are semi-joined to the chosen copies on ``(fetch_id, copy)``; copies of one
+fetch hash to different tasks there, so a fetch logged very many times never
+lands in one task.  Per-document orderings (newest first, the next newer item) are
 computed inside each document's row by sorting its items array, so exploding
 the items needs no further shuffle either.
 """
@@ -17,9 +18,12 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedlens.functions.arrays import bind
 from feedlens.functions.dates import parse_pub_date
 from feedlens.functions.text import trim_text
 from feedlens.functions.web import fetch_outcome, resolve_charset
+from feedlens.operators.lookup import bounded, is_small
+from feedlens.session import write_once
 from feedlens.sources.rss import parse_payloads
 
 ATTEMPT_COLUMNS = ["fetch_id", "feed_id", "url", "fetched_at", "status", "location", "error"]
@@ -53,8 +57,10 @@ def one_copy_each(
 ) -> DataFrame:
     """``cols`` of one copy of each fetch (rows equal in ``fetch_id`` are copies), filtered by ``where``.
 
-    Over a Parquet scan the copy is chosen from narrow columns and the rows
-    are semi-joined to it (see the module notes).  Any other input is
+    Over a Parquet scan the copy is chosen from narrow columns (see the module
+    notes).  With ``keep_repeats``, meant for wide rows, the fetches logged more
+    than once are listed first, so that the rows stay where they were read
+    unless that list is too large to send to every task.  Any other input is
     hash-partitioned on ``fetch_id`` with its copies still present when
     ``keep_repeats`` (the parse pass then drops repeats in-partition), or
     deduplicated with ``dropDuplicates`` otherwise.  A stream should drop
@@ -67,19 +73,27 @@ def one_copy_each(
         return rows.repartition("fetch_id") if keep_repeats else rows.dropDuplicates(["fetch_id"])
     # copies are identical rows, so the chosen copy passes ``where`` exactly when any
     # copy does, and the narrow side never reads the wide columns
-    chosen = fetches.select("fetch_id", copy.alias("_copy")).groupBy("fetch_id").agg(F.min("_copy").alias("_copy"))
-    rows = fetches if where is None else fetches.where(where)
-    return (
-        rows.select(*cols, copy.alias("_copy"))
-        .join(chosen.hint("shuffle_hash"), ["fetch_id", "_copy"], "left_semi")
-        .drop("_copy")
-    )
-
-
-def successful_bodies(fetches: DataFrame) -> DataFrame:
-    """One copy of each fetch with status 200 and a body, with ``charset`` and ``charset_source``."""
+    copies = fetches.select("fetch_id", copy.alias("_copy")).groupBy("fetch_id")
+    rows = (fetches if where is None else fetches.where(where)).select(*cols, copy.alias("_copy"))
+    if keep_repeats:
+        repeated = copies.agg(F.min("_copy").alias("_kept"), F.count(F.lit(1)).alias("_n")).where("_n > 1").drop("_n")
+        repeated = write_once(repeated, "repeated-fetches")
+        if is_small(repeated):
+            kept = rows.where("fetch_id is not null").join(F.broadcast(repeated), "fetch_id", "left")
+            return kept.where("_kept is null or _kept = _copy").drop("_kept", "_copy")
+    chosen = copies.agg(F.min("_copy").alias("_copy"))
+    return rows.join(chosen.hint("shuffle_hash"), ["fetch_id", "_copy"], "left_semi").drop("_copy")
+
+
+def successful_bodies(fetches: DataFrame, skip: DataFrame | None = None) -> DataFrame:
+    """One copy of each fetch with status 200 and a body, with ``charset`` and ``charset_source``.
+
+    Fetches whose ``fetch_id`` is in ``skip`` are left out.
+    """
     ok = (F.col("status") == 200) & F.col("body").isNotNull()
     docs = one_copy_each(fetches, ["fetch_id", "feed_id", "fetched_at", "content_type", "body"], ok)
+    if skip is not None:
+        docs = docs.join(bounded(skip), "fetch_id", "left_anti")
     cs = resolve_charset("body", "content_type")
     return docs.select(
         "fetch_id", "feed_id", "fetched_at", "body",
@@ -88,14 +102,14 @@ def successful_bodies(fetches: DataFrame) -> DataFrame:
     )
 
 
-def documents(fetches: DataFrame, keep_xml: bool = False) -> DataFrame:
-    """Decoded and parsed documents, one row per successful distinct fetch.
+def documents(fetches: DataFrame, keep_xml: bool = False, skip: DataFrame | None = None) -> DataFrame:
+    """Decoded and parsed documents, one row per successful distinct fetch that is not in ``skip``.
 
     Columns: fetch_id, feed_id, fetched_at, charset, charset_source, size, xml
     (only with ``keep_xml``), decode_error, corrupt_reason (NULL, ``malformed``
     or ``no_channel``), channel, elements and items (nested, NULL when corrupt).
     """
-    bodies = successful_bodies(fetches).withColumn("fetched_us", F.unix_micros("fetched_at"))
+    bodies = successful_bodies(fetches, skip).withColumn("fetched_us", F.unix_micros("fetched_at"))
     keys = ["fetch_id", "feed_id", "fetched_us", "charset", "charset_source", "size"]
     parsed = parse_payloads(bodies, keys, keep_xml=keep_xml, dedupe_key="fetch_id")
     return parsed.withColumn("fetched_at", F.timestamp_micros("fetched_us")).drop("fetched_us")
@@ -124,6 +138,26 @@ def channel_elements(docs: DataFrame) -> DataFrame:
     ).select("fetch_id", "elem_pos", F.col("e.element").alias("element"), F.col("e.value").alias("value"))
 
 
+def _first_of_each(keys: Column) -> Column:
+    """``array<struct<i, key, first>>`` in the order of ``keys``: whether each is the first of its value.
+
+    Equal keys are brought together by sorting, so the cost does not grow with
+    the square of a document's items.
+    """
+    by_key = F.sort_array(F.transform(keys, lambda k, i: F.struct(k.alias("key"), i.alias("i"))))
+
+    def mark(s: Column) -> Column:
+        return F.transform(
+            s,
+            lambda r, j: F.struct(
+                r["i"].alias("i"), r["key"].alias("key"),
+                ((j == 0) | ~r["key"].eqNullSafe(F.get(s, j - 1)["key"])).alias("first"),
+            ),
+        )
+
+    return F.sort_array(bind(by_key, mark))
+
+
 def ordered_documents(docs: DataFrame, key=None, extra: tuple = ()) -> DataFrame:
     """``(fetch_id, feed_id, fetched_at, ordered)``: each well-formed document with its items sorted newest first.
 
@@ -134,19 +168,12 @@ def ordered_documents(docs: DataFrame, key=None, extra: tuple = ()) -> DataFrame
     need neither an explode nor a shuffle.  See ``items`` for the fields and
     for ``key``; ``extra`` are further columns computed on the document row.
     """
-    base = well_formed(docs)
-    if key is not None:
-        base = base.withColumn("_keys", F.transform("items", key))
-
     def enrich(y):
         # ``y`` carries the raw item, its position and its parsed date; the
         # parse sits in an inner transform so it runs once per item (common
         # subexpressions are not shared inside lambda functions).
         x, i, d = y["x"], y["i"], y["d"]
-        keyed = []
-        if key is not None:
-            k = F.col("_keys")[i]
-            keyed = [k.alias("item_key"), (F.array_position(F.col("_keys"), k) == i + 1).alias("key_first")]
+        keyed = [] if key is None else [y["k"]["key"].alias("item_key"), y["k"]["first"].alias("key_first")]
         return F.struct(
             d["ts"].isNull().alias("undated"),
             (-F.unix_micros(d["ts"])).alias("newest_key"),
@@ -166,7 +193,13 @@ def ordered_documents(docs: DataFrame, key=None, extra: tuple = ()) -> DataFrame
     with_dates = F.transform(
         "items", lambda x, i: F.struct(x.alias("x"), i.alias("i"), parse_pub_date(x["pub_date"]).alias("d"))
     )
-    return base.select(
+    if key is not None:
+        with_dates = F.zip_with(
+            with_dates,
+            _first_of_each(F.transform("items", key)),
+            lambda y, k: F.struct(y["x"].alias("x"), y["i"].alias("i"), y["d"].alias("d"), k.alias("k")),
+        )
+    return well_formed(docs).select(
         "fetch_id", "feed_id", "fetched_at", *extra,
         F.sort_array(F.transform(with_dates, enrich)).alias("ordered"),
     )

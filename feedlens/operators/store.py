@@ -12,11 +12,14 @@ seen in every poll of a hot feed is combined map-side before the exchange.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.functions.text import trim_text
 from feedlens.operators import feeds
+from feedlens.session import complete_outputs, write_once
 
 VERSION_FIELDS = ["fetch_id", "title", "link", "description", "categories", "pub_ts", "pub_offset_min"]
 
@@ -62,3 +65,45 @@ def flatten_store(merged: DataFrame) -> DataFrame:
 def item_store(docs: DataFrame) -> DataFrame:
     """The whole store from the parsed documents of every fetch."""
     return fold_versions(document_versions(docs))
+
+
+def merge_stores(rows: DataFrame) -> DataFrame:
+    """One store from the rows of several that were built from different fetches.
+
+    A row's version comes from the fetch that last held its item, so
+    ``last_seen`` and ``fetch_id`` decide which version survives.
+    """
+    merged = rows.groupBy("feed_id", "item_key").agg(
+        F.max_by(F.struct(*VERSION_FIELDS), F.struct("last_seen", "fetch_id")).alias("v"),
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+        F.sum("n_fetches").alias("n_fetches"),
+    )
+    return flatten_store(merged)
+
+
+def merge_log(fetches: DataFrame, store_dir: str) -> DataFrame:
+    """Merge the items of a fetch log into the store kept in ``store_dir``; returns the store.
+
+    Every merge writes a version in a folder of its own, which counts once its
+    items are complete, so a merge that stops half-way leaves the store as it
+    was.  A version lists the fetches it added, and fetches merged before are
+    not even parsed: logs may overlap, repeat or come in any order.  Run one
+    merge at a time.  Older versions are left in place.
+    """
+    spark, root = fetches.sparkSession, store_dir.rstrip("/")
+    versions = complete_outputs(spark, root, "items")
+    added = fetches.select("fetch_id").where("fetch_id is not null").distinct()
+    merged = None
+    if versions:
+        known = spark.read.parquet(*(f"{root}/{version}/fetches" for version in versions))
+        merged = write_once(added.join(known, "fetch_id", "left_semi"), "merged-fetches")
+        added = added.join(merged, "fetch_id", "left_anti")
+    items = item_store(feeds.documents(fetches, skip=merged))
+    if versions:
+        items = merge_stores(items.unionByName(spark.read.parquet(f"{root}/{versions[-1]}/items")))
+    number = int(versions[-1].partition("-")[0]) + 1 if versions else 0
+    version = f"{root}/{number:08d}-{uuid.uuid4().hex}"
+    added.write.parquet(f"{version}/fetches")
+    items.write.parquet(f"{version}/items")
+    return spark.read.parquet(f"{version}/items")

@@ -186,23 +186,16 @@ def item_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
     Both fields go through one sentiment pass as ``(item, field, text)`` rows;
     one aggregate per item then splits the labels back by field.
     """
-    it = materialize(item_table(spark, base_dir).select("fetch_id", "item_pos", "title", "description"))
     keys = ["fetch_id", "item_pos"]
-    texts = it.select(
+    texts = item_table(spark, base_dir).select(
         *keys,
         F.explode(F.array(F.struct(F.lit("title").alias("field"), F.col("title").alias("text")),
                           F.struct(F.lit("description").alias("field"), F.col("description").alias("text")))).alias("t"),
     ).select(*keys, "t.field", "t.text")
-    s = annotate.sentence_sentiment(texts, [*keys, "field"], "text", _lexicon(spark, base_dir))
-
-    def labels_of(field: str) -> F.Column:
-        pairs = F.sort_array(F.collect_list(F.when(F.col("field") == field, F.struct("sent_pos", "label"))))
-        return F.transform(pairs, lambda x: x["label"])
-
-    per_item = s.groupBy(*keys).agg(labels_of("title").alias("tl"), labels_of("description").alias("dl"))
-    empty = F.array().cast("array<string>")
-    return it.select(*keys).join(per_item, keys, "left").select(
-        *keys, F.coalesce("tl", empty).alias("title_labels"), F.coalesce("dl", empty).alias("description_labels")
+    s = annotate.scored_sentences(texts, [*keys, "field"], "text", _lexicon(spark, base_dir))
+    return s.groupBy(*keys).agg(
+        annotate.labels_in_order(F.col("field") == "title").alias("title_labels"),
+        annotate.labels_in_order(F.col("field") == "description").alias("description_labels"),
     )
 
 

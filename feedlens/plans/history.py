@@ -18,6 +18,9 @@ from feedlens.operators.ordering import ordinals, take_while
 from feedlens.session import materialize
 from feedlens.sources.tables import read_table
 
+# Tasks over which one feed's failures are spread.
+FEED_SLICES = 64
+
 
 def attempts(spark: SparkSession, base_dir: str) -> DataFrame:
     return feeds.fetch_attempts(read_table(spark, base_dir, "feed_fetches"))
@@ -41,7 +44,9 @@ def fetch_outcome_by_host(spark: SparkSession, base_dir: str) -> DataFrame:
 def feed_health(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per feed: attempts, successes, last outcome, trailing failure streak, last success.
 
-    The deduplicated attempts are written once and read by both aggregates.
+    The deduplicated attempts are written once and read by both aggregates. The
+    streak compares each failure with its feed's last success; that join spreads
+    the failures of a feed over `FEED_SLICES` tasks, whose counts are then added.
     """
     a = materialize(attempts(spark, base_dir).select("feed_id", "fetch_id", "fetched_at", "outcome")).withColumn(
         "_o", _order()
@@ -53,13 +58,20 @@ def feed_health(spark: SparkSession, base_dir: str) -> DataFrame:
         F.max_by("outcome", "_o").alias("last_outcome"),
         F.max(F.when(ok, F.col("_o"))).alias("_last_ok"),
     )
+    failures = a.where(~F.coalesce(ok, F.lit(False))).select(
+        "feed_id", "_o", F.pmod(F.xxhash64("fetch_id"), F.lit(FEED_SLICES)).alias("_slice")
+    )
+    last_ok = summary.select(
+        "feed_id", "_last_ok", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(FEED_SLICES - 1).cast("bigint"))).alias("_slice")
+    )
     streak = (
-        a.join(summary.select("feed_id", "_last_ok"), "feed_id")
-        .groupBy("feed_id")
-        .agg(F.count_if(F.col("_last_ok").isNull() | (F.col("_o") > F.col("_last_ok"))).alias("failing_streak"))
+        failures.join(last_ok, ["feed_id", "_slice"])
+        .where(F.col("_last_ok").isNull() | (F.col("_o") > F.col("_last_ok")))
+        .groupBy("feed_id", "_slice").agg(F.count(F.lit(1)).alias("n"))
+        .groupBy("feed_id").agg(F.sum("n").alias("n"))
     )
-    return summary.join(streak, "feed_id").select(
-        "feed_id", "n_fetches", "n_ok", "last_outcome", "failing_streak",
+    return summary.join(streak, "feed_id", "left").select(
+        "feed_id", "n_fetches", "n_ok", "last_outcome", F.coalesce("n", F.lit(0)).cast("bigint").alias("failing_streak"),
         F.col("_last_ok.fetched_at").alias("last_ok_at"),
     )
 

@@ -17,7 +17,7 @@ from feedlens.functions.web import url_host
 from feedlens.operators import annotate, feeds
 from feedlens.operators import store as item_store_ops
 from feedlens.plans.feeds import item_table, parsed
-from feedlens.session import materialize
+from feedlens.session import materialize, scratch_dir
 from feedlens.sources.tables import read_table
 
 # Instant and age limit of the staleness report.
@@ -30,11 +30,16 @@ DISTINCT_RSD = 0.01
 QUANTILE_ACCURACY = 10_000
 
 
-def item_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
+def current_items(spark: SparkSession, base_dir: str) -> DataFrame:
     """One current row per feed and item identity, the latest fetch winning."""
     return item_store_ops.item_store(parsed(spark, base_dir))
 
 
+def item_upsert(spark: SparkSession, base_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Merge the fetch log into the item store in ``store_dir`` (a new one, if none is given) and return the store."""
+    return item_store_ops.merge_log(read_table(spark, base_dir, "feed_fetches"), store_dir or scratch_dir(spark, "item-store"))
+
+
 def item_edits(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per feed and item identity: how many distinct (title, description) versions were seen.
 
@@ -50,25 +55,22 @@ def item_edits(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def new_items_per_fetch(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per well-formed document: distinct item keys and those never seen in an earlier poll."""
-    docs = materialize(parsed(spark, base_dir))
-    v = item_store_ops.document_versions(docs).where("key_first").select("feed_id", "item_key", "fetch_id", "fetched_at")
+    keys = F.array_distinct(F.filter(F.transform("items", item_store_ops.raw_item_key), lambda k: k != ""))
+    docs = materialize(
+        feeds.well_formed(parsed(spark, base_dir)).select("fetch_id", "feed_id", "fetched_at", keys.alias("keys"))
+    )
+    v = docs.select("feed_id", "fetch_id", "fetched_at", F.explode("keys").alias("item_key"))
     first = v.groupBy("feed_id", "item_key").agg(F.min(F.struct("fetched_at", "fetch_id")).alias("f"))
     n_new = first.groupBy(F.col("f.fetch_id").alias("fetch_id")).agg(F.count(F.lit(1)).alias("n_new"))
-    n_items = v.groupBy("fetch_id").agg(F.count(F.lit(1)).alias("n_items"))
-    base = feeds.well_formed(docs).select("fetch_id", "feed_id")
-    return (
-        base.join(n_items, "fetch_id", "left")
-        .join(n_new, "fetch_id", "left")
-        .select(
-            "fetch_id", "feed_id",
-            F.coalesce("n_items", F.lit(0)).cast("bigint").alias("n_items"),
-            F.coalesce("n_new", F.lit(0)).cast("bigint").alias("n_new"),
-        )
+    return docs.join(n_new, "fetch_id", "left").select(
+        "fetch_id", "feed_id",
+        F.size("keys").cast("bigint").alias("n_items"),
+        F.coalesce("n_new", F.lit(0)).cast("bigint").alias("n_new"),
     )
 
 
 def _latencies(spark: SparkSession, base_dir: str) -> DataFrame:
-    s = item_upsert(spark, base_dir).where(F.col("pub_ts").isNotNull())
+    s = current_items(spark, base_dir).where(F.col("pub_ts").isNotNull())
     return s.select("feed_id", "item_key", minutes_between("pub_ts", "first_seen").alias("latency_min"))
 
 
@@ -90,7 +92,7 @@ def approx_latency_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def category_trends_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stored items per category and UTC publication day."""
-    s = item_upsert(spark, base_dir).where(F.col("pub_ts").isNotNull())
+    s = current_items(spark, base_dir).where(F.col("pub_ts").isNotNull())
     return (
         s.select(utc_date("pub_ts").alias("day"), F.explode(F.array_distinct("categories")).alias("category"))
         .groupBy("day", "category")
@@ -104,7 +106,7 @@ def stale_feeds(
     """Feeds whose newest stored item is older than ``limit`` at ``as_of``."""
     ref = F.lit(as_of).cast("timestamp")
     cutoff = F.lit(as_of - limit).cast("timestamp")
-    newest = item_upsert(spark, base_dir).groupBy("feed_id").agg(F.max("pub_ts").alias("newest"))
+    newest = current_items(spark, base_dir).groupBy("feed_id").agg(F.max("pub_ts").alias("newest"))
     return newest.where(F.col("newest") < cutoff).select(
         "feed_id", "newest", minutes_between("newest", ref).alias("age_min")
     )
@@ -112,14 +114,14 @@ def stale_feeds(
 
 def item_word_count(spark: SparkSession, base_dir: str) -> DataFrame:
     """Words of stored item titles, letters of any script, lower-cased."""
-    s = item_upsert(spark, base_dir)
+    s = current_items(spark, base_dir)
     words = s.select(F.explode(split_words("title", NON_WORD_UNICODE, drop_empty=True)).alias("w"))
     return words.groupBy(F.lower("w").alias("word")).agg(F.count(F.lit(1)).alias("n"))
 
 
 def feed_sentiment_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sentence labels over each feed's stored item descriptions."""
-    s = item_upsert(spark, base_dir).select("feed_id", "item_key", "description")
+    s = current_items(spark, base_dir).select("feed_id", "item_key", "description")
     lex = read_table(spark, base_dir, "lexicon")
     labelled = annotate.sentence_sentiment(s, ["feed_id", "item_key"], "description", lex)
     return labelled.groupBy("feed_id", "label").agg(F.count(F.lit(1)).alias("n"))

@@ -34,6 +34,16 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     return f"{ensure_checkpoint_dir(spark).rstrip('/')}/feedlens-{name}-{uuid.uuid4().hex}"
 
 
+def complete_outputs(spark: SparkSession, root: str, within: str = ".") -> list[str]:
+    """Names of the folders in ``root`` whose output (in their folder ``within``) was written to the end, sorted."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    fs = path(root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path(root)):
+        return []
+    names = [status.getPath().getName() for status in fs.listStatus(path(root))]
+    return sorted(name for name in names if fs.exists(path(f"{root}/{name}/{within}/_SUCCESS")))
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` once to the checkpoint folder and continue from the written copy.
 

@@ -30,7 +30,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from feedlens.operators import feeds
 from feedlens.operators import store as store_ops
-from feedlens.session import scratch_dir
+from feedlens.session import complete_outputs, scratch_dir
 from feedlens.sources.tables import stream_source
 
 FETCH_LOG_SCHEMA = (
@@ -162,17 +162,8 @@ def run_feed_ingest(
 
 def _snapshots(spark: SparkSession, out_dir: str) -> list[int]:
     """Batch ids of the complete store snapshots under ``out_dir``, ascending."""
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(f"{out_dir.rstrip('/')}/store_snapshots")
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(root):
-        return []
-    ids = []
-    for st in fs.listStatus(root):
-        name = st.getPath().getName()
-        if name.startswith("upto=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-            ids.append(int(name[len("upto="):]))
-    return sorted(ids)
+    names = complete_outputs(spark, f"{out_dir.rstrip('/')}/store_snapshots")
+    return sorted(int(name.removeprefix("upto=")) for name in names if name.startswith("upto="))
 
 
 def read_store(spark: SparkSession, out_dir: str) -> DataFrame:
