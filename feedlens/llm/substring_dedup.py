@@ -8,7 +8,8 @@ one exchange by name shows where each window occurs first.
 
 Names travel in packed arrays, one row for the windows that a batch sends to a
 task. Copies of a whole text are settled before, and of a window that repeats
-within a batch only the first document's travels.
+within a batch only the first document's travels by name. Whatever is settled is
+dealt by document, so a text or passage with very many copies fills no task.
 """
 
 from __future__ import annotations
@@ -74,6 +75,7 @@ def drop_repeated_passages(docs: DataFrame, words: int = 13) -> DataFrame:
     are judged alike.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
+    unnamed = docs.where("doc_id is null").select("doc_id", "text", F.lit(0).cast("long").alias("key"), F.lit(False).alias("copy"))
     docs = docs.withColumn("hash", F.xxhash64("text"))
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     tasks, groups = size // COMPARED_BYTES + 1, size // REMOVED_BYTES + 1
@@ -83,12 +85,14 @@ def drop_repeated_passages(docs: DataFrame, words: int = 13) -> DataFrame:
     copied = bounded(copied.select(F.col("hash").alias("_hash"), "check", "first"), BROADCAST_TEXTS)
     same = (F.col("hash") == F.col("_hash")) & (F.xxhash64(F.lit(1), "text") == F.col("check"))
     copy = F.coalesce(F.col("doc_id") > F.col("first"), F.lit(False))
-    docs = docs.join(copied, same, "left").select("doc_id", "text", "hash", copy.alias("copy"))
+    # tells documents apart together with doc_id, and spreads the copies of a text
+    key = F.xxhash64("doc_id", "hash").alias("key")
+    docs = docs.join(copied, same, "left").select("doc_id", "text", key, copy.alias("copy"))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in slices(whole, "text")):
             bounds, codes, vocabulary = split_words(batch["text"])
-            ids, keys = batch["doc_id"].to_numpy(), np.column_stack([batch["doc_id"].to_numpy(), batch["hash"].to_numpy()])
+            ids, keys = batch["doc_id"].to_numpy(), np.column_stack([batch["doc_id"].to_numpy(), batch["key"].to_numpy()])
             names = name_windows(hash_words(vocabulary)[codes], words)
             owner = np.repeat(np.arange(batch.num_rows), np.diff(bounds))
             inside = np.flatnonzero(owner[: len(names)] == owner[words - 1 :][: len(names)])
@@ -99,14 +103,14 @@ def drop_repeated_passages(docs: DataFrame, words: int = 13) -> DataFrame:
             least = np.minimum.reduceat(ids[owner[order]], opens) if len(order) else ids[:0]
             known = np.zeros(len(names), bool)
             known[order] = ids[owner[order]] > np.repeat(least, np.diff(opens, append=len(order)))
-            task = (names % np.uint64(tasks)).astype(np.int64)
+            task = np.where(known, (keys[:, 1] % tasks)[owner], (names % np.uint64(tasks)).astype(np.int64))
+            part = 2 * task + known
+            order = np.argsort(part, kind="stable")
+            cuts = np.flatnonzero(np.diff(part[order], prepend=-1))
             rows = []
-            for place in range(tasks):
-                own = np.flatnonzero((task == place) & ~known)
-                if len(own):
-                    rows.append((place, names[own].tobytes(), *_pack(owner[own], start[own], keys)))
-            if known.any():
-                rows.append((int(task[np.argmax(known)]), None, *_pack(owner[known], start[known], keys)))
+            for own in np.split(order, cuts[1:]) if len(order) else []:
+                named = None if known[own[0]] else names[own].tobytes()
+                rows.append((int(task[own[0]]), named, *_pack(owner[own], start[own], keys)))
             if rows:
                 kinds = [pa.int32(), *[pa.binary()] * 4]
                 columns = [pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)]
@@ -132,6 +136,7 @@ def drop_repeated_passages(docs: DataFrame, words: int = 13) -> DataFrame:
         kinds = [pa.int32(), *[pa.binary()] * 3]
         return pa.table([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["group", "docs", "counts", "starts"])
 
+    nothing = pa.table({name: pa.array([], pa.binary()) for name in ("docs", "counts", "starts")})
     result = pa.schema([("doc_id", pa.int64()), ("n_words", pa.int64()), ("n_removed", pa.int64()), ("kept", pa.string())])
 
     def remove(texts: pa.Table, repeats: pa.Table) -> pa.Table:
@@ -143,12 +148,12 @@ def drop_repeated_passages(docs: DataFrame, words: int = 13) -> DataFrame:
         for batch in (part for whole in texts.to_batches() for part in slices(whole, "text")):
             bounds, codes, vocabulary = split_words(batch["text"])
             covered = np.zeros(len(codes) + 1, np.int64)
-            for row, (doc_id, text_hash, copy) in enumerate(zip(*(batch[c].to_pylist() for c in ("doc_id", "hash", "copy")), strict=True)):
+            for row, (doc_id, key, copy) in enumerate(zip(*(batch[c].to_pylist() for c in ("doc_id", "key", "copy")), strict=True)):
                 low, high = bounds[row], bounds[row + 1]
                 if copy and high - low >= words:
                     covered[low] += 1
                     covered[high] -= 1
-                for own in starts.get((doc_id, text_hash), []) if not copy else []:
+                for own in starts.get((doc_id, key), []) if not copy else []:
                     np.add.at(covered, low + own, 1)
                     np.add.at(covered, low + own + words, -1)
             left = np.cumsum(covered[:-1]) == 0
@@ -159,9 +164,14 @@ def drop_repeated_passages(docs: DataFrame, words: int = 13) -> DataFrame:
             parts.append(pa.table(columns, ["doc_id", "n_words", "n_removed", "kept"]))
         return pa.concat_tables(parts) if parts else pa.table({"doc_id": [], "n_words": [], "n_removed": [], "kept": []}).cast(result)
 
-    sent = docs.where("doc_id is not null and not copy").select("doc_id", "text", "hash")
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from remove(pa.Table.from_batches([batch]), nothing).to_batches()
+
+    sent = docs.where("doc_id is not null and not copy").select("doc_id", "text", "key")
     packed = sent.mapInArrow(send, f"task int, names binary, {_PACKED}")
     repeats = packed.groupBy("task").applyInArrow(compare, f"group int, {_PACKED}")
-    dealt = docs.withColumn("group", F.pmod("hash", F.lit(groups)).cast("int"))
+    dealt = docs.where("doc_id is not null").withColumn("group", F.pmod("key", F.lit(groups)).cast("int"))
     schema = "doc_id long, n_words long, n_removed long, kept string"
-    return dealt.groupBy("group").cogroup(repeats.groupBy("group")).applyInArrow(remove, schema)
+    judged = dealt.groupBy("group").cogroup(repeats.groupBy("group")).applyInArrow(remove, schema)
+    return judged.union(unnamed.mapInArrow(keep, schema))

@@ -7,6 +7,7 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from feedlens.llm import decontamination, near_duplicates, packing, secrets, substring_dedup, token_counts, toxicity
 from feedlens.llm.tokens import load_encoding
@@ -83,6 +84,23 @@ def test_repeated_passages_equal_brute_force(spark, rows):
     assert sorted(map(str, map(tuple, found.collect()))) == sorted(map(str, want))
 
 
+def test_copies_of_one_text_are_spread(spark, monkeypatch):
+    """Whole copies, and texts that share only their beginning."""
+    monkeypatch.setattr(substring_dedup, "REMOVED_BYTES", 2_000)
+    monkeypatch.setattr(substring_dedup, "COMPARED_BYTES", 2_000)
+    opening = " ".join(f"w{i}" for i in range(30))
+    docs = [(i, opening) for i in range(200)] + [(i, f"{opening} x{i}") for i in range(200, 300)] + [(None, opening)] * 9
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        found = substring_dedup.drop_repeated_passages(spark.createDataFrame(docs, SCHEMA))
+        rows = found.withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert sorted((r.doc_id, r.n_removed) for r in rows if r.doc_id is not None) == [(i, 30 if i else 0) for i in range(300)]
+    assert [r.n_removed for r in rows if r.doc_id is None] == [0] * 9
+    assert max(Counter(r.task for r in rows if r.doc_id is not None and r.doc_id < 200).values()) < 100
+
+
 def test_packing_places_every_token_once(spark, rows):
     encoding = load_encoding()
     packed = packing.pack_documents(spark.createDataFrame(rows, SCHEMA), capacity=64).toPandas()
