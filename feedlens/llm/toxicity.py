@@ -1,7 +1,8 @@
 """Toxicity scores from a learned lexicon that also catches misspelled terms.
 
 The lexicon is learned from labelled documents: words, and stems with changing
-endings, that occur in toxic documents and hardly in others. Its trie is
+endings, that toxic documents hold significantly more often than others, be it in
+all uses or in those outside quotations. Its trie is
 intersected with Levenshtein automata of one edit, and the result is made
 deterministic, so that one table decides for all distinct words of a batch at
 once which are terms, which are misspelled terms and which are neither.
@@ -12,14 +13,13 @@ quotation. A logistic model turns the sum into a score.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.llm.words import bare_words, hash_words, slices, split_words
@@ -31,14 +31,15 @@ TOXIC_ROWS, CLEAN_ROWS = 4_000, 8_000
 #: Lengths of word beginnings that may become terms.
 STEMS = range(4, 13)
 
-#: A term occurs in this share of the toxic documents, and this many times as often as in clean ones.
-LEAST_SHARE, LEAST_RATIO = 0.01, 50
+#: A term is more than this many times as frequent in toxic as in clean documents, by so many standard deviations.
+LEAST_RATIO, LEAST_DEVIATIONS = 5, 3
 
 #: Words on either side of a term in which quotation marks show a quotation, and what a quoted term counts.
 QUOTE_WINDOW, QUOTED_WEIGHT = 12, 0.2
 
 EXACT, MISSPELLED = 1, 2
 _END = "\n"  # ends a whole word in the lexicon; no word holds it
+_COUNTS = ["toxic", "clean", "plain_toxic", "plain_clean"]
 _QUOTES = "\"“”„«»‟"
 
 
@@ -128,24 +129,36 @@ def build_matcher(lexicon: list[str]) -> Matcher:
     return Matcher(letters, table, np.array([kinds[i] for i in range(len(states))], np.int8), longest)
 
 
+def _in_quotes(places: np.ndarray, owner: np.ndarray, bounds: np.ndarray, marked: np.ndarray) -> np.ndarray:
+    """Whether words have quotation marks on both sides within `QUOTE_WINDOW`; ``marked`` counts those of every word."""
+    quotes = np.concatenate([[0], np.cumsum(marked)])
+    low = np.maximum(places - QUOTE_WINDOW, bounds[owner])
+    high = np.minimum(places + QUOTE_WINDOW + 1, bounds[owner + 1])
+    return (quotes[places + 1] > quotes[low]) & (quotes[high] > quotes[places]) & (quotes[high] - quotes[low] > 1)
+
+
 def _count_stems(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Toxic and clean documents of a batch that hold each word and word beginning."""
+    """Toxic and clean documents of a batch that hold each word and word beginning, at all and outside quotations."""
     for batch in (part for whole in batches for part in slices(whole, "text")):
         bounds, codes, vocabulary = split_words(batch["text"])
         toxic = batch["toxic"].to_numpy(zero_copy_only=False).astype(bool)
         words = bare_words(vocabulary)
         owner = np.repeat(np.arange(batch.num_rows), np.diff(bounds))
         sizes = pc.utf8_length(words).to_numpy(zero_copy_only=False)
+        marked = pc.count_substring_regex(vocabulary, f"[{_QUOTES}]").to_numpy(zero_copy_only=False)
+        plain = ~_in_quotes(np.arange(len(codes)), owner, bounds, marked[codes])
         for length in [None, *STEMS]:
             parts = pc.binary_join_element_wise(words, _END, "") if length is None else pc.utf8_slice_codeunits(words, 0, length)
             coded = parts.dictionary_encode()
             fits = sizes[codes] >= (length or STEMS[0])
-            held = np.unique(coded.indices.to_numpy()[codes[fits]].astype(np.int64) * batch.num_rows + owner[fits])
-            term, row = held // batch.num_rows, held % batch.num_rows
-            n = [np.bincount(term[own], minlength=len(coded.dictionary)) for own in (toxic[row], ~toxic[row])]
+            n = []
+            for chosen in (fits, fits & plain):
+                held = np.unique(coded.indices.to_numpy()[codes[chosen]].astype(np.int64) * batch.num_rows + owner[chosen])
+                term, row = held // batch.num_rows, held % batch.num_rows
+                n += [np.bincount(term[own], minlength=len(coded.dictionary)) for own in (toxic[row], ~toxic[row])]
             some = pa.array(n[0] + n[1] > 0)
-            columns = [coded.dictionary, pa.array(n[0]), pa.array(n[1])]
-            yield pa.record_batch([c.filter(some) for c in columns], ["term", "toxic", "clean"])
+            columns = [coded.dictionary, *map(pa.array, n)]
+            yield pa.record_batch([c.filter(some) for c in columns], ["term", *_COUNTS])
 
 
 def choose_terms(toxic: dict[str, int]) -> list[str]:
@@ -186,18 +199,26 @@ def training_rows(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return write_once(sketched.dropDuplicates(["sketch", "toxic"]).drop("sketch"), "labelled")
 
 
+def _exceeds(toxic: Column, clean: Column, expected: float) -> Column:
+    """Whether toxic documents are significantly more than the expected share, by the likelihood ratio."""
+    total = toxic + clean
+    part = lambda n, share: F.when(n > 0, n * F.log(n / (total * share))).otherwise(0.0)
+    ratio = 2 * (part(toxic, expected) + part(clean, 1 - expected))
+    return (toxic > total * expected) & (ratio >= LEAST_DEVIATIONS**2)
+
+
 def learn_lexicon(rows: DataFrame) -> list[str]:
     """Terms that mark the toxic documents among ``rows`` (``text, toxic``)."""
     n = {row["toxic"]: row["count"] for row in rows.groupBy("toxic").count().collect()}
     toxic, clean = n.get(True, 0), n.get(False, 0)
     if not toxic or not clean:
         return []
-    counts = rows.select("text", "toxic").mapInArrow(_count_stems, "term string, toxic long, clean long")
-    counts = counts.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-    often = F.col("toxic") >= max(3, math.ceil(LEAST_SHARE * toxic))
-    marks = F.col("toxic") * clean >= LEAST_RATIO * toxic * F.col("clean")
+    counts = rows.select("text", "toxic").mapInArrow(_count_stems, "term string, " + ", ".join(f"{name} long" for name in _COUNTS))
+    counts = counts.groupBy("term").agg(*(F.sum(name).alias(name) for name in _COUNTS))
+    expected = LEAST_RATIO * toxic / (LEAST_RATIO * toxic + clean)
+    marks = _exceeds(F.col("toxic"), F.col("clean"), expected) | _exceeds(F.col("plain_toxic"), F.col("plain_clean"), expected)
     # bounded: the sample is, and a document can hold few terms that clean ones lack
-    return choose_terms({row["term"]: row["toxic"] for row in counts.where(often & marks).collect()})
+    return choose_terms({row["term"]: row["toxic"] for row in counts.where(marks).collect()})
 
 
 def find_terms(docs: DataFrame, matcher: Matcher) -> DataFrame:
@@ -217,10 +238,7 @@ def find_terms(docs: DataFrame, matcher: Matcher) -> DataFrame:
             marked = pc.count_substring_regex(vocabulary, f"[{_QUOTES}]").to_numpy(zero_copy_only=False)
             hits = np.flatnonzero(kinds[codes])
             owner = np.searchsorted(bounds, hits, side="right") - 1
-            quotes = np.concatenate([[0], np.cumsum(marked[codes])])
-            low = np.maximum(hits - QUOTE_WINDOW, bounds[owner])
-            high = np.minimum(hits + QUOTE_WINDOW + 1, bounds[owner + 1])
-            quoted = (quotes[hits + 1] > quotes[low]) & (quotes[high] > quotes[hits]) & (quotes[high] - quotes[low] > 1)
+            quoted = _in_quotes(hits, owner, bounds, marked[codes])
             weight = np.where(quoted, QUOTED_WEIGHT, 1.0)
             exact = kinds[codes[hits]] == EXACT
             total = lambda w: np.bincount(owner, w, minlength=batch.num_rows)

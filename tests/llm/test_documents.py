@@ -210,6 +210,18 @@ def test_toxicity_learns_terms_and_reads_context(spark):
     assert {r.score for r in none.collect()} == {0.0}
 
 
+def test_terms_that_clean_texts_quote_are_learned(spark):
+    """Invented insults stand for real ones."""
+    rng = random.Random(6)
+    docs = []
+    for i in range(200):
+        words = [rng.choice(["stone", "river", "cloud", "meadow", "lantern"]) for _ in range(30)]
+        docs.append((i, " ".join(words + (["you", "grobnik"] if i % 4 == 0 else ['"grobnik"'] if i % 4 == 1 else []))))
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(200)], "doc_id long, toxic int")
+    found = toxicity.score_toxicity(spark.createDataFrame(docs, SCHEMA), labels).collect()
+    assert all((r.score >= 0.7) == (r.doc_id % 4 == 0) for r in found)
+
+
 def test_empty_tables_give_empty_results(spark):
     empty = spark.createDataFrame([], SCHEMA)
     for job in (packing.pack_documents, near_duplicates.near_duplicates, substring_dedup.drop_repeated_passages, secrets.find_secrets):
