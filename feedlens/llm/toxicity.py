@@ -165,19 +165,20 @@ def choose_terms(toxic: dict[str, int]) -> list[str]:
     """The lexicon from the beginnings and words that mark toxic documents, with their counts.
 
     Starts from each shortest beginning and goes on while one continuation
-    stands for most of its documents. What ends there is a word, else a stem.
+    stands for most of its documents; the others then are terms of their own.
+    What ends there is a word, else a stem.
     """
-    chosen = set()
-    for term in sorted(toxic, key=len):
-        if any(term[:k] in toxic for k in range(STEMS[0], len(term))):
-            continue
-        while not term.endswith(_END):
-            longer = [t for t in toxic if len(t) == len(term) + 1 and t.startswith(term)]
-            best = max(longer, key=lambda t: (toxic[t], t), default=None)
-            if best is None or toxic[best] < 0.8 * toxic[term]:
-                break
-            term = best
-        chosen.add(term)
+    chosen, todo = [], [sorted(toxic)]
+    while todo:
+        terms = todo.pop()
+        while terms:
+            term = terms[0]
+            end = next((i for i, other in enumerate(terms) if not other.startswith(term)), len(terms))
+            longer, terms = terms[1:end], terms[end:]
+            if any(len(other) == len(term) + 1 and toxic[other] >= 0.8 * toxic[term] for other in longer):
+                todo.append(longer)
+            else:
+                chosen.append(term)
     return sorted(chosen)
 
 

@@ -222,6 +222,15 @@ def test_terms_that_clean_texts_quote_are_learned(spark):
     assert all((r.score >= 0.7) == (r.doc_id % 4 == 0) for r in found)
 
 
+def test_rarer_terms_with_a_common_beginning_stay():
+    """Invented insults stand for real ones."""
+    counts = Counter()
+    for word, n in {"grobniking": 100, "grobsal": 20, "grobsul": 3}.items():
+        for part in [word[:k] for k in range(4, len(word) + 1)] + [word + "\n"]:
+            counts[part] += n
+    assert toxicity.choose_terms(counts) == ["grobniking\n", "grobsal\n", "grobsul\n"]
+
+
 def test_empty_tables_give_empty_results(spark):
     empty = spark.createDataFrame([], SCHEMA)
     for job in (packing.pack_documents, near_duplicates.near_duplicates, substring_dedup.drop_repeated_passages, secrets.find_secrets):
