@@ -22,12 +22,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedlens.llm.words import bare_words, hash_words, slices, split_words
+from feedlens.llm.words import bare_words, hash_words, join_hashes, mix, slices, split_words
 from feedlens.session import write_once
 
 #: Labelled documents of each kind that the lexicon and the model are learned from, at most.
 TOXIC_ROWS, CLEAN_ROWS = 4_000, 8_000
 
+#: Least hashes of a text's words that near copies among the labelled documents have in common.
+SKETCH_VALUES = 4
+
 #: Lengths of word beginnings that may become terms.
 STEMS = range(4, 13)
 
@@ -192,9 +195,12 @@ def training_rows(docs: DataFrame, labels: DataFrame) -> DataFrame:
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in slices(whole, "text")):
             bounds, codes, vocabulary = split_words(batch["text"])
-            hashes = hash_words(vocabulary)[codes]
-            least = [int(hashes[a:b].min() >> np.uint64(1)) if b > a else 0 for a, b in zip(bounds, bounds[1:], strict=False)]
-            yield pa.record_batch([*batch.columns, pa.array(least, pa.int64())], [*batch.schema.names, "sketch"])
+            hashes, filled = hash_words(vocabulary)[codes], np.flatnonzero(np.diff(bounds))
+            sketch = np.zeros(batch.num_rows, np.uint64)
+            for k in range(SKETCH_VALUES if len(filled) else 0):
+                least = np.minimum.reduceat(mix(hashes ^ np.uint64(k)), bounds[filled])
+                sketch[filled] = join_hashes(sketch[filled], least)
+            yield pa.record_batch([*batch.columns, pa.array(sketch.view(np.int64))], [*batch.schema.names, "sketch"])
 
     sketched = chosen.mapInArrow(sketch, "doc_id long, text string, toxic boolean, sketch long")
     return write_once(sketched.dropDuplicates(["sketch", "toxic"]).drop("sketch"), "labelled")

@@ -215,13 +215,22 @@ def test_terms_that_clean_texts_quote_are_learned(spark):
     rng = random.Random(6)
     docs = []
     for i in range(200):
-        words = [rng.choice(["stone", "river", "cloud", "meadow", "lantern"]) for _ in range(30)]
+        words = ["".join(rng.choices("abcdef", k=7)) for _ in range(30)]
         docs.append((i, " ".join(words + (["you", "grobnik"] if i % 4 == 0 else ['"grobnik"'] if i % 4 == 1 else []))))
     labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(200)], "doc_id long, toxic int")
     found = toxicity.score_toxicity(spark.createDataFrame(docs, SCHEMA), labels).collect()
     assert all((r.score >= 0.7) == (r.doc_id % 4 == 0) for r in found)
 
 
+def test_labelled_texts_that_share_words_are_all_learned_from(spark):
+    common = " ".join(f"common{i}" for i in range(8))
+    docs = [(i, common + "".join(f" own{i}x{k}" for k in range(24))) for i in range(100)]
+    labels = spark.createDataFrame([(i, i % 2) for i in range(110)], "doc_id long, toxic int")
+    copies = [(i, docs[0][1]) for i in range(100, 110, 2)]
+    rows = toxicity.training_rows(spark.createDataFrame(docs + copies, SCHEMA), labels)
+    assert 97 <= rows.count() <= 100
+
+
 def test_rarer_terms_with_a_common_beginning_stay():
     """Invented insults stand for real ones."""
     counts = Counter()
