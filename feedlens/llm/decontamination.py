@@ -2,11 +2,14 @@
 
 The items form an inverted index with BM25 weights, cut into blocks of items
 that each know the greatest weight of every term. Every passage of every
-document is a query. A block is scored only where the sum of its maxima over the
-passage reaches the threshold, so most passages touch no posting at all. Terms
-that many items share are frequent in passages too, so all of them together count
-as no more than the block's items can gain from them. What is retrieved is then
-verified by its overlap with the item's question and answer.
+document is a query. What is retrieved is verified by its overlap with the item's
+question and answer, and each item's threshold is the least score that a passage
+with enough overlap can have.
+
+A block is scored only where the sum of its maxima over the passage reaches a
+threshold, so most passages touch no posting at all. Terms that many items share
+are frequent in passages too, so they are not looked up, and an item's threshold is
+lowered by all that it can gain from them, which is half of it at most.
 """
 
 from __future__ import annotations
@@ -32,12 +35,9 @@ BLOCK_ITEMS, INDEX_ITEMS = 16, 20_000
 #: Pairs of a passage and an item that are scored at once.
 SCORED_TOGETHER = 1_000_000
 
-#: Terms in more than this share of the items are common.
+#: Terms in more than this share of the items are common, unless an item consists mostly of them.
 COMMON = 0.05
 
-#: Share of an item's own BM25 score that a passage must reach.
-LEAST_SCORE = 0.5
-
 #: Shares of the word runs of question and answer that show a leak together, and of the question alone.
 LEAST_OVERLAP, QUESTION_ALONE = 0.5, 0.8
 RUN = 3
@@ -48,7 +48,10 @@ _SENTENCE_END = re.compile(r"(?<=[.!?])\s+")
 class Index(NamedTuple):
     """Postings by term: ``items`` and ``weights`` from ``starts[t]`` to ``starts[t + 1]``.
 
-    ``shared`` is what an item gains from all common terms, ``gains`` the most in a block.
+    ``least`` is the score that a match of an item has at least, ``needed`` what
+    of it must come from terms that are not common, and ``bounds`` the least ``needed`` in a block.
+    ``by_item`` sorts the postings by item, from ``opens[i]`` to ``opens[i + 1]``; ``posted`` has their terms, ``asked`` tells those of
+    question words, of which a match lacks ``lacking`` at most.
     """
 
     ids: list[int]
@@ -58,10 +61,16 @@ class Index(NamedTuple):
     weights: np.ndarray
     maxima: np.ndarray
     common: np.ndarray
-    shared: np.ndarray
-    gains: np.ndarray
-    questions: list[list[str]]
-    answers: list[list[str]]
+    least: np.ndarray
+    needed: np.ndarray
+    bounds: np.ndarray
+    by_item: np.ndarray
+    opens: np.ndarray
+    asked: np.ndarray
+    lacking: np.ndarray
+    posted: np.ndarray
+    questions: tuple[list[str], ...]
+    answers: tuple[list[str], ...]
     passage: int
 
 
@@ -71,6 +80,20 @@ def _words(text: str) -> list[str]:
     return [words[code] for code in codes if words[code]]
 
 
+def _runs(words: list[str], size: int) -> set[tuple[str, ...]]:
+    return {tuple(words[i : i + size]) for i in range(len(words) - size + 1)}
+
+
+def _most_missing(part: list[str], weights: dict[str, float], overlap: float) -> float:
+    """The most weight that a passage can lack which holds this share of the part's word runs.
+
+    Each word that it lacks costs a run at least, and a run that it holds has a word.
+    """
+    own = sorted((weights[word] for word in set(part)), reverse=True)
+    runs = len(_runs(part, min(RUN, len(part)))) if part else 0
+    return sum(own[: max(0, min(int((1 - overlap) * runs + 1e-9), len(own) - 1))])
+
+
 def build_index(items: list[tuple[int, str]]) -> Index:
     """Index items ``(id, text)`` by BM25, each item's weights scaled to a sum of 1.
 
@@ -79,6 +102,7 @@ def build_index(items: list[tuple[int, str]]) -> Index:
     texts = [_SENTENCE_END.split(text.strip()) for _, text in items]
     questions = [_words(" ".join(parts[:-1] or parts)) for parts in texts]
     answers = [_words(parts[-1]) if len(parts) > 1 else [] for parts in texts]
+    questions, answers = zip(*((q, a) if q else (a, q) for q, a in zip(questions, answers, strict=True)), strict=True)
     held = [q + a for q, a in zip(questions, answers, strict=True)]
     terms = sorted({word for words in held for word in words})
     number = {term: i for i, term in enumerate(terms)}
@@ -92,53 +116,78 @@ def build_index(items: list[tuple[int, str]]) -> Index:
     df = np.bincount(term, minlength=len(terms))
     weight = weight * np.log1p((len(items) - df + 0.5) / (df + 0.5))[term]
     weight /= np.bincount(item, weight, minlength=len(items))[item]
-    # items that gain alike from common terms share a block, so that its bounds are tight
-    common = np.append(df > COMMON * len(items), False)
-    gain = np.bincount(item, weight * common[term], minlength=len(items))
-    order = np.argsort(gain, kind="stable")
+    common = df > COMMON * len(items)
+    least = np.zeros(len(items))
+    by_item = np.argsort(item, kind="stable")
+    opens = np.concatenate([[0], np.cumsum(np.bincount(item, minlength=len(items)))])
+    asked, lacking = np.zeros(len(term), bool), np.zeros(len(items), np.int64)
+    for i, own in enumerate(np.split(by_item, opens[1:-1])):
+        weights = dict(zip((terms[t] for t in term[own].tolist()), weight[own].tolist(), strict=True))
+        question, answer = questions[i], answers[i]
+        asked[own] = np.isin(term[own], [number[word] for word in question])
+        lacking[i] = int((1 - LEAST_OVERLAP) * len(_runs(question, min(RUN, len(question)))) + 1e-9)
+        alone = sum(weights[word] for word in set(question)) - _most_missing(question, weights, QUESTION_ALONE)
+        both = 1 - _most_missing(question, weights, LEAST_OVERLAP) - _most_missing(answer, weights, LEAST_OVERLAP)
+        least[i] = min(alone, max(both, min(weights.values()))) - 1e-9
+    needed = least - np.bincount(item, weight * common[term], minlength=len(items))
+    common = np.append(common, False)
+    # items that need alike share a block, so that its bounds are tight
+    order = np.argsort(needed, kind="stable")
     block = np.empty(len(items), np.int64)
     block[order] = np.arange(len(items)) // BLOCK_ITEMS
     maxima = np.zeros(((len(items) - 1) // BLOCK_ITEMS + 1, len(terms) + 1))
     np.maximum.at(maxima, (block[item], term), weight)
-    gains = gain[order][np.minimum(np.arange(1, len(maxima) + 1) * BLOCK_ITEMS, len(items)) - 1]
+    bounds = needed[order][::BLOCK_ITEMS]
     starts = np.concatenate([[0], np.cumsum(df)])
     ids = [item_id for item_id, _ in items]
     longest = max(map(len, held), default=0)
-    return Index(ids, pa.array(terms, pa.string()), starts, item, weight, maxima, common, gain, gains, questions, answers, longest)
+    return Index(
+        ids, pa.array(terms, pa.string()), starts, item, weight, maxima, common, least, needed, bounds,
+        by_item, opens, asked, lacking, term, questions, answers, longest,
+    )
 
 
-def _candidates(index: Index, term: np.ndarray, start: np.ndarray, end: np.ndarray) -> Iterator[tuple[int, int]]:
-    """``(passage, item)`` wherever the passage of ``term`` from ``start`` to ``end`` may reach the least score.
+def _candidates(index: Index, term: np.ndarray, start: np.ndarray, end: np.ndarray) -> Iterator[tuple[int, int, float]]:
+    """``(passage, item, score)`` wherever the passage of ``term`` from ``start`` to ``end`` has the least score.
 
-    Looks at the rare terms only and adds what an item can gain from common ones.
+    Looks at the rare terms first, and at all terms of the items that these leave.
     """
     rare = np.flatnonzero(~index.common[term] & (term < len(index.terms)))
     low, high = np.searchsorted(rare, start), np.searchsorted(rare, end)
-    least = LEAST_SCORE - 1e-6
     hopeful = np.zeros(len(start), bool)
-    for maxima, gain in zip(index.maxima, index.gains, strict=True):
+    for maxima, bound in zip(index.maxima, index.bounds, strict=True):
         sums = np.concatenate([[0], np.cumsum(maxima[term[rare]])])
-        hopeful |= sums[high] - sums[low] + gain >= least
+        hopeful |= sums[high] - sums[low] >= bound - 1e-6
     step = max(1, SCORED_TOGETHER // len(index.ids))
     chosen = np.flatnonzero(hopeful)
     for passages in (chosen[at : at + step] for at in range(0, len(chosen), step)):
-        sizes = high[passages] - low[passages]
-        at = np.repeat(low[passages] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
-        held = np.unique(np.repeat(np.arange(len(passages)), sizes) * len(index.terms) + term[rare[at]])
-        passage, own = held // len(index.terms), held % len(index.terms)
+        sizes = end[passages] - start[passages]
+        at = np.repeat(start[passages] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+        row, known = np.repeat(np.arange(len(passages)), sizes), term[at] < len(index.terms)
+        held = np.unique(row[known] * len(index.terms) + term[at[known]])
+        passage, own = np.divmod(held, len(index.terms))
+        passage, own = passage[~index.common[own]], own[~index.common[own]]
         sizes = index.starts[own + 1] - index.starts[own]
         at = np.repeat(index.starts[own] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
         cells = np.repeat(passage, sizes) * len(index.ids) + index.items[at]
         scores = np.bincount(cells, index.weights[at], minlength=len(passages) * len(index.ids)).reshape(len(passages), -1)
-        for k, item in np.argwhere(scores + index.shared >= least).tolist():
-            yield int(passages[k]), item
+        pairs = np.argwhere(scores >= index.needed - 1e-6)
+        for row, item in (part.T for part in np.array_split(pairs, len(pairs) * index.passage // SCORED_TOGETHER + 1) if len(part)):
+            sizes = index.opens[item + 1] - index.opens[item]
+            at = index.by_item[np.repeat(index.opens[item] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())]
+            pair, key = np.repeat(np.arange(len(item)), sizes), np.repeat(row, sizes) * len(index.terms) + index.posted[at]
+            found = held[np.minimum(np.searchsorted(held, key), len(held) - 1)] == key
+            score = np.bincount(pair, index.weights[at] * found, minlength=len(item))
+            lacking = np.bincount(pair, index.asked[at] & ~found, minlength=len(item))
+            good = (score >= index.least[item] - 1e-6) & (lacking <= index.lacking[item])
+            yield from zip(passages[row[good]].tolist(), item[good].tolist(), score[good].tolist(), strict=True)
 
 
 def _overlap(part: list[str], passage: list[str]) -> float:
     """Share of the part's word runs that the passage holds."""
     size = min(RUN, len(part))
-    runs = lambda words: {tuple(words[i : i + size]) for i in range(len(words) - size + 1)}
-    return len(runs(part) & runs(passage)) / len(runs(part)) if part else 1.0
+    runs = _runs(part, size)
+    return len(runs & _runs(passage, size)) / len(runs) if part else 1.0
 
 
 def _passages(bounds: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -158,16 +207,12 @@ def search(texts: pa.Array, index: Index) -> Iterator[tuple[int, int, float, flo
     term = pc.fill_null(pc.index_in(words, index.terms), none).to_numpy(zero_copy_only=False)[codes]
     owner, start, end = _passages(bounds, index.passage)
     best: dict[tuple[int, int], tuple[float, float, float]] = {}
-    for passage, item in _candidates(index, term, start, end):
-        own = np.unique(term[start[passage] : end[passage]])
-        at = np.concatenate([np.arange(*index.starts[t : t + 2]) for t in own[own < none]])
-        score = index.weights[at[index.items[at] == item]].sum()
-        if score >= LEAST_SCORE:
-            text = [w for w in words.take(pa.array(codes[start[passage] : end[passage]])).to_pylist() if w]
-            question, answer = _overlap(index.questions[item], text), _overlap(index.answers[item], text)
-            if question >= QUESTION_ALONE or min(question, answer) >= LEAST_OVERLAP:
-                key = int(owner[passage]), item
-                best[key] = max(best.get(key, (0.0, 0.0, 0.0)), (float(score), question, answer))
+    for passage, item, score in _candidates(index, term, start, end):
+        text = [w for w in words.take(pa.array(codes[start[passage] : end[passage]])).to_pylist() if w]
+        question, answer = _overlap(index.questions[item], text), _overlap(index.answers[item], text)
+        if question >= QUESTION_ALONE or min(question, answer) >= LEAST_OVERLAP:
+            key = int(owner[passage]), item
+            best[key] = max(best.get(key, (0.0, 0.0, 0.0)), (score, question, answer))
     for (text, item), found in best.items():
         yield text, item, *found
 

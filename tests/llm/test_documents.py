@@ -189,6 +189,16 @@ def test_leaks_are_found_and_clean_texts_left(spark):
     assert none.where("size(leaks) = 0").count() == len(docs)
 
 
+def test_a_question_without_its_long_answer_is_a_leak(spark):
+    rng = random.Random(8)
+    words = lambda n: " ".join("".join(rng.choices("abcdefghij", k=5)) for _ in range(n))
+    parts = [(words(8) + "?", words(30) + ".") for _ in range(40)]
+    items = spark.createDataFrame([(i, " ".join(part)) for i, part in enumerate(parts)], "item_id long, text string")
+    docs = spark.createDataFrame([(i, f"{words(50)} {question} {words(9)}") for i, (question, _) in enumerate(parts)], SCHEMA)
+    found = decontamination.find_leaks(docs, items).collect()
+    assert [(r.doc_id, [x.item_id for x in r.leaks]) for r in found] == [(i, [i]) for i in range(40)]
+
+
 def test_toxicity_learns_terms_and_reads_context(spark):
     """Invented insults stand for real ones."""
     rng = random.Random(5)
