@@ -42,6 +42,9 @@ COMMON = 0.05
 LEAST_OVERLAP, QUESTION_ALONE = 0.5, 0.8
 RUN = 3
 
+#: A question with fewer words is no leak alone, unless the passage has this share of the item's score.
+LONE_WORDS, SHORT_SCORE = 5, 0.5
+
 _SENTENCE_END = re.compile(r"(?<=[.!?])\s+")
 
 
@@ -127,8 +130,13 @@ def build_index(items: list[tuple[int, str]]) -> Index:
         asked[own] = np.isin(term[own], [number[word] for word in question])
         lacking[i] = int((1 - LEAST_OVERLAP) * len(_runs(question, min(RUN, len(question)))) + 1e-9)
         alone = sum(weights[word] for word in set(question)) - _most_missing(question, weights, QUESTION_ALONE)
+        if len(question) < LONE_WORDS:
+            alone = max(alone, SHORT_SCORE)
         both = 1 - _most_missing(question, weights, LEAST_OVERLAP) - _most_missing(answer, weights, LEAST_OVERLAP)
         least[i] = min(alone, max(both, min(weights.values()))) - 1e-9
+        frequent = own[np.argsort(-df[term[own]], kind="stable")]
+        gained = np.cumsum(weight[frequent] * common[term[frequent]])
+        common[term[frequent[gained > least[i] / 2]]] = False
     needed = least - np.bincount(item, weight * common[term], minlength=len(items))
     common = np.append(common, False)
     # items that need alike share a block, so that its bounds are tight
@@ -210,7 +218,8 @@ def search(texts: pa.Array, index: Index) -> Iterator[tuple[int, int, float, flo
     for passage, item, score in _candidates(index, term, start, end):
         text = [w for w in words.take(pa.array(codes[start[passage] : end[passage]])).to_pylist() if w]
         question, answer = _overlap(index.questions[item], text), _overlap(index.answers[item], text)
-        if question >= QUESTION_ALONE or min(question, answer) >= LEAST_OVERLAP:
+        alone = question >= QUESTION_ALONE and (len(index.questions[item]) >= LONE_WORDS or score >= SHORT_SCORE)
+        if alone or min(question, answer) >= LEAST_OVERLAP:
             key = int(owner[passage]), item
             best[key] = max(best.get(key, (0.0, 0.0, 0.0)), (score, question, answer))
     for (text, item), found in best.items():

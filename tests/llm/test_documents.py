@@ -199,6 +199,13 @@ def test_a_question_without_its_long_answer_is_a_leak(spark):
     assert [(r.doc_id, [x.item_id for x in r.leaks]) for r in found] == [(i, [i]) for i in range(40)]
 
 
+def test_one_item_is_searched_among_unrelated_texts(spark):
+    docs = spark.createDataFrame([(0, "nothing of it here"), (1, "so which river is the longest? the nile.")], SCHEMA)
+    items = spark.createDataFrame([(7, "Which river is the longest? The Nile.")], "item_id long, text string")
+    found = decontamination.find_leaks(docs, items).collect()
+    assert {r.doc_id: [x.item_id for x in r.leaks] for r in found} == {0: [], 1: [7]}
+
+
 def test_toxicity_learns_terms_and_reads_context(spark):
     """Invented insults stand for real ones."""
     rng = random.Random(5)
