@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from feedlens.llm import (
     decontamination,
+    exact_duplicates,
     language,
     near_duplicates,
     packing,
@@ -18,7 +19,7 @@ from feedlens.llm import (
     warc,
 )
 from feedlens.session import scratch_dir
-from feedlens.sources.tables import read_table
+from feedlens.sources.tables import read_table, table_path
 
 
 def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -93,3 +94,8 @@ def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     """What is left of every document without passages of 13 words that an earlier one holds."""
     left = substring_dedup.drop_repeated_passages(read_table(spark, base_dir, "documents"))
     return left.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def exact_copies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of documents with the very same text, and which of them to keep."""
+    return exact_duplicates.exact_duplicates(spark, table_path(base_dir, "documents"))
