@@ -11,6 +11,7 @@ from feedlens.llm import (
     language,
     near_duplicates,
     packing,
+    ranked_search,
     secrets,
     substring_dedup,
     token_counts,
@@ -99,3 +100,8 @@ def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
 def exact_copies(spark: SparkSession, base_dir: str) -> DataFrame:
     """Groups of documents with the very same text, and which of them to keep."""
     return exact_duplicates.exact_duplicates(spark, table_path(base_dir, "documents"))
+
+
+def benchmark_search(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten documents that match the words of each benchmark item best."""
+    return ranked_search.rank_documents(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "benchmark"))
