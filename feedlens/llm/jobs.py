@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.llm import (
+    conversation_trie,
     decontamination,
     exact_duplicates,
     language,
@@ -105,3 +106,9 @@ def exact_copies(spark: SparkSession, base_dir: str) -> DataFrame:
 def benchmark_search(spark: SparkSession, base_dir: str) -> DataFrame:
     """The ten documents that match the words of each benchmark item best."""
     return ranked_search.rank_documents(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "benchmark"))
+
+
+def shared_openings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The prefix tree of conversations whose first 0 to 3 turns are those of the first in their group of 20."""
+    turns = read_table(spark, base_dir, "conversations")
+    return conversation_trie.conversation_trie(turns, "conv_id - conv_id % 20", "crc32(string(conv_id)) % 4")
