@@ -79,7 +79,8 @@ def _openings(turns: DataFrame, base_of: str, n_head: str) -> DataFrame:
     """
     turn_id = F.unhex(F.sha2(F.concat(F.length("role").cast("string"), F.lit(":"), "role", "text"), 256))
     words = F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")).cast("long")
-    placed = ordinals(turns.select("conv_id", "turn", turn_id.alias("turn_id"), words.alias("words")), ["conv_id"], ["turn", "turn_id"], "at")
+    named = write_once(turns.select("conv_id", "turn", turn_id.alias("turn_id"), words.alias("words")), "named-turns")
+    placed = ordinals(named, ["conv_id"], ["turn", "turn_id"], "at")
     kinds = ", ".join(f"{name} long" for name in SUMS)
     weighed = placed.select("conv_id", "at", "turn_id", "words").mapInArrow(_weigh, f"conv_id long, at int, turn_id binary, words long, {kinds}")
     weighed = write_once(weighed.withColumn("block", F.floor(F.col("at") / BLOCK_TURNS)), "turns")

@@ -3,7 +3,8 @@
 Fixed patterns find keys of known shapes. Beyond them, every text is read as
 assignments of names to literals: constants are carried along, also through
 concatenation, and a literal is scored by how sensitive the name is that it
-ends up under and by how random it looks.
+ends up under and by how random it looks. A constant keeps references to its
+parts, never its joined text, so time and memory follow the length of the text.
 """
 
 from __future__ import annotations
@@ -41,11 +42,16 @@ _ASSIGN = re.compile(
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 _HEX = re.compile(r"[0-9a-f]{32,}")
 
-_TERM = r"""(?:"(?:[^"\\\n]|\\.)*+"|'(?:[^'\\\n]|\\.)*+'|`[^`\n]*+`|[\w$+/=.@!%^&*~-]++)"""
+_QUOTED = r'''"""(?:[^"\\]|\\.|"(?!""))*+"""|"(?:[^"\\\n]|\\.)*+"|\'(?:[^'\\\n]|\\.)*+\'|`[^`\n]*+`'''
+_TERM = rf"""(?:{_QUOTED}|[\w$+/=.@!%^&*~-]++)"""
+#: What stands between a name and the equals sign before a quoted value: ``: str``, ``: &'static str``, ``: Optional[str]``.
+_TYPE = r"""(?::[ \t]*+&?(?:'\w++[ \t]++)?[A-Za-z_][\w.]*+(?:[\[<][^\n=\[<>\]]*+[\]>])?\??[ \t]*+(?==[ \t]*+["'`]))?"""
 _NAMED = re.compile(
     r"""(?<![\w$.:>-])([A-Za-z_$][\w$]*+(?:(?:\.|->|::|-)[A-Za-z_$][\w$]*+)*+)["'`]?\]?[ \t]*+"""
-    rf"""(?::=|=>|=(?!=)|:(?!:))[ \t]*+({_TERM}(?:[ \t]*+\+[ \t]*+{_TERM})*+)"""
+    rf"""{_TYPE}(?::=|=>|=(?!=)|:(?!:))[ \t]*+({_TERM}(?:[ \t]*+\+[ \t]*+{_TERM})*+)"""
 )
+#: A name and its value as two attributes of one element.
+_ATTRIBUTES = re.compile(r"""(?i)\b(?:key|name|id)=(["'])([\w.:-]++)\1\s++(?:value|content)=(["'])([^"'<>\n]*+)\3""")
 _TERMS = re.compile(_TERM)
 _NAME_PARTS = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 
@@ -57,7 +63,7 @@ SENSITIVE = {
 }
 #: Parts that say the value only describes a secret.
 HARMLESS = {"name", "path", "file", "url", "uri", "id", "type", "length", "size", "count", "field", "public", "hint", "label"}
-_PLACEHOLDER = re.compile(r"(?i)example|change.?me|placeholder|redacted|your[_-]|dummy|x{4}|\*{3}|^[$<{%]|^(.)\1*$")
+_PLACEHOLDER = re.compile(r"(?i)example|change.?me|placeholder|redacted|your[_-]|dummy|x{4}|\*{3}|^[$<{%]")
 THRESHOLD = 0.5
 
 
@@ -78,34 +84,85 @@ def name_score(name: str) -> float:
     return 0.0 if HARMLESS & set(parts[-1:]) else max((SENSITIVE.get(part, 0.0) for part in parts), default=0.0)
 
 
-def literal_score(value: str) -> float:
-    """From 0 to 1, how much a value looks chosen at random."""
-    if len(value) < 8 or any(c.isspace() for c in value) or _PLACEHOLDER.search(value):
-        return 0.0
-    entropy = -sum(n / len(value) * math.log2(n / len(value)) for n in Counter(value).values())
-    kinds = sum(any(test(c) for c in value) for test in (str.islower, str.isupper, str.isdigit, lambda c: not c.isalnum()))
-    return min(1.0, entropy / 4) * (1.0 if kinds > 1 and any(c.isdigit() for c in value) else 0.5)
+class Value:
+    """What a name stands for: literals in the text and values of other names, and how random it all looks."""
+
+    def __init__(self, parts: list[Span | Value]):
+        self.parts = parts
+        self.length, self.shares, self.plain = -1.0, {}, False
+
+    def measure(self, text: str) -> None:
+        """Find length, share of each character and whether it only stands in for a secret; of every part once."""
+        waiting = [self]
+        while waiting:
+            value = waiting[-1]
+            unknown = [part for part in value.parts if isinstance(part, Value) and part.length < 0]
+            if unknown and value.length < 0:
+                waiting += unknown
+                continue
+            waiting.pop()
+            if value.length < 0:
+                value._join(text)
+
+    def _join(self, text: str) -> None:
+        counts: Counter[str] = Counter()
+        for part in self.parts:
+            if isinstance(part, Value):
+                counts.update({c: share * part.length for c, share in part.shares.items()})
+                self.plain |= part.plain
+            else:
+                literal = text[part.start : part.end]
+                counts.update(literal)
+                self.plain |= bool(_PLACEHOLDER.search(literal))
+        length = sum(counts.values())
+        self.shares = {c: n / length for c, n in counts.items() if n}
+        self.length = min(length, 1e9)
+
+    def score(self) -> float:
+        """From 0 to 1, how much the value looks chosen at random."""
+        if self.length < 8 or self.plain or len(self.shares) == 1 or any(c.isspace() for c in self.shares):
+            return 0.0
+        entropy = -sum(share * math.log2(share) for share in self.shares.values())
+        kinds = sum(any(test(c) for c in self.shares) for test in (str.islower, str.isupper, str.isdigit, lambda c: not c.isalnum()))
+        return min(1.0, entropy / 4) * (1.0 if kinds > 1 and any(c.isdigit() for c in self.shares) else 0.5)
+
+
+def _assignments(text: str) -> Iterator[tuple[str, Value]]:
+    """Names and their values, in the order of the text."""
+    constants: dict[str, Value] = {}
+    for match in _NAMED.finditer(text):
+        parts: list[Span | Value] = []
+        for term in _TERMS.finditer(text, *match.span(2)):
+            if term[0][0] in "\"'`":
+                quotes = 3 if len(term[0]) > 5 and term[0].startswith('"""') else 1
+                parts.append(Span(LITERAL, term.start() + quotes, term.end() - quotes))
+            elif term[0].strip("+"):
+                parts.append(constants.get(term[0]) or Span(LITERAL, *term.span()))
+        constants[match[1]] = Value(parts)
+        yield match[1], constants[match[1]]
+    for match in _ATTRIBUTES.finditer(text):
+        yield match[2], Value([Span(LITERAL, *match.span(4))])
 
 
 def assigned_spans(text: str) -> list[Span]:
     """Literals that end up under a sensitive name, wherever in the text they stand."""
     if "=" not in text and ":" not in text:
         return []
-    constants: dict[str, tuple[str, list[Span]]] = {}
     found: dict[Span, None] = {}
-    for match in _NAMED.finditer(text):
-        value, parts = "", []
-        for term in _TERMS.finditer(text, *match.span(2)):
-            if term[0][0] in "\"'`":
-                literal = term[0][1:-1], [Span(LITERAL, term.start() + 1, term.end() - 1)]
-            elif term[0].strip("+") == "":
-                continue
-            else:
-                literal = constants.get(term[0], (term[0], [Span(LITERAL, *term.span())]))
-            value, parts = value + literal[0], parts + literal[1]
-        constants[match[1]] = value, parts
-        if (sensitive := name_score(match[1])) and sensitive * literal_score(value) >= THRESHOLD:
-            found.update(dict.fromkeys(parts))
+    told: set[int] = set()
+    values = []  # kept alive, so that no two share an id
+    for name, value in _assignments(text):
+        values.append(value)
+        if not (sensitive := name_score(name)):
+            continue
+        value.measure(text)
+        reached = [value] if sensitive * value.score() >= THRESHOLD else []
+        while reached:
+            value = reached.pop()
+            if id(value) not in told:
+                told.add(id(value))
+                found.update((part, None) for part in value.parts if isinstance(part, Span))
+                reached += (part for part in value.parts if isinstance(part, Value))
     return list(found)
 
 

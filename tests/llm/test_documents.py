@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 from collections import Counter
 
 import pytest
@@ -165,6 +166,28 @@ def test_secrets_follow_names_and_constants():
     assert "Zt5" not in secrets.redact(text) and 'user = "abcdefgh1"' in secrets.redact(text)
 
 
+def test_secrets_are_found_behind_types_and_in_markup():
+    """All credentials here are made up for the test."""
+    lines = [
+        'password: str = "q8Zt5Lw0"', "const dbPassword: string = 'Nn3vB7xY';", 'let api_secret: &\'static str = "s9dK3jLq1";',
+        'token: Optional[str] = "t7Gh2kPz9"', 'passphrase="""w4Rt6yUi8"""', '<add key="db-password" value="k2Lm4nBv6"/>',
+    ]
+    text = "\n".join(lines)
+    found = {text[s.start : s.end] for s in secrets.secret_spans(text)}
+    for value in ("q8Zt5Lw0", "Nn3vB7xY", "s9dK3jLq1", "t7Gh2kPz9", "w4Rt6yUi8", "k2Lm4nBv6"):
+        assert any(value in span for span in found), value
+
+
+def test_constants_that_join_themselves_cost_little():
+    """Made-up text whose constant would double in length on each line, and long chains of references."""
+    begun = time.monotonic()
+    doubled = 'a = "q8Zt5Lw0"\n' + "a = a + a\n" * 20_000 + "password = a\n"
+    assert [doubled[s.start : s.end] for s in secrets.secret_spans(doubled)] == ["q8Zt5Lw0"]
+    grown = 'token = "q8Zt5Lw0"\n' + "".join(f"token = token + '{i:x}Zk'\n" for i in range(20_000))
+    assert len(secrets.secret_spans(grown)) == 20_001
+    assert time.monotonic() - begun < 20
+
+
 def test_fixed_secret_patterns_are_leftmost():
     """All credentials here are made up for the test."""
     spans = lambda text: [tuple(s) for s in secrets.secret_spans(text)]
