@@ -40,10 +40,9 @@ COMMON = 0.05
 
 #: Shares of the word runs of question and answer that show a leak together, and of the question alone.
 LEAST_OVERLAP, QUESTION_ALONE = 0.5, 0.8
-RUN = 3
 
-#: A question with fewer words is no leak alone, unless the passage has this share of the item's score.
-LONE_WORDS, SHORT_SCORE = 5, 0.5
+#: Words of a run. A question or answer with fewer is too common to show anything, so it is joined to the other.
+RUN = 3
 
 _SENTENCE_END = re.compile(r"(?<=[.!?])\s+")
 
@@ -105,7 +104,8 @@ def build_index(items: list[tuple[int, str]]) -> Index:
     texts = [_SENTENCE_END.split(text.strip()) for _, text in items]
     questions = [_words(" ".join(parts[:-1] or parts)) for parts in texts]
     answers = [_words(parts[-1]) if len(parts) > 1 else [] for parts in texts]
-    questions, answers = zip(*((q, a) if q else (a, q) for q, a in zip(questions, answers, strict=True)), strict=True)
+    parts = [(q, a) if min(len(q), len(a)) >= RUN else (q + a, []) for q, a in zip(questions, answers, strict=True)]
+    questions, answers = zip(*parts, strict=True)
     held = [q + a for q, a in zip(questions, answers, strict=True)]
     terms = sorted({word for words in held for word in words})
     number = {term: i for i, term in enumerate(terms)}
@@ -128,11 +128,9 @@ def build_index(items: list[tuple[int, str]]) -> Index:
         weights = dict(zip((terms[t] for t in term[own].tolist()), weight[own].tolist(), strict=True))
         question, answer = questions[i], answers[i]
         asked[own] = np.isin(term[own], [number[word] for word in question])
-        lacking[i] = int((1 - LEAST_OVERLAP) * len(_runs(question, min(RUN, len(question)))) + 1e-9)
+        lacking[i] = int((1 - (LEAST_OVERLAP if answer else QUESTION_ALONE)) * len(_runs(question, min(RUN, len(question)))) + 1e-9)
         alone = sum(weights[word] for word in set(question)) - _most_missing(question, weights, QUESTION_ALONE)
-        if len(question) < LONE_WORDS:
-            alone = max(alone, SHORT_SCORE)
-        both = 1 - _most_missing(question, weights, LEAST_OVERLAP) - _most_missing(answer, weights, LEAST_OVERLAP)
+        both = 1 - _most_missing(question, weights, LEAST_OVERLAP) - _most_missing(answer, weights, LEAST_OVERLAP) if answer else 1
         least[i] = min(alone, max(both, min(weights.values()))) - 1e-9
         frequent = own[np.argsort(-df[term[own]], kind="stable")]
         gained = np.cumsum(weight[frequent] * common[term[frequent]])
@@ -192,10 +190,10 @@ def _candidates(index: Index, term: np.ndarray, start: np.ndarray, end: np.ndarr
 
 
 def _overlap(part: list[str], passage: list[str]) -> float:
-    """Share of the part's word runs that the passage holds."""
+    """Share of the part's word runs that the passage holds; nothing of an absent part."""
     size = min(RUN, len(part))
     runs = _runs(part, size)
-    return len(runs & _runs(passage, size)) / len(runs) if part else 1.0
+    return len(runs & _runs(passage, size)) / len(runs) if part else 0.0
 
 
 def _passages(bounds: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -218,8 +216,8 @@ def search(texts: pa.Array, index: Index) -> Iterator[tuple[int, int, float, flo
     for passage, item, score in _candidates(index, term, start, end):
         text = [w for w in words.take(pa.array(codes[start[passage] : end[passage]])).to_pylist() if w]
         question, answer = _overlap(index.questions[item], text), _overlap(index.answers[item], text)
-        alone = question >= QUESTION_ALONE and (len(index.questions[item]) >= LONE_WORDS or score >= SHORT_SCORE)
-        if alone or min(question, answer) >= LEAST_OVERLAP:
+        short = len(index.questions[item]) < RUN and len(text) > len(index.questions[item])
+        if question >= QUESTION_ALONE and not short or min(question, answer) >= LEAST_OVERLAP:
             key = int(owner[passage]), item
             best[key] = max(best.get(key, (0.0, 0.0, 0.0)), (score, question, answer))
     for (text, item), found in best.items():
@@ -231,7 +229,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     ``leaks`` is an array of ``item_id, score, question, answer``, the BM25 score
     and overlaps from 0 to 1. Other columns of ``docs`` are kept. A null or empty
-    text holds nothing, and items without words are ignored. Large benchmarks
+    text holds nothing, and items without words are ignored. An item of one or two
+    words is held only by a text that says nothing else. Large benchmarks
     are searched in several indexes of bounded size, one after another.
     """
     docs = docs.drop("leaks").withColumn("text", F.col("text").cast("string"))

@@ -229,6 +229,23 @@ def test_one_item_is_searched_among_unrelated_texts(spark):
     assert {r.doc_id: [x.item_id for x in r.leaks] for r in found} == {0: [], 1: [7]}
 
 
+def test_short_and_half_known_items_mark_no_clean_text(spark):
+    """Half of a lone sentence, common words and the words of a short question are no leak."""
+    rng = random.Random(4)
+    word = lambda: "".join(rng.choices("abcdefghij", k=5))
+    lone = [" ".join(word() for _ in range(12)) for _ in range(40)]
+    items = [*enumerate(f"{text}." for text in lone), (50, "Yes."), (51, "Who won? France."), (52, "Not sure")]
+    filler = lambda: " ".join(word() for _ in range(20))
+    clean = [f"{filler()} {' '.join(text.split()[2:9])} {filler()}" for text in lone]
+    clean += ["oh yes of course", "nobody knows who won the long match in the rain", "i am not sure of it", "who won it, france or spain"]
+    leaked = [(f"{filler()} {text} {filler()}", i) for i, text in enumerate(lone)]
+    leaked += [("yes", 50), ("who won? france!", 51), (f"{filler()} who won france", 51), ("not sure...", 52)]
+    docs = [*enumerate(clean), *((100 + i, text) for i, (text, _) in enumerate(leaked))]
+    found = decontamination.find_leaks(spark.createDataFrame(docs, SCHEMA), spark.createDataFrame(items, "item_id long, text string"))
+    marked = {(r.doc_id, x.item_id) for r in found.collect() for x in r.leaks}
+    assert marked == {(100 + i, item) for i, (_, item) in enumerate(leaked)}
+
+
 def test_toxicity_learns_terms_and_reads_context(spark):
     """Invented insults stand for real ones."""
     rng = random.Random(5)
