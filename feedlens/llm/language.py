@@ -13,7 +13,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlens.llm.words import bare_words, slices, split_words
@@ -22,8 +23,8 @@ from feedlens.session import write_once
 #: Labelled texts per language that the letter model is learned from, at most.
 SAMPLE_TEXTS = 1_000
 
-#: Buckets of letter triples, and letters of a word that count.
-TRIPLES, WORD_LETTERS = 1 << 16, 16
+#: Buckets of letter triples.
+TRIPLES = 1 << 16
 
 #: Triples of a text that count as independent evidence, at most.
 INDEPENDENT = 40
@@ -34,25 +35,25 @@ SMOOTHING = 5.0
 
 def _triples(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """``(word, bucket)`` for all letter triples of the words, their ends included."""
-    if not len(words):
-        return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    letters = np.asarray(words.to_numpy(zero_copy_only=False), dtype=f"U{WORD_LETTERS}").view(np.uint32).reshape(len(words), -1)
-    padded = np.pad(letters.astype(np.uint64), ((0, 0), (1, 1)))
-    buckets = (padded[:, :-2] * np.uint64(1_000_003) + padded[:, 1:-1] * np.uint64(8_191) + padded[:, 2:] * np.uint64(131)) % np.uint64(TRIPLES)
-    word, place = np.nonzero(letters)
-    return word, buckets[word, place].astype(np.int64)
+    joined = "\0".join(["", *pc.replace_substring(words, "\0", " ").to_pylist(), ""])
+    letters = np.frombuffer(joined.encode("utf-32-le"), np.uint32).astype(np.uint64)
+    buckets = (letters[:-2] * np.uint64(1_000_003) + letters[1:-1] * np.uint64(8_191) + letters[2:] * np.uint64(131)) % np.uint64(TRIPLES)
+    held = letters[1:-1] != 0
+    return np.cumsum(~held)[held], buckets[held].astype(np.int64)
 
 
 def learn_letters(labelled: DataFrame) -> tuple[list[str], np.ndarray]:
     """Languages and the log probability of each letter triple in them, from ``text, lang``."""
     usable = labelled.where("lang is not null and text is not null").select(F.lower("lang").alias("lang"), F.col("text").cast("string"))
     languages = sorted(row["lang"] for row in usable.select("lang").distinct().collect())  # as many as there are languages
-    chosen = None
-    for language in languages:
-        part = usable.where(F.col("lang") == language).orderBy(F.xxhash64("text")).limit(SAMPLE_TEXTS)
-        chosen = part if chosen is None else chosen.union(part)
-    if chosen is None:
+    if not languages:
         return [], np.zeros((TRIPLES, 0))
+    # the texts with the smallest hashes; only hashes are ranked, and only chosen texts leave the task that read them
+    usable = usable.withColumn("hash", F.xxhash64("text"))
+    ranked = usable.select("lang", "hash").distinct().withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("hash")))
+    last = ranked.where(F.col("rank") <= SAMPLE_TEXTS).groupBy("lang").agg(F.max("hash").alias("last"))
+    chosen = usable.join(F.broadcast(last), "lang").where("hash <= last")  # one row per language
+    chosen = chosen.groupBy("lang", "hash").agg(F.first("text").alias("text")).select("lang", "text")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros((len(languages), TRIPLES))

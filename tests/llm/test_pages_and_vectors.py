@@ -61,3 +61,15 @@ def test_host_and_markup_settle_short_pages(spark):
     assert len(found) == 43 and all(0 < r.probability <= 1 for r in found.values())
     nothing = language.identify_languages(spark.createDataFrame(pages, "page_id long, url string, html string"), labelled.where(F.lit(False)))
     assert nothing.where("language is null").count() == 43
+
+
+def test_every_letter_of_a_text_without_spaces_counts(spark):
+    """Made-up scripts without spaces: pages open alike and differ only far behind."""
+    rng = random.Random(7)
+    run = lambda letters, n: "".join(rng.choices(letters, k=n))
+    labelled = [(run(letters, 300), lang) for _ in range(20) for lang, letters in (("xa", "กขคงจ"), ("xb", "ฉชซญฎ"))]
+    pages = [(i, "http://h/", "ฑฒณดต" * 10 + run("กขคงจ" if i % 2 else "ฉชซญฎ", 100)) for i in range(20)]
+    found = language.identify_languages(
+        spark.createDataFrame(pages, "page_id long, url string, html string"), spark.createDataFrame(labelled, "text string, lang string")
+    )
+    assert {r.page_id: r.text_language for r in found.collect()} == {i: "xa" if i % 2 else "xb" for i in range(20)}
