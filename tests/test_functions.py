@@ -34,24 +34,24 @@ def test_trim_text_strips_control_characters(spark):
 
 def test_parse_pub_date_examples(spark):
     rows = [
-        ("10 Feb 2018 16:37:28 GMT",),
+        ("14 Jun 2021 08:12:45 GMT",),
         ("7 Jun 2025 05:06:07 +0545",),
         ("Sat, 07 Jun 2025 05:06:07 -0330",),
         ("Sun, 08 Jun 2025 00:00:59 UTC",),
         ("Thu, 15 Feb 2018 17:42:14 +0300",),
-        ("foo bar",),
+        ("oak elm",),
         ("Mon, 23 Mar 2026 09:00:00 Europe/Moscow",),
         ("Tue, 10 Mar 2026 09:00:00 America/New_York",),
         ("31 Feb 2026 10:00:00 GMT",),
         ("2026-03-20T23:35:27Z",),
         ("",),
-        (" 10 Feb 2018 16:37:28 GMT",),
-        ("10 Feb 2018 16:37:28 Mars/Base",),
+        (" 14 Jun 2021 08:12:45 GMT",),
+        ("14 Jun 2021 08:12:45 Mars/Base",),
         (None,),
     ]
     got = _one(spark, dates.parse_pub_date("s"), rows)
     want = [
-        (dt.datetime(2018, 2, 10, 16, 37, 28), 0),
+        (dt.datetime(2021, 6, 14, 8, 12, 45), 0),
         (dt.datetime(2025, 6, 6, 23, 21, 7), 345),
         (dt.datetime(2025, 6, 7, 8, 36, 7), -210),
         (dt.datetime(2025, 6, 8, 0, 0, 59), 0),
@@ -87,7 +87,7 @@ def test_json_values_keep_their_text(spark):
 def test_strict_date_parsing_fails_the_job(spark):
     import pytest
 
-    df = spark.createDataFrame([("foo bar",)], "s string")
+    df = spark.createDataFrame([("oak elm",)], "s string")
     with pytest.raises(Exception, match="unparseable pubDate"):
         df.select(dates.parse_pub_date("s", strict=True)).collect()
 
@@ -183,3 +183,13 @@ def test_date_rendering_of_null_is_null(spark):
     df = spark.createDataFrame([(None, None), (None, 60)], "ts timestamp, off int")
     rows = df.select(format_pub_date("ts", "off").alias("r"), time_of_day("ts").alias("t")).collect()
     assert [(r.r, r.t) for r in rows] == [(None, None), (None, None)]
+
+
+def test_json_to_map_takes_one_object_and_keeps_its_numbers(spark):
+    rows = [
+        ('{"a": 1.10, "b": {"c": 2.50, "d": ["1.0", -3e5]}}',), ('\n\t{"a":\n "b", "n": {"x": "y"}}\r\n',), ('{"a":1} {"b":{"c":2}}',),
+        ('{"a":1}] x',), ('{"a":1}} x',), ("{1:2}",), ("{'a':1}",), ('{"a":01}',), ('{"a":NaN}',), ("{}",),
+    ]
+    got = _one(spark, json_to_map("s"), rows)
+    assert got[:2] == [{"a": "1.10", "b": '{"c":2.50,"d":["1.0",-3e5]}'}, {"a": "b", "n": '{"x":"y"}'}]
+    assert got[2:] == [None] * 7 + [{}]
