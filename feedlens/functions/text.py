@@ -62,6 +62,8 @@ def split_words(col: Column | str, pattern: str = WHITESPACE, drop_empty: bool =
     """
     c = _col(col)
     empty = F.array().cast("array<string>")
+    if pattern in _WORDS_OF and drop_empty:
+        return F.regexp_extract_all(c, F.lit(_WORDS_OF[pattern]), 0)
     if pattern in _WORDS_OF:
         first_is_sep = F.substring(c, 1, 1).rlike(f"^{pattern}")
 
@@ -69,7 +71,7 @@ def split_words(col: Column | str, pattern: str = WHITESPACE, drop_empty: bool =
             return (
                 F.when(c == "", F.array(F.lit("")))
                 .when(F.size(words) == 0, empty)
-                .when(first_is_sep & ~F.lit(drop_empty), F.concat(F.array(F.lit("")), words))
+                .when(first_is_sep, F.concat(F.array(F.lit("")), words))
                 .otherwise(words)
             )
 

@@ -119,6 +119,33 @@ def tag_tokens(token_rows: DataFrame, dictionary: DataFrame) -> DataFrame:
     )
 
 
+def _covering_phrases(texts: DataFrame, keys: list[str], col: str, gazetteer: DataFrame) -> DataFrame:
+    """``(keys, sent_pos, token_pos, named)`` for every token that a gazetteer phrase covers.
+
+    ``named`` has the ``phrase`` and ``entity`` of the longest covering phrase, the leftmost
+    of equally long ones, and of all phrases with the same tokens.
+    """
+    by_tokens = gazetteer.select("phrase", "entity", tokens("phrase").alias("pt")).where(F.size("pt") > 0).groupBy("pt")
+    phrases = by_tokens.agg(F.array_sort(F.collect_set(F.struct("phrase", "entity"))).alias("named"))
+    phrase_tokens = bounded(phrases.select("named", F.size("pt").alias("len"), F.posexplode("pt").alias("j", "token")))
+    proposals = tokenize(texts, keys, col).join(phrase_tokens, "token").select(
+        *keys, "sent_pos", (F.col("token_pos") - F.col("j")).alias("start"), "len", "named", "j"
+    )
+    matches = proposals.groupBy(*keys, "sent_pos", "start", "named", "len").agg(F.count_distinct("j").alias("hits")).where("hits = len")
+    covered = matches.select("*", F.explode(F.sequence(F.col("start"), F.col("start") + F.col("len") - 1)).alias("token_pos"))
+    return covered.groupBy(*keys, "sent_pos", "token_pos").agg(F.min_by("named", F.struct(-F.col("len"), "start")).alias("named"))
+
+
+def mentions(df: DataFrame, keys: list[str], col: str, gazetteer: DataFrame) -> DataFrame:
+    """``(keys, sent_pos, phrase, entity)``: the gazetteer phrases that each sentence mentions, each once.
+
+    A phrase is mentioned where a token gets its entity from it, so a name within a
+    longer known name is not. ``keys`` must tell the texts apart.
+    """
+    covered = _covering_phrases(df, keys, col, gazetteer).select(*keys, "sent_pos", "named").distinct()
+    return covered.select(*keys, "sent_pos", F.inline("named"))
+
+
 def tag_entities(df: DataFrame, keys: list[str], col: str, gazetteer: DataFrame) -> DataFrame:
     """``tokenize`` output with ``entity``: that of the longest gazetteer phrase covering each token.
 
@@ -136,26 +163,7 @@ def tag_entities(df: DataFrame, keys: list[str], col: str, gazetteer: DataFrame)
     # texts that share their keys are told apart by a hash
     texts = df.select(*keys, col, F.xxhash64(col).alias("_text"))
     keys_of_text = [*keys, "_text"]
-    phrase_tokens = bounded(
-        gazetteer.select("phrase", "entity", tokens("phrase").alias("pt"))
-        .where(F.size("pt") > 0)
-        .select("phrase", "entity", F.size("pt").alias("len"), F.posexplode("pt").alias("j", "token"))
-    )
-    proposals = tokenize(texts, keys_of_text, col).join(phrase_tokens, "token").select(
-        *keys_of_text, "sent_pos", (F.col("token_pos") - F.col("j")).alias("start"), "phrase", "len", "entity", "j"
-    )
-    matches = (
-        proposals.groupBy(*keys_of_text, "sent_pos", "start", "phrase", "len", "entity")
-        .agg(F.count_distinct("j").alias("hits"))
-        .where(F.col("hits") == F.col("len"))
-    )
-    covered = matches.select(
-        *keys_of_text, "start", "len", "entity",
-        F.explode(F.sequence(F.col("start"), F.col("start") + F.col("len") - 1)).alias("token_pos"),
-    )
-    best = covered.groupBy(*keys_of_text, "token_pos").agg(
-        F.min_by("entity", F.struct((-F.col("len")).alias("neg_len"), F.col("start"))).alias("entity")
-    )
+    best = _covering_phrases(texts, keys_of_text, col, gazetteer).select(*keys_of_text, "token_pos", F.col("named")[0]["entity"].alias("entity"))
     found = best.groupBy(*keys_of_text).agg(F.sort_array(F.collect_list(F.struct("token_pos", "entity"))).alias("_found"))
 
     def up_to(match: Column, i: Column) -> Column:

@@ -37,3 +37,18 @@ def lookup_join(
 ) -> DataFrame:
     """Join ``df`` to a lookup table, broadcasting the lookup only when it is small."""
     return df.join(bounded(lookup, max_rows), on, how)
+
+
+#: Rows with one key from which on its lookup row goes to every task.
+FREQUENT_ROWS = 100_000
+
+
+def join_frequent(df: DataFrame, counted: DataFrame, on: str, n: str) -> DataFrame:
+    """Inner join of ``df`` to ``counted``, which has one row per key ``on`` and the rows ``n`` that ``df`` has with it.
+
+    Frequent keys are few, so their lookup rows go to every task and their rows
+    stay where they are; the others are shuffled. No key fills a task.
+    """
+    often = F.broadcast(counted.where(F.col(n) >= FREQUENT_ROWS))  # at most the rows of df / FREQUENT_ROWS
+    rest = df.join(often, on, "left_anti").join(counted.where(F.col(n) < FREQUENT_ROWS), on)
+    return rest.unionByName(df.join(often, on))

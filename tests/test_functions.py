@@ -25,6 +25,8 @@ def test_split_words_follows_jvm_split(spark):
     assert on_non_word == [["a", "b"], ["", "a"], [""], [], ["caf", "x"], [], ["a", "b", "c"]]
     dropped = _one(spark, text.split_words("s", drop_empty=True), rows[:2])
     assert dropped == [["a", "b"], ["a"]]
+    letters = _one(spark, text.split_words("s", text.NON_WORD_UNICODE, drop_empty=True), [("",), ("--",), (" é, b",)])
+    assert letters == [[], [], ["é", "b"]]
 
 
 def test_trim_text_strips_control_characters(spark):
