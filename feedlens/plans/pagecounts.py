@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedlens.operators.aggregates import partition_profile as profile
+from feedlens.session import write_once
 from feedlens.sources import pagecounts as pc
 from feedlens.sources.tables import read_table
 
@@ -57,6 +58,32 @@ def pagecount_hourly_views(spark: SparkSession, base_dir: str) -> DataFrame:
     return pagecount_ingest(spark, base_dir).groupBy("hour", "project").agg(F.sum("views").alias("views"))
 
 
+def trending_titles(counts: DataFrame, days: int = 7, k: int = 10) -> DataFrame:
+    """The ``k`` titles per project and day whose views most exceed the daily mean of the ``days`` days before.
+
+    ``counts`` has ``hour, project, title, views``. Days without views count as 0, so days
+    too close to the first one are left out. A title has one row per day at
+    most, which bounds what one task sees of it.
+    """
+    day = F.to_date("hour")
+    daily = write_once(
+        counts.groupBy(day.alias("day"), "project", pc.decoded_title("title").alias("title")).agg(F.sum("views").alias("views")), "daily-views"
+    )
+    before = Window.partitionBy("project", "title").orderBy(F.unix_date("day")).rangeBetween(-days, -1)
+    known = daily.withColumn("before", F.coalesce(F.sum("views").over(before), F.lit(0)))
+    first = F.broadcast(daily.agg(F.min("day").alias("first")))  # one row
+    rising = known.join(first).where((F.datediff("day", "first") >= days) & (days * F.col("views") > F.col("before")))
+    best = Window.partitionBy("project", "day").orderBy(F.desc(days * F.col("views") - F.col("before")), "title")
+    usual = F.col("before") / F.lit(days)
+    ranked = rising.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+    return ranked.select("day", "project", "rank", "title", "views", usual.alias("usual"), (F.col("views") - usual).alias("rise"))
+
+
+def pagecount_trending_titles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pages of each wiki project that suddenly draw more views than in the week before, day by day."""
+    return trending_titles(pagecount_ingest(spark, base_dir))
+
+
 def pagecount_top_titles(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` most viewed titles of each project.
 

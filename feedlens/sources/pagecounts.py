@@ -65,6 +65,18 @@ def is_valid(line: Column | str = "line") -> Column:
     return c.rlike(_SHAPE) & views.try_cast("bigint").isNotNull() & size.try_cast("bigint").isNotNull()
 
 
+def decoded_title(title: Column | str = "title") -> Column:
+    """A title with its percent escapes read as UTF-8.
+
+    A title with a ``%`` that starts no escape, or whose bytes are not valid UTF-8, stays as written.
+    """
+    c = F.col(title) if isinstance(title, str) else title
+    pieces = F.regexp_extract_all(c, F.lit("%[0-9A-Fa-f]{2}|[^%]+"), 0)
+    written = F.array_join(F.transform(pieces, lambda p: F.when(p.startswith("%"), F.substring(p, 2, 2)).otherwise(F.hex(p))), "")
+    decoded = F.try_validate_utf8(F.unhex(written).cast("string"))
+    return F.when(c.contains("%") & ~c.rlike("%(?![0-9A-Fa-f]{2})"), F.coalesce(decoded, c)).otherwise(c)
+
+
 def typed_pagecounts(df: DataFrame) -> DataFrame:
     """``(hour, project, title, views, bytes)`` for valid lines; repeats kept."""
     p = fields("line")

@@ -22,7 +22,8 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 def stream_source(base_dir: str, name: str) -> tuple[str, None]:
     """``(path, file glob)`` to read the table ``name`` as a file stream.
 
-    The path matches the table whether it is one file or a folder of part
-    files, so no glob is needed.
+    The path is a pattern that only this table matches, whether it is one file or
+    a folder of part files: the source takes a single file by pattern only.
     """
-    return f"{table_path(base_dir, name)}*", None
+    path = table_path(base_dir, name)
+    return f"{path[:-1]}[{path[-1]}]", None
