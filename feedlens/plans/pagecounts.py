@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from feedlens.functions.dates import utc_date
 from feedlens.operators.aggregates import partition_profile as profile
 from feedlens.session import write_once
 from feedlens.sources import pagecounts as pc
@@ -65,9 +66,8 @@ def trending_titles(counts: DataFrame, days: int = 7, k: int = 10) -> DataFrame:
     too close to the first one are left out. A title has one row per day at
     most, which bounds what one task sees of it.
     """
-    day = F.to_date("hour")
     daily = write_once(
-        counts.groupBy(day.alias("day"), "project", pc.decoded_title("title").alias("title")).agg(F.sum("views").alias("views")), "daily-views"
+        counts.groupBy(utc_date("hour").alias("day"), "project", pc.decoded_title("title").alias("title")).agg(F.sum("views").alias("views")), "daily-views"
     )
     before = Window.partitionBy("project", "title").orderBy(F.unix_date("day")).rangeBetween(-days, -1)
     known = daily.withColumn("before", F.coalesce(F.sum("views").over(before), F.lit(0)))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from feedlens.functions.dates import floor_to_seconds
 from feedlens.operators.annotate import mentions
 from feedlens.session import disk_backed_state, scratch_dir
 from feedlens.sources.tables import read_table, stream_source
@@ -20,7 +21,7 @@ from feedlens.streaming.word_count import read_line_stream
 
 def hourly_mentions(lines: DataFrame, gazetteer: DataFrame) -> DataFrame:
     """``hour, phrase, entity, source, n_lines`` of lines (``seq, source, emitted_at, line``) that differ in ``seq``."""
-    rows = lines.select("seq", "source", F.date_trunc("hour", "emitted_at").alias("hour"), "line")
+    rows = lines.select("seq", "source", floor_to_seconds("emitted_at", 3600).alias("hour"), "line")
     keys = ["seq", "source", "hour"]
     mentioned = mentions(rows, keys, "line", gazetteer).select(*keys, "phrase", "entity").distinct()
     return mentioned.groupBy("hour", "phrase", "entity", "source").agg(F.count("*").alias("n_lines"))
