@@ -34,11 +34,11 @@ _WHITESPACE_CHARS = " \t\n\x0b\x0c\r"
 # A sentence: starts at a character that is neither blank nor a terminal mark
 # and runs to the next run of terminal marks (plus closing quotes or a
 # bracket), or to the end of the text.
-SENTENCE_PATTERN = "[^\\s.!?][^.!?]*(?:[.!?]+[\"'”’)]*|\\z)"
+SENTENCE_PATTERN = "[^\\s.!?][^.!?]*+(?:[.!?]++[\"'”’)]*+|\\z)"
 
 # A token: a word of letters and digits, possibly joined by an apostrophe or a
 # colon (``day's``, ``10:30``), or any single other non-blank character.
-TOKEN_PATTERN = "[\\p{L}\\p{N}]+(?:['’:][\\p{L}\\p{N}]+)*|[^\\s\\p{L}\\p{N}]"
+TOKEN_PATTERN = "[\\p{L}\\p{N}]++(?:['’:][\\p{L}\\p{N}]++)*+|[^\\s\\p{L}\\p{N}]"
 
 # Control characters and space, the characters the JVM's String.trim strips.
 _TRIM_EDGES = "^[\\x00-\\x20]+|[\\x00-\\x20]+\\z"

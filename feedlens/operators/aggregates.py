@@ -68,8 +68,12 @@ def file_word_count(df: DataFrame, col: str, unicode: bool = False) -> DataFrame
     keeps letters of any script.
     """
     pattern = NON_WORD_UNICODE if unicode else NON_WORD_ASCII
-    lines = df.select(F.explode(F.split(F.col(col), "\n", -1)).alias("line"))
-    return word_count(lines, "line", pattern)
+    text = F.col(col)
+    # no word crosses a line, so all are found at once; each line that is empty or starts with a mark before a word adds one ''
+    within = pattern.replace("]+", "\\n]++")
+    opened = F.regexp_count(F.concat(F.lit("\n"), text), F.lit(f"\n(?:(?=\n|\\z)|{within}(?=[^\n]))"))
+    pieces = F.concat(split_words(text, pattern, drop_empty=True), F.array_repeat(F.lit(""), opened))
+    return df.select(F.explode(pieces).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
 
 
 def partition_profile(df: DataFrame) -> DataFrame:

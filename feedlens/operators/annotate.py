@@ -9,6 +9,9 @@ from tables the caller supplies.
 
 from __future__ import annotations
 
+import functools
+import operator
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +23,13 @@ VERY_NEGATIVE, NEGATIVE, NEUTRAL, POSITIVE, VERY_POSITIVE = (
 )
 
 
+#: Words of a lexicon that is looked up within each text's row.
+LEXICON_WORDS = 5_000
+
+#: Words of known names that texts are searched for before they are split.
+SOUGHT_WORDS = 64
+
+
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -63,9 +73,24 @@ def token_at(df: DataFrame, keys: list[str], col: str, index: int) -> DataFrame:
 def scored_sentences(df: DataFrame, keys: list[str], col: str, lexicon: DataFrame) -> DataFrame:
     """`sentence_sentiment`, where a text without sentences keeps one row with a NULL ``sent_pos``.
 
-    Each text is read and split once. A sentence travels on its first token, and
+    Each text is read and split once. With a lexicon of a usual size, all is worked
+    out within the text's row. With a larger one, a sentence travels on its first token, and
     other tokens outside the lexicon are dropped before the one aggregate.
     """
+    known = lexicon.where("word is not null").groupBy("word").agg(F.sum("weight").cast("bigint").alias("weight"))
+    weights = dict(map(tuple, known.limit(LEXICON_WORDS + 1).collect()))
+    if len(weights) <= LEXICON_WORDS:
+        words, values = F.lit(list(weights)), F.lit([weights[word] or 0 for word in weights])
+        value = lambda word: F.get(values, (F.array_position(words, word) - 1).cast("int"))
+
+        def scored(sentence: Column) -> Column:
+            found = F.filter(F.transform(tokens(sentence), F.lower), lambda word: word.isin(*weights))
+            total = F.aggregate(found, F.lit(0).cast("bigint"), lambda total, word: total + value(word)) if weights else F.lit(0).cast("bigint")
+            return F.struct(sentence.alias("sentence"), total.alias("score"))
+
+        rows = df.select(*keys, F.posexplode_outer(F.transform(sentences(col), scored)).alias("sent_pos", "_s"))
+        rows = rows.select(*keys, "sent_pos", "_s.sentence", F.coalesce("_s.score", F.lit(0).cast("bigint")).alias("score"))
+        return rows.withColumn("label", sentiment_label("score"))
     texts = df.select(*keys, col, F.monotonically_increasing_id().alias("_text_row"))
     sents = texts.select(*keys, "_text_row", F.posexplode_outer(sentences(col)).alias("sent_pos", "_sentence"))
     words = sents.select(*keys, "_text_row", "sent_pos", "_sentence", F.posexplode_outer(tokens("_sentence")).alias("_i", "_token"))
@@ -127,6 +152,10 @@ def _covering_phrases(texts: DataFrame, keys: list[str], col: str, gazetteer: Da
     """
     by_tokens = gazetteer.select("phrase", "entity", tokens("phrase").alias("pt")).where(F.size("pt") > 0).groupBy("pt")
     phrases = by_tokens.agg(F.array_sort(F.collect_set(F.struct("phrase", "entity"))).alias("named"))
+    longest = F.array_max(F.transform("pt", lambda t: F.struct(F.length(t), t.alias("token"))))["token"]
+    known = [row[0] for row in phrases.select(longest).distinct().limit(SOUGHT_WORDS + 1).collect()]
+    if len(known) <= SOUGHT_WORDS:  # most texts name nothing: they are not split at all
+        texts = texts.where(functools.reduce(operator.or_, (F.col(col).contains(word) for word in known), F.lit(False)))
     phrase_tokens = bounded(phrases.select("named", F.size("pt").alias("len"), F.posexplode("pt").alias("j", "token")))
     proposals = tokenize(texts, keys, col).join(phrase_tokens, "token").select(
         *keys, "sent_pos", (F.col("token_pos") - F.col("j")).alias("start"), "len", "named", "j"

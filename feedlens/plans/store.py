@@ -40,6 +40,16 @@ def item_upsert(spark: SparkSession, base_dir: str, store_dir: str | None = None
     return item_store_ops.merge_log(read_table(spark, base_dir, "feed_fetches"), store_dir or scratch_dir(spark, "item-store"))
 
 
+def item_daily_changes(spark: SparkSession, base_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Merge the fetch log into the item store in ``store_dir`` and return what each day changed.
+
+    Run it with each day's log: fetches merged before change nothing.
+    """
+    store_dir = store_dir or scratch_dir(spark, "item-store")
+    item_store_ops.merge_log(read_table(spark, base_dir, "feed_fetches"), store_dir, daily=True)
+    return item_store_ops.read_changes(spark, store_dir)
+
+
 def item_edits(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per feed and item identity: how many distinct (title, description) versions were seen.
 

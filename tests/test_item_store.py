@@ -5,10 +5,12 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
+import brute_feeds
 from feedlens.operators import feeds
-from feedlens.operators.store import merge_log
+from feedlens.operators.store import CONTENT, compact_store, merge_log, read_changes, read_store
 from feedlens.plans import feeds as feed_plans
 from feedlens.plans import history, store
 
@@ -26,11 +28,36 @@ def test_merging_in_halves_or_again_gives_the_same_store(spark, sf001, scratch):
     for part in ("odd", "even", "even"):
         merged = merge_log(spark.read.parquet(f"{scratch}/{part}"), f"{scratch}/halves")
     assert _rows(merged) == want
+    compact_store(spark, f"{scratch}/halves")
+    assert _rows(read_store(spark, f"{scratch}/halves")) == want
+    assert _rows(merge_log(log, f"{scratch}/halves")) == want
     # a merge that stopped before its items were complete does not count
     os.makedirs(f"{scratch}/halves/00000009-stopped/items")
     assert _rows(merge_log(log, f"{scratch}/halves")) == want
 
 
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_daily_changes_follow_the_store_of_each_day(spark, data_root, scratch, folder):
+    path = os.path.join(data_root, folder, "feed_fetches.parquet")
+    rows = brute_feeds.load_fetches(path)
+    logged = {}
+    for r in rows:
+        logged[r["fetch_id"]] = min(logged.get(r["fetch_id"], r["logged_at"]), r["logged_at"])
+    items = brute_feeds.items(brute_feeds.documents(rows))
+    want, before = [], {}
+    for day in sorted({at.date() for at in logged.values()}):
+        now = {k: [v[name] for name in CONTENT] for k, v in brute_feeds.store([i for i in items if logged[i["fetch_id"]].date() <= day]).items()}
+        want += [(day, *k, "updated" if k in before else "added", *v) for k, v in now.items() if before.get(k) != v]
+        before = now
+    log, dates = spark.read.parquet(path), sorted({at.date() for at in logged.values()})
+    border = dates[len(dates) // 2]
+    for part in (log.where(F.to_date("logged_at") < border), log.where(F.to_date("logged_at") >= border), log):
+        part.write.mode("overwrite").parquet(f"{scratch}/log")
+        merge_log(spark.read.parquet(f"{scratch}/log"), f"{scratch}/store", daily=True)
+    plain = lambda row: repr([x.replace(tzinfo=None) if isinstance(x, dt.datetime) else x for x in row])
+    assert sorted(map(plain, read_changes(spark, f"{scratch}/store").collect())) == sorted(map(plain, want))
+
+
 def test_first_of_each_key(spark):
     keys = [["b", "a", "b", None, "a", "c", None], [], ["x"]]
     df = spark.createDataFrame([(k,) for k in keys], "keys array<string>")
