@@ -18,14 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.operators.lookup import bounded
-from feedlens.session import scratch_dir, write_once
-
-#: State on disk, of which each batch saves its changes; small partitions reserve no space for later.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
-}
+from feedlens.session import disk_backed_state, scratch_dir, write_once
 
 
 def sha256(text: Column) -> Column:
@@ -60,15 +53,9 @@ def remember_texts(
     if files_per_batch:
         source = source.option("maxFilesPerTrigger", files_per_batch)
     state = _kept(_located(source.parquet(f"{head}[{last}]"), digest).drop("text"), "digest")
-    before = {key: spark.conf.get(key, None) for key in STATE_SETTINGS}
-    for key, value in STATE_SETTINGS.items():
-        spark.conf.set(key, value)
-    try:
+    with disk_backed_state(spark):
         writer = state.writeStream.format("noop").outputMode("update").trigger(availableNow=True)
         query = writer.option("checkpointLocation", state_dir).start()
-    finally:
-        for key, value in before.items():
-            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
     query.awaitTermination()
     stored = spark.read.format("statestore").load(state_dir)
     return stored.select("key.digest", F.col("value.max").alias("keep"), F.col("value.count").alias("copies"))

@@ -89,7 +89,8 @@ def page_languages(spark: SparkSession, base_dir: str) -> DataFrame:
 def masked_token_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Tokens of every document before and after its web and mail addresses and long numbers are masked."""
     docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
-    return token_counts.edited_token_counts(token_counts.masking_edits(docs))
+    edited = token_counts.edited_token_counts(token_counts.count_leaves(token_counts.masking_edits(docs)))
+    return edited.drop("text", "leaves")
 
 
 def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -145,13 +145,13 @@ def plan_runs(counts: dict[int, int], capacity: int) -> list[Run]:
     return sorted(runs)
 
 
-def token_pieces(docs: DataFrame, capacity: int, end_id: int, tokenizer_dir: str | None = None) -> DataFrame:
+def token_pieces(docs: DataFrame, capacity: int, end_id: int, tokenizer_dir: str | None = None, with_ids: bool = False) -> DataFrame:
     """Token ids of every document, cut into pieces of at most ``capacity``.
 
     A document is its text's ids and ``end_id``. Only one longer than
     ``capacity`` is cut: its first piece takes the remainder, the others are
     full. Returns ``doc_id, piece, start, length, ids_crc32``, the checksum over
-    little-endian 32-bit ids. A null text is empty, so it has ``end_id`` only.
+    little-endian 32-bit ids; and ``ids`` themselves if asked for. A null text is empty, so it has ``end_id`` only.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -164,13 +164,14 @@ def token_pieces(docs: DataFrame, capacity: int, end_id: int, tokenizer_dir: str
                 own = np.concatenate([ids[low:high], end]).astype("<u4")
                 first = (len(own) - 1) % capacity + 1
                 cuts = [0, *range(first, len(own) + 1, capacity)]
-                rows += [(doc, k, a, b - a, zlib.crc32(own[a:b])) for k, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False))]
+                for k, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)):
+                    rows.append((doc, k, a, b - a, zlib.crc32(own[a:b]), *([own[a:b].astype(np.int32)] if with_ids else [])))
             columns = zip(*rows, strict=True)
-            kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64())
-            names = ["doc_id", "piece", "start", "length", "ids_crc32"]
-            yield pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names)
+            kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int32()))
+            names = ["doc_id", "piece", "start", "length", "ids_crc32", "ids"]
+            yield pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds, strict=False)], names[: 5 + with_ids])
 
-    schema = "doc_id long, piece int, start long, length long, ids_crc32 long"
+    schema = "doc_id long, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * with_ids
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(cut, schema)
 
 
@@ -219,3 +220,13 @@ def pack_documents(docs: DataFrame, capacity: int = 1024, end_id: int = 2, token
     sequence_id, offset``. Other columns are ignored; no documents give no rows.
     """
     return place_pieces(token_pieces(docs, capacity, end_id, tokenizer_dir), capacity)
+
+
+def training_sequences(docs: DataFrame, places: DataFrame, capacity: int = 1024, end_id: int = 2, tokenizer_dir: str | None = None) -> DataFrame:
+    """``sequence_id, ids``: the token ids of every sequence, from documents and what `pack_documents` returned for them.
+
+    Each ``doc_id`` must occur once in ``docs``. ``capacity`` and ``end_id`` are those of the packing.
+    """
+    pieces = token_pieces(docs, capacity, end_id, tokenizer_dir, with_ids=True).select("doc_id", "piece", "ids")
+    held = places.select("doc_id", "piece", "sequence_id", "offset").join(pieces, ["doc_id", "piece"]).groupBy("sequence_id")
+    return held.agg(F.flatten(F.expr("array_sort(collect_list(struct(offset, ids))).ids")).alias("ids"))

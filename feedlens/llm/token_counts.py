@@ -79,62 +79,112 @@ class CountTree:
             node //= 2
 
 
-def apply_edits(text: str, tree: CountTree, edits: list[Edit], count) -> tuple[str, int]:
-    """Edit ``text`` and bring ``tree`` up to date; returns the new text and the characters encoded again.
+def _divides(left: str, right: str) -> bool:
+    """Whether no token crosses from one leaf to the next."""
+    return _safe(left[-1:] + right[:2], 1) if len(right) > 1 and right[0] == " " else False
+
+
+def apply_edits(leaves: list[str], tree: CountTree, edits: list[Edit], count) -> int:
+    """Edit the text that ``leaves`` make up and bring them and ``tree`` up to date; returns the characters encoded again.
 
     Edits refer to the text as given and must not overlap. ``count`` gives the
-    tokens of a string.
+    tokens of a string. The leaves that edits touch are joined and encoded once, with their neighbours
+    where a cut is no longer safe. A leaf that went into another is left empty.
+    """
+    regions: list[tuple[int, int, int, list[Edit]]] = []  # first and last leaf, where the first starts, edits
+    for edit in sorted(edits):
+        first, low = tree.find(max(0, edit[0] - 1))
+        last, _ = tree.find(max(edit[0], edit[1]))
+        if regions and first <= regions[-1][1]:
+            first, until, low, own = regions.pop()
+            own.append(edit)
+            regions.append((first, max(last, until), low, own))
+        else:
+            regions.append((first, last, low, [edit]))
+    touched = set()
+    for first, last, low, own in regions:
+        text, parts, at = "".join(leaves[first : last + 1]), [], 0
+        for start, end, new in own:
+            parts += [text[at : start - low], new]
+            at = end - low
+        leaves[first : last + 1] = ["".join([*parts, text[at:]]), *[""] * (last - first)]
+        touched.update(range(first, last + 1))
+
+    runs: list[tuple[int, list[str]]] = []  # leaves that stay together, by the place of the first
+    for i, leaf in enumerate(leaves):
+        if leaf and runs and (i in touched or runs[-1][0] in touched) and not _divides(runs[-1][1][-1], leaf):
+            runs[-1][1].append(leaf)
+            touched.update((i, runs[-1][0]))
+            leaves[i] = ""
+        elif leaf:
+            runs.append((i, [leaf]))
+    for i, parts in runs:
+        if i in touched:
+            leaves[i] = "".join(parts)
+    for i in touched:
+        tree.put(i, len(leaves[i]), count(leaves[i]) if leaves[i] else 0)
+    return sum(len(leaves[i]) for i in touched)
+
+
+_LEAVES = pa.list_(pa.struct([("chars", pa.int32()), ("tokens", pa.int32())]))
+
+
+def count_leaves(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Add ``leaves``, the ``chars`` and ``tokens`` of the pieces of each whole ``text``, from which later edits are counted.
+
+    A null text has one empty leaf.
     """
-    encoded = 0
-    for start, end, new in sorted(edits, reverse=True):
-        text = text[:start] + new + text[end:]
-        grown = len(new) - (end - start)
-        first, low = tree.find(max(0, start - 1))
-        last, at = tree.find(max(start, end))
-        high = at + int(tree.sums[last + tree.size, 0]) + grown
-        while low > 0 and not _safe(text, low):
-            first, low = tree.find(low - 1)
-        while high < len(text) and not _safe(text, high):
-            last, at = tree.find(high - grown)
-            high = at + int(tree.sums[last + tree.size, 0]) + grown
-        for leaf in range(first + 1, last + 1):
-            tree.put(leaf, 0, 0)
-        tree.put(first, high - low, count(text[low:high]))
-        encoded += high - low
-    return text, encoded
+    docs = docs.drop("leaves").withColumn("text", F.col("text").cast("string"))
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoding = load_encoding(tokenizer_dir)
+        for batch in (part for whole in batches for part in slices(whole, "text", ENCODED_BYTES)):
+            leaves = [cut_leaves(text or "") for text in batch["text"].to_pylist()]
+            flat = [leaf for own in leaves for leaf in own]
+            tokens = np.diff(encode_texts(pa.array(flat, pa.string()), encoding)[0])
+            values = pa.StructArray.from_arrays(
+                [pa.array([len(leaf) for leaf in flat], pa.int32()), pa.array(tokens, pa.int32())], fields=list(_LEAVES.value_type)
+            )
+            ends = np.cumsum([0, *map(len, leaves)]).astype(np.int32)
+            yield pa.record_batch([*batch.columns, pa.ListArray.from_arrays(ends, values)], [*batch.schema.names, "leaves"])
+
+    schema = ", ".join(f"`{name}` {dtype}" for name, dtype in docs.dtypes)
+    return docs.mapInArrow(measure, f"{schema}, leaves array<struct<chars:int,tokens:int>>")
 
 
 def edited_token_counts(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Token counts of texts before and after edits.
+    """Token counts of texts before and after edits, without encoding what the edits leave alone.
 
-    ``docs`` has ``doc_id, text`` and ``edits``, an array of ``start, end, text``
-    in code points that do not overlap. Returns per row ``doc_id, n_tokens,
-    n_tokens_edited, n_chars_encoded``, the last being what the edits made
-    necessary. A null text is empty, and null edits are none.
+    ``docs`` has ``doc_id, text``, the ``leaves`` that `count_leaves` or an earlier edit gave, and ``edits``,
+    an array of ``start, end, text`` in code points that do not overlap. Returns per row ``doc_id,
+    n_tokens, n_tokens_edited, n_chars_encoded``, the last being what the edits made necessary, and
+    the new ``text`` and ``leaves``. A null text is empty, and null edits are none.
     """
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = load_encoding(tokenizer_dir)
         count = lambda text: len(encoding.encode(text, allowed_special="all"))
+        names = ["doc_id", "n_tokens", "n_tokens_edited", "n_chars_encoded", "text", "leaves"]
+        kinds = [*[pa.int64()] * 4, pa.string(), _LEAVES]
         for batch in (part for whole in batches for part in slices(whole, "text", ENCODED_BYTES)):
-            texts = [text or "" for text in batch["text"].to_pylist()]
-            leaves = [cut_leaves(text) for text in texts]
-            bounds, _ = encode_texts(pa.array([leaf for own in leaves for leaf in own], pa.string()), encoding)
-            tokens, at, rows = np.diff(bounds), 0, []
-            for doc, text, own, edits in zip(batch["doc_id"].to_pylist(), texts, leaves, batch["edits"].to_pylist(), strict=True):
-                before = int(tokens[at : at + len(own)].sum())
-                after, encoded = before, 0
+            rows = []
+            for doc, text, edits, leaves in zip(*(batch[name].to_pylist() for name in ("doc_id", "text", "edits", "leaves")), strict=True):
+                before, encoded = sum(leaf["tokens"] for leaf in leaves), 0
+                after = before
                 if edits:
-                    tree = CountTree(np.array([len(leaf) for leaf in own]), tokens[at : at + len(own)])
-                    _, encoded = apply_edits(text, tree, [(e["start"], e["end"], e["text"]) for e in edits], count)
-                    after = tree.tokens
-                rows.append((doc, before, after, encoded))
-                at += len(own)
-            names = ["doc_id", "n_tokens", "n_tokens_edited", "n_chars_encoded"]
-            yield pa.record_batch([pa.array(c, pa.int64()) for c in zip(*rows, strict=True)], names)
-
-    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), "edits")
-    return rows.mapInArrow(measure, "doc_id long, n_tokens long, n_tokens_edited long, n_chars_encoded long")
+                    ends = np.cumsum([leaf["chars"] for leaf in leaves]).tolist()
+                    own = [(text or "")[a:b] for a, b in zip([0, *ends], ends, strict=False)]
+                    tree = CountTree(*(np.array([leaf[name] for leaf in leaves]) for name in ("chars", "tokens")))
+                    encoded = apply_edits(own, tree, [(e["start"], e["end"], e["text"]) for e in edits], count)
+                    after, text = tree.tokens, "".join(own)
+                    sums = tree.sums[tree.size : tree.size + len(own)].tolist()
+                    leaves = [{"chars": chars, "tokens": tokens} for chars, tokens in sums if chars] or [{"chars": 0, "tokens": 0}]
+                rows.append((doc, before, after, encoded, text, leaves))
+            yield pa.record_batch([pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)], names)
+
+    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), "edits", "leaves")
+    counts = "doc_id long, n_tokens long, n_tokens_edited long, n_chars_encoded long"
+    return rows.mapInArrow(measure, f"{counts}, text string, leaves array<struct<chars:int,tokens:int>>")
 
 
 #: Mail addresses, web addresses, and numbers such as those of phones and cards.

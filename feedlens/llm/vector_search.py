@@ -2,8 +2,8 @@
 
 Rows are laid out so that similar vectors share a block. Every block is a small
 forward index with the least and greatest value of each component, which bound
-the score of all its vectors for any query. Blocks are scored in the order of
-these bounds, and a query leaves the search once they fall below its k-th score.
+the score of all its vectors for any query. Each query takes blocks in the order of
+its own bounds, and leaves the search once they fall below its k-th score.
 """
 
 from __future__ import annotations
@@ -32,15 +32,22 @@ def scaled(vector: Column | str, scale: int = 1024) -> Column:
 
 
 def _matrix(vectors: pa.Array, width: int) -> np.ndarray:
-    """Rows as float64, which holds sums of products of scaled components exactly; short rows end in zeros."""
+    """Vectors as rows of whole numbers; short ones end in zeros."""
     lengths = vectors.value_lengths().to_numpy()
     values = vectors.flatten().to_numpy()
-    matrix = np.zeros((len(vectors), width))
+    matrix = np.zeros((len(vectors), width), np.int64)
     row = np.repeat(np.arange(len(vectors)), lengths)
     matrix[row, np.arange(len(values)) - np.repeat(np.cumsum(lengths) - lengths, lengths)] = values
     return matrix
 
 
+def _for_products(*matrices: np.ndarray) -> Iterator[np.ndarray]:
+    """The matrices as float64, whose products are much faster, where these hold all sums of products exactly."""
+    greatest = [max(int(m.max(initial=0)), -int(m.min(initial=0))) for m in matrices]
+    exact = matrices[0].shape[1] * greatest[0] * greatest[1] < 2**53
+    return (m.astype(np.float64) if exact else m for m in matrices)
+
+
 def _best(query: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int) -> np.ndarray:
     """Places of each query's ``k`` greatest scores, ties to smaller ids."""
     order = np.lexsort((ids, -scores, query))
@@ -48,35 +55,50 @@ def _best(query: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int) -> np.
     return order[np.arange(len(order)) - first < k]
 
 
+#: Score of a vector that takes no part, and a threshold that every vector reaches.
+_NONE = np.iinfo(np.int64).min
+
+#: Numbers of queries, ids and scores found so far.
+Found = tuple[np.ndarray, np.ndarray, np.ndarray]
+NOTHING: Found = (np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64))
+
+
 def search_blocks(
-    queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """``(query, id, score)`` of the ``k`` best vectors per query, but those with the query's own id."""
+    queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int, held: Found = NOTHING
+) -> tuple[Found, int]:
+    """The ``k`` best vectors per query, but those with the query's own id, among these and ``held``; and how many scores it took.
+
+    Every query goes through the blocks in the order of its own bounds, until one falls below its ``k``-th score.
+    """
+    queries, vectors = _for_products(queries, vectors)
     blocks = [slice(at, at + BLOCK_ROWS) for at in range(0, len(ids), BLOCK_ROWS)]
     most, least = (np.array([f(vectors[b], axis=0) for b in blocks]) for f in (np.max, np.min))
-    bounds = np.maximum(queries, 0) @ most.T + np.minimum(queries, 0) @ least.T
-    kth = np.full(len(queries), -np.inf)
-    held = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
-    for block in np.argsort(-bounds.max(axis=0), kind="stable"):
-        active = np.flatnonzero(bounds[:, block] >= kth)
+    bounds = (np.maximum(queries, 0) @ most.T + np.minimum(queries, 0) @ least.T).astype(np.int64)
+    order = np.argsort(-bounds, axis=1, kind="stable")
+    scored = 0
+    for turn in range(len(blocks)):
+        kth = np.full(len(queries), np.iinfo(np.int64).max)
+        np.minimum.at(kth, held[0], held[2])
+        kth[np.bincount(held[0], minlength=len(queries)) < k] = _NONE
+        block = order[:, turn]
+        active = np.flatnonzero(bounds[np.arange(len(queries)), block] >= kth)
         if not len(active):
-            continue
-        own = ids[blocks[block]]
-        scores = queries[active] @ vectors[blocks[block]].T
-        scores[query_ids[active][:, None] == own] = -np.inf
-        floor = kth[active]
-        if len(own) > k:
-            floor = np.maximum(floor, np.partition(scores, len(own) - k, axis=1)[:, len(own) - k])
-        row, column = np.nonzero((scores >= floor[:, None]) & (scores > -np.inf))
-        found = active[row], own[column], scores[row, column]
-        held = tuple(np.concatenate(pair) for pair in zip(held, found, strict=True))
+            break
+        found = [held]
+        for number in np.unique(block[active]):
+            asked, own = active[block[active] == number], ids[blocks[number]]
+            scores = (queries[asked] @ vectors[blocks[number]].T).astype(np.int64)
+            scores[query_ids[asked][:, None] == own] = _NONE
+            scored += scores.size
+            floor = kth[asked]
+            if len(own) > k:
+                floor = np.maximum(floor, np.partition(scores, len(own) - k, axis=1)[:, len(own) - k])
+            row, column = np.nonzero((scores >= floor[:, None]) & (scores > _NONE))
+            found.append((asked[row], own[column], scores[row, column]))
+        held = tuple(np.concatenate(parts) for parts in zip(*found, strict=True))
         kept = _best(*held, k)
         held = tuple(part[kept] for part in held)
-        full = np.bincount(held[0], minlength=len(queries)) == k
-        lowest = np.full(len(queries), np.inf)
-        np.minimum.at(lowest, held[0], held[2])
-        kth = np.where(full, lowest, kth)
-    return held
+    return held, scored
 
 
 def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
@@ -104,12 +126,14 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
 
         def search(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             query_ids, asked = shared.value
+            held = NOTHING
             for batch in batches:
                 if batch.num_rows:
                     width = max(int(v.value_lengths().to_numpy().max()) for v in (asked, batch["vector"]))
                     own = _matrix(asked, width), query_ids, _matrix(batch["vector"], width), batch["vec_id"].to_numpy()
-                    query, ids, scores = search_blocks(*own, k)
-                    yield pa.record_batch([query_ids[query], ids, scores.astype(np.int64)], ["query_id", "vec_id", "score"])
+                    held, _ = search_blocks(*own, k, held)
+            query, ids, scores = held
+            yield pa.record_batch([query_ids[query], ids, scores], ["query_id", "vec_id", "score"])
 
         found = found.union(laid.mapInArrow(search, schema))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")

@@ -15,6 +15,8 @@ import base64
 import gzip
 import hashlib
 import io
+import re
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -30,6 +32,8 @@ CHUNK_BYTES = 8 << 10
 #: Payloads that occur more than once whose digests, 28 bytes each, are broadcast.
 BROADCAST_DIGESTS = 500_000
 
+_CHUNK_SIZE = re.compile(rb"([0-9A-Fa-f]{1,15})[ \t]*(?:;[^\r\n]*)?\r\n")
+
 _RECORD = "record_id string, type string, refers_to string, digest string, origin string, number int, total long, block binary"
 #: A member's last byte is the highest one of its length, which is 0 below 16 MiB.
 _MEMBER_END = "\x00"
@@ -108,22 +112,38 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 0, segment_by
     files.write.option("lineSep", _MEMBER_END).option("maxRecordsPerFile", 1).text(path)
 
 
+def _whole(value: str | None) -> int | None:
+    return int(value) if value and re.fullmatch(r"[0-9]{1,18}", value) else None
+
+
 def parse_archive(archive: bytes) -> Iterator[tuple]:
-    """Records of one archive, with the columns of `read_records`."""
+    """Records of one archive, with the columns of `read_records`.
+
+    A record without a usable length, or the place where an archive breaks off, has the type ``broken``.
+    """
+    broken = None, "broken", None, None, None, None, None, b""
     with gzip.open(io.BytesIO(archive)) if archive[:2] == b"\x1f\x8b" else io.BytesIO(archive) as stream:
-        while line := stream.readline():
-            if not line.startswith(b"WARC/"):
-                continue
-            headers = {}
-            while (line := stream.readline().strip()) != b"":
-                name, _, value = line.decode("utf-8", "replace").partition(":")
-                headers[name.strip().lower()] = value.strip()
-            block = stream.read(int(headers["content-length"]))
-            bare = lambda name, headers=headers: headers[name].strip("<>") if name in headers else None
-            number, total = headers.get("warc-segment-number"), headers.get("warc-segment-total-length")
-            origin = bare("warc-segment-origin-id") or (bare("warc-record-id") if number else None)
-            digest = headers.get("warc-payload-digest", "").removeprefix("sha1:") or None
-            yield bare("warc-record-id"), headers["warc-type"], bare("warc-refers-to"), digest, origin, number and int(number), total and int(total), block
+        try:
+            while line := stream.readline():
+                if not line.startswith(b"WARC/"):
+                    continue
+                headers: dict[str, str] = {}
+                while (line := stream.readline().strip()) != b"":
+                    name, _, value = line.decode("utf-8", "replace").partition(":")
+                    headers[name.strip().lower()] = value.strip()
+                length = _whole(headers.get("content-length"))
+                block = stream.read(length or 0)
+                if length is None or len(block) < length:
+                    yield broken
+                    continue
+                bare = lambda name, headers=headers: headers[name].strip("<>") if name in headers else None
+                number, total = _whole(headers.get("warc-segment-number")), _whole(headers.get("warc-segment-total-length"))
+                origin = bare("warc-segment-origin-id") or (bare("warc-record-id") if number else None)
+                digest = headers.get("warc-payload-digest", "")
+                digest = digest[5:].upper() if digest.lower().startswith("sha1:") else None
+                yield bare("warc-record-id"), headers.get("warc-type", "broken"), bare("warc-refers-to"), digest, origin, number, total, block
+        except (EOFError, OSError, zlib.error):
+            yield broken
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
@@ -156,7 +176,7 @@ def reassemble(records: DataFrame) -> DataFrame:
     the stated total. Records archived twice stay two rows.
     """
     columns = ["record_id", "type", "refers_to", "digest", "block"]
-    whole = records.where("origin is null").select(*columns, F.lit(True).alias("complete"))
+    whole = records.where("origin is null and type != 'broken'").select(*columns, F.lit(True).alias("complete"))
     segments = F.array_sort(F.collect_set(F.struct("number", F.col("block").cast("string").alias("block"))))
     first = lambda name: F.min(F.when(F.col("number") == 1, F.col(name)))
     grouped = records.where("origin is not null").groupBy(F.col("origin").alias("record_id")).agg(
@@ -175,20 +195,23 @@ def http_payload(block: bytes) -> tuple[bytes, int | None]:
     headers = dict(line.lower().split(b":", 1) for line in head.split(b"\r\n")[1:] if b":" in line)
     length = headers.get(b"content-length")
     if headers.get(b"transfer-encoding", b"").strip() != b"chunked":
-        return body, int(length) if length else None
+        return body, _whole(length.strip().decode("latin-1")) if length else None
     parts, at = [], 0
-    while size := int(body[at : (end := body.index(b"\r\n", at))].partition(b";")[0], 16):
-        parts.append(body[end + 2 : end + 2 + size])
-        at = end + 4 + size
-    return b"".join(parts), None
+    while head := _CHUNK_SIZE.match(body, at):
+        size, at = int(head[1], 16), head.end()
+        if not size:
+            return b"".join(parts), None
+        parts.append(body[at : at + size])
+        at += size + 2
+    return body, None  # many archives hold bodies whose framing was removed, but not its header
 
 
 def archived_payloads(records: DataFrame) -> DataFrame:
     """``record_id, record_type, refers_to, payload_bytes, payload_digest, payload`` of whole records.
 
     A revisit has no payload of its own but states the length and digest. A
-    response that is incomplete or differs from its digest has a null payload,
-    length and digest.
+    response that is incomplete or differs from the digest it states has a null payload,
+    length and digest; one that states none is taken as it is.
     """
     names = ["record_id", "record_type", "refers_to", "payload_bytes", "payload_digest", "payload"]
     kinds = [pa.string(), pa.string(), pa.string(), pa.int64(), pa.string(), pa.binary()]
@@ -201,10 +224,10 @@ def archived_payloads(records: DataFrame) -> DataFrame:
                 known = row["record_id"], row["type"], row["refers_to"]
                 if row["type"] == "revisit":
                     rows.append((*known, stated, row["digest"], None))
-                elif payload is None or payload_digest(payload) != row["digest"]:
+                elif payload is None or (row["digest"] or payload_digest(payload)) != payload_digest(payload):
                     rows.append((*known, None, None, None))
                 else:
-                    rows.append((*known, len(payload), row["digest"], payload))
+                    rows.append((*known, len(payload), payload_digest(payload), payload))
             if rows:
                 yield pa.record_batch([pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)], names)
 

@@ -153,8 +153,40 @@ def test_edited_counts_equal_full_counts(monkeypatch):
         tree = token_counts.CountTree(*(token_counts.np.array([f(leaf) for leaf in leaves]) for f in (len, count)))
         at = sorted(rng.sample(range(len(text) + 1), min(len(text) + 1, 4) // 2 * 2))
         edits = [(at[i], at[i + 1], rng.choice(["", " ", "xx", "a b", " q", "z  "])) for i in range(0, len(at), 2)]
-        edited, _ = token_counts.apply_edits(text, tree, edits, count)
-        assert tree.tokens == count(edited)
+        token_counts.apply_edits(leaves, tree, edits, count)
+        edited, cut = "", 0
+        for start, end, new in edits:
+            edited, cut = edited + text[cut:start] + new, end
+        assert "".join(leaves) == edited + text[cut:] and tree.tokens == count("".join(leaves))
+
+
+def test_edits_go_on_from_stored_leaves(spark):
+    encoding = load_encoding()
+    texts = [None, "", "one two  three", "word " * 3000, "x"]
+    docs = spark.createDataFrame(list(enumerate(texts)), SCHEMA)
+    first = "transform(sequence(0, least(length(text), 900) div 100), i -> named_struct('start', i * 100, 'end', least(length(text), i * 100 + 3), 'text', ' new'))"
+    edited = docs.selectExpr("*", f"{first} as edits")
+    for _ in range(2):
+        edited = token_counts.edited_token_counts(edited if "leaves" in edited.columns else token_counts.count_leaves(edited))
+        rows = edited.collect()
+        assert all(r.n_tokens_edited == len(encoding.encode(r.text or "")) == sum(x.tokens for x in r.leaves) for r in rows)
+        assert all(r.n_chars_encoded < 8000 for r in rows)
+        edited = edited.selectExpr("doc_id", "text", "leaves", f"{first} as edits")
+
+
+def test_many_edits_of_one_text_take_time_in_proportion():
+    words = "word " * 200_000
+    count = lambda text: len(text) // 5
+    seconds = []
+    for n in (10_000, 40_000):
+        text = words[: n * 20]
+        leaves = token_counts.cut_leaves(text)
+        tree = token_counts.CountTree(*[token_counts.np.array([len(leaf) for leaf in leaves])] * 2)
+        begun = time.monotonic()
+        token_counts.apply_edits(leaves, tree, [(20 * i + 1, 20 * i + 4, "x") for i in range(n)], count)
+        seconds.append(time.monotonic() - begun)
+        assert len("".join(leaves)) == len(text) - 2 * n
+    assert seconds[1] < 12 * seconds[0] + 0.5
 
 
 def test_secrets_follow_names_and_constants():
@@ -302,4 +334,4 @@ def test_empty_tables_give_empty_results(spark):
     for job in (packing.pack_documents, near_duplicates.near_duplicates, substring_dedup.drop_repeated_passages, secrets.find_secrets):
         assert job(empty).count() == 0
     assert near_duplicates.drop_near_duplicates(empty).count() == 0
-    assert token_counts.edited_token_counts(token_counts.masking_edits(empty)).count() == 0
+    assert token_counts.edited_token_counts(token_counts.count_leaves(token_counts.masking_edits(empty))).count() == 0

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import gzip
+import os
 import random
 
 import numpy as np
@@ -48,6 +50,47 @@ def test_top_k_equals_all_scores(spark, monkeypatch):
         ]
 
 
+def test_scores_of_large_components_are_exact(spark):
+    rng = random.Random(3)
+    rows = [(i, [rng.randint(-300_000_000, 300_000_000) for _ in range(64)]) for i in range(40)]
+    vectors = spark.createDataFrame(rows, "vec_id long, vector array<long>")
+    found = vector_search.top_k(vectors, vectors.where("vec_id < 3"), k=4).collect()
+    for query in range(3):
+        scores = sorted((-sum(a * b for a, b in zip(rows[query][1], v, strict=True)), i) for i, v in rows if i != query)[:4]
+        assert sorted((r.rank, -r.score, r.vec_id) for r in found if r.query_id == query) == [(k, *pair) for k, pair in enumerate(scores, 1)]
+
+
+def test_blocks_under_the_bounds_are_skipped():
+    """Clustered vectors: most blocks cannot hold a query's best."""
+    rng = np.random.default_rng(2)
+    centres = rng.integers(-1000, 1000, (20, 8))
+    vectors = np.repeat(centres, vector_search.BLOCK_ROWS, axis=0) + rng.integers(-5, 5, (20 * vector_search.BLOCK_ROWS, 8))
+    ids = np.arange(len(vectors))
+    asked = vectors[:: 2 * vector_search.BLOCK_ROWS]
+    (query, own, scores), scored = vector_search.search_blocks(asked, np.full(len(asked), -1), vectors, ids, 10)
+    assert scored < 0.5 * len(asked) * len(vectors)
+    whole = asked @ vectors.T
+    for q in range(len(asked)):
+        assert sorted(scores[query == q]) == sorted(whole[q])[-10:]
+
+
+def test_archives_of_others_are_read(spark, scratch):
+    """Made-up records: no digest, framing removed but announced, a wrong digest, no length, and an archive that breaks off."""
+    record = lambda head, body: f"WARC/1.0\r\n{head}Content-Length: {len(body)}\r\n\r\n{body}\r\n\r\n".encode()
+    name = lambda i: f"WARC-Type: response\r\nWARC-Record-ID: <urn:{i}>\r\n"
+    chunked = "HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked\r\n\r\n"
+    whole = record(name(1), chunked + "4;x=y\r\nwiki\r\n0\r\n\r\n") + record(name(2), chunked + "<html>plain") + record(name(3), "HTTP/1.1 200 OK\r\nContent-Length: x\r\n\r\nbody")
+    whole += record(name(4) + "WARC-Payload-Digest: sha1:WRONG\r\n", "HTTP/1.1 200 OK\r\n\r\nbody") + b"WARC/1.0\r\nWARC-Type: response\r\n\r\n"
+    os.makedirs(f"{scratch}/w")
+    for file, content in (("a.warc", whole), ("b.warc.gz", gzip.compress(whole)[:-40]), ("c.warc", b"")):
+        with open(f"{scratch}/w/{file}", "wb") as out:
+            out.write(content)
+    records = warc.read_records(spark, f"{scratch}/w")
+    assert records.where("type = 'broken'").count() == 2
+    found = {r.record_id: r.payload and r.payload.decode() for r in warc.archived_payloads(warc.reassemble(records)).collect()}
+    assert found == {"urn:1": "wiki", "urn:2": "<html>plain", "urn:3": "body", "urn:4": None}
+
+
 def test_host_and_markup_settle_short_pages(spark):
     rng = random.Random(4)
     parts = {"aa": ["kra", "tok", "zik"], "bb": ["lou", "mie", "nao"]}
