@@ -29,10 +29,15 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """The session's checkpoint folder; where none is set, one in the warehouse folder.
 
-    Both are places that every executor can reach. A machine-local temporary
-    folder is never taken.
+    A cluster must name a folder unless its warehouse is on shared storage: a folder
+    of one machine would lose what the others wrote.
     """
-    current = checkpoint_dir(spark) or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
+    current = checkpoint_dir(spark)
+    if not current:
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        if warehouse.startswith(("file:", "/")) and not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"set {CHECKPOINT_DIR_KEY} to a folder that every executor can reach")
+        current = f"{warehouse}/_checkpoints"
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(current)
     return current
