@@ -102,16 +102,17 @@ def successful_bodies(fetches: DataFrame, skip: DataFrame | None = None) -> Data
     )
 
 
-def documents(fetches: DataFrame, keep_xml: bool = False, skip: DataFrame | None = None) -> DataFrame:
+def documents(fetches: DataFrame, keep_xml: bool = False, skip: DataFrame | None = None, recover: bool = False) -> DataFrame:
     """Decoded and parsed documents, one row per successful distinct fetch that is not in ``skip``.
 
     Columns: fetch_id, feed_id, fetched_at, charset, charset_source, size, xml
     (only with ``keep_xml``), decode_error, corrupt_reason (NULL, ``malformed``
     or ``no_channel``), channel, elements and items (nested, NULL when corrupt).
+    With ``recover``, malformed documents keep the items that can be read, and all others have none.
     """
     bodies = successful_bodies(fetches, skip).withColumn("fetched_us", F.unix_micros("fetched_at"))
     keys = ["fetch_id", "feed_id", "fetched_us", "charset", "charset_source", "size"]
-    parsed = parse_payloads(bodies, keys, keep_xml=keep_xml, dedupe_key="fetch_id")
+    parsed = parse_payloads(bodies, keys, keep_xml=keep_xml, dedupe_key="fetch_id", recover=recover)
     return parsed.withColumn("fetched_at", F.timestamp_micros("fetched_us")).drop("fetched_us")
 
 
@@ -205,7 +206,7 @@ def ordered_documents(docs: DataFrame, key=None, extra: tuple = ()) -> DataFrame
     )
 
 
-def items(docs: DataFrame, key=None) -> DataFrame:
+def items(docs: DataFrame, key=None, extra: tuple[str, ...] = ()) -> DataFrame:
     """One row per item of every well-formed document.
 
     title and description are trimmed of characters up to U+0020; link, guid
@@ -220,10 +221,11 @@ def items(docs: DataFrame, key=None) -> DataFrame:
     With ``key`` (a function from a raw item struct to a string column), each
     row also gets ``item_key`` and ``key_first``: whether it is the first item
     of its document with that key, worked out inside the document's row.
+    ``extra`` names further columns of the documents to keep.
     """
-    ordered = ordered_documents(docs, key)
+    ordered = ordered_documents(docs, key, extra)
     ranked = ordered.select(
-        "fetch_id", "feed_id", "fetched_at",
+        "fetch_id", "feed_id", "fetched_at", *extra,
         F.posexplode(
             F.transform(
                 "ordered",
@@ -236,7 +238,7 @@ def items(docs: DataFrame, key=None) -> DataFrame:
     )
     it = F.col("r.it")
     return ranked.select(
-        "fetch_id", "feed_id", "fetched_at",
+        "fetch_id", "feed_id", "fetched_at", *extra,
         it["item_pos"].alias("item_pos"),
         it["guid"].alias("guid"),
         it["title"].alias("title"),
@@ -272,6 +274,15 @@ def enclosures(item_rows: DataFrame) -> DataFrame:
     )
 
 
+def recovered_items(fetches: DataFrame) -> DataFrame:
+    """Items of malformed documents that are complete before the first fault, with ``mended``.
+
+    Named HTML characters are no fault here; ``mended`` tells whether they were the only one.
+    """
+    found = documents(fetches, recover=True).where("items is not null").withColumn("mended", F.col("corrupt_reason").isNull())
+    return items(found.withColumn("corrupt_reason", F.lit(None).cast("string")), extra=("mended",))
+
+
 def quarantine(docs: DataFrame) -> DataFrame:
     """Corrupt documents with the reason, resolved charset and body size."""
     return docs.where(F.col("corrupt_reason").isNotNull()).select(

@@ -68,6 +68,12 @@ def corrupt_feed_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     return feeds.quarantine(parsed(spark, base_dir))
 
 
+def quarantine_recovery(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Items rescued from malformed documents: those complete before a break, or all where only character names were undeclared."""
+    columns = [c for c in feeds.ITEM_COLUMNS if c not in ("fetch_id", "feed_id", "item_pos")]
+    return feeds.recovered_items(fetch_log(spark, base_dir)).select("fetch_id", "feed_id", "item_pos", "mended", *columns)
+
+
 def feed_channel_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """One channel record per well-formed document."""
     return feeds.channels(parsed(spark, base_dir))

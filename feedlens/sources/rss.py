@@ -11,8 +11,10 @@ its items as nested arrays that Spark flattens afterwards.
 
 from __future__ import annotations
 
+import re
 import sys
 from collections.abc import Iterator
+from html.entities import name2codepoint
 from xml.parsers import expat
 
 import pyarrow as pa
@@ -108,8 +110,8 @@ class _Node:
         return "".join(out)
 
 
-def _load(text: str) -> _Node:
-    """Parse ``text`` into a light element tree; raises ``expat.ExpatError`` if malformed.
+def _read(text: str) -> tuple[_Node | None, list[_Node], expat.ExpatError | None]:
+    """``(root, still_open, error)``: a light element tree of ``text`` up to the first error, and what is not closed there.
 
     Namespace processing is off, so element names keep their prefix as written.
     """
@@ -142,8 +144,40 @@ def _load(text: str) -> _Node:
     parser.StartElementHandler = start
     parser.EndElementHandler = end
     parser.CharacterDataHandler = chars
-    parser.Parse(text.encode("utf-8"), True)
-    return root[0]
+    try:
+        parser.Parse(text.encode("utf-8"), True)
+    except expat.ExpatError as error:
+        return (root[0] if root else None), stack, error
+    return root[0], stack, None
+
+
+# What is read as it stands (comments, CDATA, processing instructions), or a named character.
+_NAMED_CHARACTER = re.compile(r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<\?.*?(?:\?>|\Z)|&([A-Za-z][A-Za-z0-9]*);", re.S)
+_XML_NAMES = frozenset(("amp", "lt", "gt", "quot", "apos"))
+
+
+def _declared_names(text: str) -> set[str]:
+    """Names of the entities that a document declares itself."""
+    names: set[str] = set()
+    if "<!ENTITY" in text:
+        parser = expat.ParserCreate(encoding="utf-8")
+        parser.EntityDeclHandler = lambda name, is_parameter, *_: is_parameter or names.add(name)
+        try:
+            parser.Parse(text.encode("utf-8"), True)
+        except expat.ExpatError:
+            pass  # declarations come before the elements, whatever is wrong with those
+    return names
+
+
+def name_characters(text: str) -> str:
+    """Replace HTML names such as ``&nbsp;`` by their characters, unless XML or the document defines them."""
+    own = _XML_NAMES | _declared_names(text)
+
+    def character(found: re.Match) -> str:
+        name = found[1]
+        return found[0] if name is None or name in own or name not in name2codepoint else chr(name2codepoint[name])
+
+    return _NAMED_CHARACTER.sub(character, text)
 
 
 def _item(node: _Node) -> dict:
@@ -165,6 +199,27 @@ def _item(node: _Node) -> dict:
     return {**fields, "categories": categories, "pub_date": pub_date, "enclosures": enclosures}
 
 
+_NOTHING = {"corrupt_reason": MALFORMED, "channel": None, "elements": None, "items": None}
+
+
+def _channel_of(root: _Node | None) -> _Node | None:
+    return next((c for c in root.children() if c.name == "channel"), None) if root and root.name == "rss" else None
+
+
+def recover_items(text: str) -> dict:
+    """Items of a malformed document that are complete before its first fault, once named characters are replaced.
+
+    In the form of `parse_document`; ``corrupt_reason`` is NULL if nothing else was
+    wrong. A document that is well-formed as it stands has nothing to recover.
+    """
+    if _read(text)[2] is None:
+        return _NOTHING
+    root, still_open, error = _read(name_characters(text))
+    channel = _channel_of(root)
+    complete = [_item(c) for c in channel.children() if c.name == "item" and c not in still_open] if channel else None
+    return {**_NOTHING, "corrupt_reason": error and MALFORMED, "items": complete}
+
+
 def parse_document(text: str) -> dict:
     """Channel fields, other channel elements and items of one RSS document.
 
@@ -172,13 +227,12 @@ def parse_document(text: str) -> dict:
     and ``no_channel`` for a document without an ``rss`` root holding a
     ``channel``; both give no channel and no items.
     """
-    try:
-        root = _load(text)
-    except expat.ExpatError:
-        return {"corrupt_reason": MALFORMED, "channel": None, "elements": None, "items": None}
-    channel = next((c for c in root.children() if c.name == "channel"), None) if root.name == "rss" else None
+    root, _, error = _read(text)
+    if error:
+        return _NOTHING
+    channel = _channel_of(root)
     if channel is None:
-        return {"corrupt_reason": NO_CHANNEL, "channel": None, "elements": None, "items": None}
+        return {**_NOTHING, "corrupt_reason": NO_CHANNEL}
     fields = {f: "" for f in CHANNEL_FIELDS}
     image_url = ""
     elements: list[dict] = []
@@ -204,7 +258,9 @@ def parse_document(text: str) -> dict:
     return {"corrupt_reason": None, "channel": chan, "elements": elements, "items": items}
 
 
-def _parse_batches(keys: list[str], keep_xml: bool, dedupe_key: str | None):
+def _parse_batches(keys: list[str], keep_xml: bool, dedupe_key: str | None, recover: bool):
+    read = recover_items if recover else parse_document
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set = set()
         for batch in batches:
@@ -222,11 +278,7 @@ def _parse_batches(keys: list[str], keep_xml: bool, dedupe_key: str | None):
             xml, errors, reasons, channels, elements, items = [], [], [], [], [], []
             for body, charset in zip(bodies, charsets):
                 text, error = decode_body(body, charset)
-                doc = (
-                    parse_document(text)
-                    if text is not None
-                    else {"corrupt_reason": MALFORMED, "channel": None, "elements": None, "items": None}
-                )
+                doc = _NOTHING if text is None else read(text)
                 xml.append(text if keep_xml else None)
                 errors.append(error)
                 reasons.append(doc["corrupt_reason"])
@@ -248,7 +300,7 @@ def _parse_batches(keys: list[str], keep_xml: bool, dedupe_key: str | None):
 
 
 def parse_payloads(
-    df: DataFrame, keys: list[str], keep_xml: bool = False, dedupe_key: str | None = None
+    df: DataFrame, keys: list[str], keep_xml: bool = False, dedupe_key: str | None = None, recover: bool = False
 ) -> DataFrame:
     """Decode ``body`` in ``charset`` and parse it, keeping the ``keys`` columns.
 
@@ -264,4 +316,4 @@ def parse_payloads(
     fields = {f.name: f.dataType.simpleString() for f in df.schema.fields}
     ddl = ", ".join(f"{k} {fields[k]}" for k in keys) + ", " + PARSED_DDL
     inp = df.select(*keys, "body", *([] if "charset" in keys else ["charset"]))
-    return inp.mapInArrow(_parse_batches(list(keys), keep_xml, dedupe_key), ddl)
+    return inp.mapInArrow(_parse_batches(list(keys), keep_xml, dedupe_key, recover), ddl)
