@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedlens.functions.dates import minutes_between
 from feedlens.functions.dates import time_of_day as clock
-from feedlens.functions.web import url_host
+from feedlens.functions.web import BAD_URL, CONNECT_ERROR, TIMEOUT, UNAVAILABLE, UNKNOWN_HOST, url_host
 from feedlens.operators import feeds
 from feedlens.operators.ordering import ordinals, take_while
 from feedlens.session import materialize
@@ -21,6 +22,9 @@ from feedlens.sources.tables import read_table
 # Tasks over which one feed's failures are spread.
 FEED_SLICES = 64
 
+# Outcomes at which the host itself is down.
+HOST_DOWN = (UNAVAILABLE, UNKNOWN_HOST, TIMEOUT, CONNECT_ERROR)
+
 
 def attempts(spark: SparkSession, base_dir: str) -> DataFrame:
     return feeds.fetch_attempts(read_table(spark, base_dir, "feed_fetches"))
@@ -103,6 +107,36 @@ def moved_feeds(spark: SparkSession, base_dir: str) -> DataFrame:
     return moved.join(urls, "feed_id", "left").select("feed_id", "registered_url", "new_url", "moved_at")
 
 
+def outages(fetches: DataFrame) -> DataFrame:
+    """Longest unbroken runs of fetches (``host, fetch_id, feed_id, fetched_at, outcome``) at which their host is down.
+
+    A host's fetches are numbered in time, and so are those at which it is down: the
+    two numbers differ by the same amount all through a run. Both orders are
+    range-partitioned, and the fetch that ends a run is found by its number,
+    so a host that holds much of the log fills no task.
+    """
+    numbered = ordinals(fetches, ["host"], ["fetched_at", "fetch_id"])
+    down = ordinals(numbered.where(F.col("outcome").isin(*HOST_DOWN)), ["host"], ["pos"], "nth")
+    runs = down.groupBy("host", (F.col("pos") - F.col("nth")).alias("run")).agg(
+        F.min(F.struct("pos", "fetch_id", "fetched_at")).alias("first"), (F.max("pos") + 1).alias("pos"),
+        F.count("*").alias("n_fetches"), F.count_distinct("feed_id").alias("n_feeds"),
+    )
+    ends = numbered.select("host", "pos", F.col("fetched_at").alias("ended_at"))
+    return runs.join(ends, ["host", "pos"], "left").select(
+        "host", F.col("first.fetch_id").alias("first_fetch_id"), F.col("first.fetched_at").alias("started_at"), "ended_at",
+        minutes_between("first.fetched_at", "ended_at").alias("down_min"), "n_fetches", "n_feeds",
+    )
+
+
+def host_outages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """When each host went down, for how long, and how many feeds that hit.
+
+    Malformed addresses never reach a host and are left out. An outage that lasts to the end of the log has no end.
+    """
+    reached = attempts(spark, base_dir).where(~F.col("outcome").eqNullSafe(BAD_URL))
+    return outages(reached.select(url_host("url").alias("host"), "fetch_id", "feed_id", "fetched_at", "outcome"))
+
+
 def time_of_day(spark: SparkSession, base_dir: str) -> DataFrame:
     """Clock time of every fetch in UTC to the millisecond."""
     return attempts(spark, base_dir).select("fetch_id", clock("fetched_at").alias("clock"))
@@ -140,6 +174,19 @@ SELECT o.feed_id, count(*)::BIGINT AS n_fetches, count(*) FILTER (WHERE outcome
        max(fetched_at) FILTER (WHERE outcome = 'ok') AS last_ok_at
 FROM o JOIN last_ok l USING (feed_id) GROUP BY o.feed_id"""
 
+HOST_OUTAGES_SQL = _ATTEMPTS_SQL + r""",
+h AS (SELECT *, lower(regexp_extract(regexp_replace(url, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '://([^/?]*)', 1)) AS host,
+             coalesce(outcome IN ('unavailable', 'unknown_host', 'timeout', 'connect_error'), false) AS down
+      FROM a WHERE outcome IS DISTINCT FROM 'bad_url'),
+o AS (SELECT *, count(*) FILTER (WHERE NOT down) OVER w AS ups, lead(fetched_at) OVER w AS next_at
+      FROM h WINDOW w AS (PARTITION BY host ORDER BY fetched_at, fetch_id)),
+r AS (SELECT host, arg_min(fetch_id, (fetched_at, fetch_id)) AS first_fetch_id, min(fetched_at) AS started_at,
+             arg_max({'at': next_at}, (fetched_at, fetch_id)).at AS ended_at,
+             count(*)::BIGINT AS n_fetches, count(DISTINCT feed_id)::BIGINT AS n_feeds
+      FROM o WHERE down GROUP BY host, ups)
+SELECT host, first_fetch_id, started_at, ended_at, (epoch_us(ended_at) - epoch_us(started_at)) // 60000000 AS down_min, n_fetches, n_feeds
+FROM r"""
+
 FIRST_FAILURE_PER_FEED_SQL = _ATTEMPTS_SQL + """
 SELECT feed_id, r.fetch_id, r.fetched_at, r.outcome FROM (
   SELECT feed_id, arg_min({'fetch_id': fetch_id, 'fetched_at': fetched_at, 'outcome': outcome}, (fetched_at, fetch_id)) AS r

@@ -11,7 +11,7 @@ from decimal import Decimal
 import duckdb
 import pytest
 
-from feedlens.plans import corpus, history, pagecounts, text
+from feedlens.plans import corpus, history, marks, pagecounts, text
 from feedlens.streaming import word_count as stream_words
 
 CASES = {
@@ -36,6 +36,8 @@ CASES = {
     "first_failure_per_feed": (history.first_failure_per_feed, history.FIRST_FAILURE_PER_FEED_SQL),
     "ok_run_before_failure": (history.ok_run_before_failure, history.OK_RUN_BEFORE_FAILURE_SQL),
     "moved_feeds": (history.moved_feeds, history.MOVED_FEEDS_SQL),
+    "host_outages": (history.host_outages, history.HOST_OUTAGES_SQL),
+    "term_results": (marks.term_results, marks.TERM_RESULTS_SQL),
     "time_of_day": (history.time_of_day, history.TIME_OF_DAY_SQL),
     "split_sentences": (corpus.split_sentences, corpus.SPLIT_SENTENCES_SQL),
     "sentence_sentiment": (corpus.sentence_sentiment, corpus.SENTENCE_SENTIMENT_SQL),
