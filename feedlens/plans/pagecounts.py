@@ -1,12 +1,15 @@
-"""Page-view dump jobs: ingest, totals, top titles, hourly views, bad lines."""
+"""Page-view dump jobs: ingest, totals, top titles, hourly views, forecasts, bad lines."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedlens.functions.dates import utc_date
 from feedlens.operators.aggregates import partition_profile as profile
+from feedlens.operators.forecast import WEEK, daily_series, next_week
 from feedlens.session import write_once
 from feedlens.sources import pagecounts as pc
 from feedlens.sources.tables import read_table
@@ -84,6 +87,35 @@ def pagecount_trending_titles(spark: SparkSession, base_dir: str) -> DataFrame:
     return trending_titles(pagecount_ingest(spark, base_dir))
 
 
+def forecast_views(counts: DataFrame) -> DataFrame:
+    """``project, day, held_out, forecast``: expected daily views, from ``hour, project, views``.
+
+    The last seven days of the counts are held out: their forecasts use earlier days
+    only, to show what the forecasts of the seven days to come are worth. Projects
+    first seen in the held-out days have none.
+    """
+    daily = counts.groupBy(F.col("project").alias("name"), utc_date("hour").alias("day")).agg(F.sum("views").alias("value"))
+    daily = write_once(daily.where("day is not null"), "project-days")
+    first, last = daily.agg(F.min("day"), F.max("day")).first()
+    first = last and min(first, last - dt.timedelta(WEEK))
+    split = last and last - dt.timedelta(WEEK - 1)
+    if last is None:
+        return daily.select(F.col("name").alias("project"), "day", F.lit(True).alias("held_out"), F.col("value").cast("double").alias("forecast"))
+    known = daily.join(daily.where(F.col("day") < F.lit(split)).select("name").distinct(), "name", "left_semi")
+    series = write_once(daily_series(known, first, last), "project-series")
+    parts = []
+    for start, held_out in ((split, True), (last + dt.timedelta(1), False)):
+        day = F.date_add(F.lit(start), F.col("ahead"))
+        week = next_week(series, (start - first).days)
+        parts.append(week.select(F.col("name").alias("project"), day.alias("day"), F.lit(held_out).alias("held_out"), "forecast"))
+    return parts[0].unionByName(parts[1])
+
+
+def pagecount_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily page views to expect of each wiki project in the coming week, and in the last one as a test."""
+    return forecast_views(pagecount_ingest(spark, base_dir))
+
+
 def pagecount_top_titles(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` most viewed titles of each project.
 
