@@ -16,6 +16,7 @@ from feedlens.functions.text import NON_WORD_UNICODE, split_words
 from feedlens.functions.web import url_host
 from feedlens.operators import annotate, feeds
 from feedlens.operators import store as item_store_ops
+from feedlens.operators.publish import feeds_by_category
 from feedlens.plans.feeds import item_table, parsed
 from feedlens.session import materialize, scratch_dir
 from feedlens.sources.tables import read_table
@@ -110,6 +111,12 @@ def category_trends_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def category_feeds(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One merged RSS feed per category, with the newest stories of all sources."""
+    columns = ["feed_id", "item_key", "title", "link", "description", "categories", "pub_ts", "pub_offset_min"]
+    return feeds_by_category(current_items(spark, base_dir).select(*columns))
+
+
 def stale_feeds(
     spark: SparkSession, base_dir: str, as_of: dt.datetime = STALE_AS_OF, limit: dt.timedelta = STALE_LIMIT
 ) -> DataFrame:
