@@ -62,6 +62,12 @@ def pagecount_hourly_views(spark: SparkSession, base_dir: str) -> DataFrame:
     return pagecount_ingest(spark, base_dir).groupBy("hour", "project").agg(F.sum("views").alias("views"))
 
 
+def page_views(spark: SparkSession, base_dir: str, project: str) -> DataFrame:
+    """``title, views``: all views of each page of one wiki project, percent escapes decoded."""
+    pages = pagecount_ingest(spark, base_dir).where(F.col("project") == project)
+    return pages.groupBy(pc.decoded_title("title").alias("title")).agg(F.sum("views").alias("views"))
+
+
 def trending_titles(counts: DataFrame, days: int = 7, k: int = 10) -> DataFrame:
     """The ``k`` titles per project and day whose views most exceed the daily mean of the ``days`` days before.
 
