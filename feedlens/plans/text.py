@@ -9,6 +9,7 @@ from feedlens.functions.json import json_to_map as to_map
 from feedlens.functions.text import split_words as split
 from feedlens.functions.web import normalize_url
 from feedlens.operators import aggregates, filters
+from feedlens.session import write_once
 from feedlens.sources.tables import read_table
 
 # Heavy hitters: every word at or above this share of all words is reported...
@@ -50,11 +51,10 @@ def filter_contains(spark: SparkSession, base_dir: str, needle: str = "Velmora")
 def approx_top_words(spark: SparkSession, base_dir: str) -> DataFrame:
     """Heavy-hitter words of the whole line stream with their counts.
 
-    Counts come from the partial-then-final word-count aggregate; the total
-    number of words is a single scalar computed first, and the share cut is a
-    literal filter on the counts.
+    Words are counted once and the counts written; their total is a single number, and
+    the share cut is a literal filter on the written counts.
     """
-    counts = word_count(spark, base_dir)
+    counts = write_once(word_count(spark, base_dir), "word-counts")
     total = counts.agg(F.sum("n")).first()[0] or 0
     return counts.where(F.col("n") >= F.lit(total * REPORT_SHARE)).select(
         "word", F.col("n").cast("double").alias("n_est")
