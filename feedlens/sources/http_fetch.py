@@ -1,8 +1,8 @@
 """Fetch registered feed addresses over HTTP, one attempt per address.
 
 The address table is spread over tasks by host plus a small salt, so a host
-with many feeds is fetched by a few tasks rather than one, and each task sends
-its requests from an Arrow batch.  Every attempt becomes a row: the status,
+with many feeds is fetched by a few tasks rather than one.  A task waits for many
+hosts at once, but sends the requests of its share of one host one after another.  Every attempt becomes a row: the status,
 headers and body of a response, or the kind of transport failure.  Redirects
 are recorded, not followed.  Fetching is a side effect, so ``write_fetches``
 materialises the responses once; later jobs read the written log.
@@ -16,8 +16,12 @@ import http.client
 import socket
 import ssl
 import sys
+import threading
 import time
+from collections import defaultdict, deque
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from itertools import islice
 from urllib.parse import urlsplit
 
 import pandas as pd
@@ -34,6 +38,8 @@ READ_TIMEOUT_S = 10.0
 HOST_SALT = 4
 # Bodies that a task holds before it hands them on.
 ROWS_HELD = 50
+# Requests that a task has under way at once.
+REQUESTS = 16
 
 FETCH_DDL = (
     "fetch_id bigint, feed_id bigint, url string, fetched_at timestamp, logged_at timestamp, status int, "
@@ -89,27 +95,40 @@ def _attempt_id(feed_id: int, at: dt.datetime) -> int:
     return int.from_bytes(digest, "big") & 0x7FFF_FFFF_FFFF_FFFF
 
 
+def _attempt(transport: Callable[[str], Response], turn: threading.Lock, feed_id: int, url: str) -> dict:
+    with turn:
+        r = transport(url)
+        fetched = dt.datetime.now(dt.timezone.utc)
+    return {
+        "fetch_id": _attempt_id(feed_id, fetched),
+        "feed_id": feed_id,
+        "url": url,
+        "fetched_at": fetched,
+        "logged_at": dt.datetime.now(dt.timezone.utc),
+        "status": r.get("status"),
+        "content_type": r.get("content_type"),
+        "location": r.get("location"),
+        "error": r.get("error") if r.get("status") is None else None,
+        "body": r.get("body") if r.get("status") is not None else None,
+    }
+
+
 def _fetcher(transport: Callable[[str], Response]):
+    def attempts(frames: Iterator[pd.DataFrame]) -> Iterator[dict]:
+        turns: dict = defaultdict(threading.Lock)
+        under_way: deque = deque()
+        with ThreadPoolExecutor(REQUESTS) as pool:
+            for frame in frames:
+                for feed_id, url, host, salt in zip(frame["feed_id"], frame["url"], frame["_host"], frame["_salt"]):
+                    under_way.append(pool.submit(_attempt, transport, turns[host, salt], int(feed_id), url))
+                    if len(under_way) >= REQUESTS:
+                        yield under_way.popleft().result()
+            while under_way:
+                yield under_way.popleft().result()
+
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in (whole[at : at + ROWS_HELD] for whole in frames for at in range(0, len(whole), ROWS_HELD)):
-            out = []
-            for feed_id, url in zip(frame["feed_id"], frame["url"]):
-                r = transport(url)
-                fetched = dt.datetime.now(dt.timezone.utc)
-                out.append(
-                    {
-                        "fetch_id": _attempt_id(int(feed_id), fetched),
-                        "feed_id": int(feed_id),
-                        "url": url,
-                        "fetched_at": fetched,
-                        "logged_at": dt.datetime.now(dt.timezone.utc),
-                        "status": r.get("status"),
-                        "content_type": r.get("content_type"),
-                        "location": r.get("location"),
-                        "error": r.get("error") if r.get("status") is None else None,
-                        "body": r.get("body") if r.get("status") is not None else None,
-                    }
-                )
+        rows = attempts(frames)
+        while out := list(islice(rows, ROWS_HELD)):
             res = pd.DataFrame(out, columns=[c.split(" ")[0] for c in FETCH_DDL.split(", ")])
             res["status"] = res["status"].astype("Int32")
             yield res
@@ -118,16 +137,21 @@ def _fetcher(transport: Callable[[str], Response]):
 
 
 def fetch_urls(urls: DataFrame, transport: Callable[[str], Response] | None = None) -> DataFrame:
-    """One fetch attempt per row of ``(feed_id, url)``; see the module notes."""
+    """One fetch attempt per row of ``(feed_id, url)``; see the module notes.
+
+    ``transport`` is called from several threads at once.
+    """
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     t = transport or http_get
     clean = urls.select("feed_id", F.trim("url").alias("url"))
+    # addresses are few bytes but long waits: with a fixed number, small partitions are not put together
+    tasks = int(urls.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     spread = (
         clean.withColumn("_host", url_host("url"))
         .withColumn("_salt", F.pmod(F.xxhash64("feed_id"), F.lit(HOST_SALT)))
-        .repartition("_host", "_salt")
+        .repartition(tasks, "_host", "_salt")
     )
-    return spread.select("feed_id", "url").mapInPandas(_fetcher(t), FETCH_DDL)
+    return spread.mapInPandas(_fetcher(t), FETCH_DDL)
 
 
 def fetch_feeds(spark: SparkSession, base_dir: str, transport: Callable[[str], Response] | None = None) -> DataFrame:
