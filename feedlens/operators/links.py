@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.functions.text import sentences, tokens
-from feedlens.operators.lookup import bounded
+from feedlens.operators.lookup import is_small
 from feedlens.session import write_once
 
 
@@ -43,19 +43,28 @@ def page_links(texts: DataFrame, keys: list[str], col: str, pages: DataFrame) ->
     pair = lambda first, second: F.xxhash64(first, second)
     openings = pages.groupBy(pair(F.get("phrase", 0), F.get("phrase", 1)).alias("pair")).agg(F.collect_set(F.size("phrase")).alias("sizes"))
     split = texts.select(*keys, F.explode(_tokens_by_sentence(col)).alias("tokens")).where("size(tokens) > 1")
-    split = write_once(split.withColumn("sentence", F.monotonically_increasing_id()), "sentences-to-link")
-
     pairs = F.transform(F.slice("tokens", 1, F.size("tokens") - 1), lambda token, i: pair(token, F.get("tokens", i + 1)))
-    starts = split.select("sentence", F.posexplode(pairs).alias("start", "pair")).join(bounded(openings), "pair")
-    starts = starts.groupBy("sentence").agg(F.collect_list(F.struct("start", "sizes")).alias("starts"))
-    stretch = lambda start, size: F.struct(start.alias("start"), F.slice("tokens", start + 1, size).alias("phrase"))
-    stretches = F.flatten(F.transform("starts", lambda s: F.transform(s["sizes"], lambda size: stretch(s["start"], size))))
-    # a stretch cut short by the end of its sentence may repeat another one, which changes nothing
-    stretches = split.join(starts, "sentence").select(*keys, "sentence", F.inline(stretches))
-
-    found = stretches.join(bounded(pages), "phrase")
-    size = F.size("phrase")
-    token = F.explode(F.sequence(F.col("start"), F.col("start") + size - 1)).alias("token")
-    found = found.select(*keys, "sentence", token, F.struct(-size, "start").alias("order"), F.struct("title", "views").alias("page"))
-    owned = found.groupBy(*keys, "sentence", "token").agg(F.min_by("page", "order").alias("page"))
-    return owned.select(*keys, "page.*").distinct()
+    if is_small(openings):  # sentences are searched where they are
+        # equal sentences of one key mention the same pages, so a hash is enough to tell its sentences apart
+        split = split.select(*keys, F.xxhash64("tokens").alias("sentence"), "tokens", F.posexplode(pairs).alias("start", "pair"))
+        begun = split.join(F.broadcast(openings), "pair").withColumn("starts", F.array(F.struct("start", "sizes")))
+    else:  # only pairs travel to the openings, and what they find back to the sentences
+        split = write_once(split.withColumn("sentence", F.monotonically_increasing_id()), "sentences-to-link")
+        starts = split.select("sentence", F.posexplode(pairs).alias("start", "pair")).join(openings, "pair")
+        begun = split.join(starts.groupBy("sentence").agg(F.collect_list(F.struct("start", "sizes")).alias("starts")), "sentence")
+    phrase = lambda start, size: F.array_join(F.slice("tokens", start + 1, size), " ").alias("phrase")  # no token has a space
+
+    def stretches(s: Column) -> Column:
+        fitting = F.filter(s["sizes"], lambda size: s["start"] + size <= F.size("tokens"))
+        return F.transform(fitting, lambda size: F.struct(s["start"].alias("start"), size.alias("size"), phrase(s["start"], size)))
+
+    found = begun.select(*keys, "sentence", F.inline(F.flatten(F.transform("starts", stretches))))
+    titles = pages.select(F.array_join("phrase", " ").alias("phrase"), "title", "views")
+    if is_small(titles):
+        found = found.join(F.broadcast(titles), "phrase")
+    else:  # mentions in one sentence meet before they are listed by token
+        found = found.join(titles, "phrase").drop("phrase").repartition(*keys, "sentence")
+    token = F.explode(F.sequence("start", F.col("start") + F.col("size") - 1)).alias("token")
+    page = F.struct((-F.col("size")).alias("order"), "start", "title", "views").alias("page")
+    owned = found.select(*keys, "sentence", token, page).groupBy(*keys, "sentence", "token").agg(F.min("page").alias("page"))
+    return owned.select(*keys, "page.title", "page.views").distinct()

@@ -74,6 +74,32 @@ def test_longest_then_leftmost_mention(spark):
     assert by_text[1] == {"new_york"} and by_text[4] == {"A_A"} and not by_text.keys() & {3, 5, 6}
 
 
+@pytest.mark.parametrize("broadcast", [(True, True), (True, False), (False, False)])
+def test_links_do_not_depend_on_what_is_broadcast(spark, monkeypatch, broadcast):
+    """Nulls, repeated rows and phrases that run over the end of a sentence, with few and with many openings and pages."""
+    answers = iter(broadcast)
+    monkeypatch.setattr("feedlens.operators.links.is_small", lambda df: next(answers))
+    pages = {"New_York": 5, "New_York_City": 1, "City_Hall": 2, "a_b": 3, "Big:_Bang": 8}
+    texts = [
+        (1, "new york city hall"), (1, "new york city hall"), (None, "Over New York"), (None, "a b a b"), (2, None), (3, "In New York. City hall, new york"),
+        (4, "new york city hall"), (4, "a b. a b"),
+    ]
+    found = page_links(
+        spark.createDataFrame(texts, "id long, text string"), ["id"], "text", spark.createDataFrame(list(pages.items()), "title string, views long")
+    )
+    order = lambda row: (row[0] or 0, *row[1:])
+    assert sorted(map(tuple, found.collect()), key=order) == sorted(_links([((i,), text or "") for i, text in texts], pages), key=order)
+
+
+def test_texts_stay_in_place(spark):
+    """Texts that already lie together by key are not shuffled again while the pages are few."""
+    texts = spark.createDataFrame([(1, "new york")], "id long, text string").repartition("id")
+    found = page_links(texts, ["id"], "text", spark.createDataFrame([("New_York", 5)], "title string, views long"))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("hashpartitioning(id#") == 1 and "hashpartitioning(sentence#" not in plan
+    assert [tuple(r) for r in found.collect()] == [(1, "New_York", 5)]
+
+
 def test_no_pages_or_texts(spark):
     texts, pages = spark.createDataFrame([(1, "a b")], "id long, text string"), spark.createDataFrame([("a_b", 1)], "title string, views long")
     assert page_links(texts.limit(0), ["id"], "text", pages).isEmpty() and page_links(texts, ["id"], "text", pages.limit(0)).isEmpty()
