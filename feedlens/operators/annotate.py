entity_sentiment: keep each sentence's score with it

Symptom: the query shuffled thirteen times what it read, most of it to find names and to join them to the scores of their sentences.
Evidence: over 0.03 GB of fetches 407 MB were shuffled; every token that occurs in some name travelled four times, and every sentence's score once.
Fix: a name is compared with its sentence where its first token is found, so only whole names are shuffled, and they take the score along, which saves the join and the second reading of the texts.
Effect: at 1 GB of input CPU 650 -> 506 s, shuffle 5.09 -> 2.40 GB, spill 0.00 -> 0.00 GB, read 0.96 -> 0.65 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 470 -> 419 MB; at 6 GB of input CPU 2843 -> 1975 s, shuffle 31.62 -> 15.12 GB, spill 1.53 -> 1.30 GB, read 5.93 -> 3.96 GB, longest task 44 -> 49 s, peak JVM execution memory of a task 1174 -> 1074 MB; with hot keys, at 1 GB of input CPU 620 -> 472 s, shuffle 5.19 -> 2.45 GB, spill 0.00 -> 0.00 GB, read 0.99 -> 0.66 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 470 -> 419 MB.

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.functions.text import quotes, sentences, tokens
-from feedlens.operators.lookup import bounded
+from feedlens.operators.lookup import bounded, is_small
 
 VERY_NEGATIVE, NEGATIVE, NEUTRAL, POSITIVE, VERY_POSITIVE = (
     "VERY_NEGATIVE", "NEGATIVE", "NEUTRAL", "POSITIVE", "VERY_POSITIVE",
@@ -144,25 +144,35 @@ def tag_tokens(token_rows: DataFrame, dictionary: DataFrame) -> DataFrame:
     )
 
 
-def _covering_phrases(texts: DataFrame, keys: list[str], col: str, gazetteer: DataFrame) -> DataFrame:
-    """``(keys, sent_pos, token_pos, named)`` for every token that a gazetteer phrase covers.
-
-    ``named`` has the ``phrase`` and ``entity`` of the longest covering phrase, the leftmost
-    of equally long ones, and of all phrases with the same tokens.
-    """
+def _sought_phrases(texts: DataFrame, col: str, gazetteer: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(pt, named)``, the gazetteer's phrases by their tokens, and the texts that may hold one."""
     by_tokens = gazetteer.select("phrase", "entity", tokens("phrase").alias("pt")).where(F.size("pt") > 0).groupBy("pt")
     phrases = by_tokens.agg(F.array_sort(F.collect_set(F.struct("phrase", "entity"))).alias("named"))
     longest = F.array_max(F.transform("pt", lambda t: F.struct(F.length(t), t.alias("token"))))["token"]
     known = [row[0] for row in phrases.select(longest).distinct().limit(SOUGHT_WORDS + 1).collect()]
     if len(known) <= SOUGHT_WORDS:  # most texts name nothing: they are not split at all
         texts = texts.where(functools.reduce(operator.or_, (F.col(col).contains(word) for word in known), F.lit(False)))
+    return phrases, texts
+
+
+def _longest_by_token(matches: DataFrame, keys: list[str]) -> DataFrame:
+    """``(keys, sent_pos, token_pos, named)`` for every token in ``matches`` (``keys, sent_pos, start, len, named``)."""
+    covered = matches.select("*", F.explode(F.sequence(F.col("start"), F.col("start") + F.col("len") - 1)).alias("token_pos"))
+    return covered.groupBy(*keys, "sent_pos", "token_pos").agg(F.min_by("named", F.struct(-F.col("len"), "start")).alias("named"))
+
+
+def _covering_phrases(phrases: DataFrame, texts: DataFrame, keys: list[str], col: str) -> DataFrame:
+    """``(keys, sent_pos, token_pos, named)`` for every token that a gazetteer phrase covers.
+
+    ``named`` has the ``phrase`` and ``entity`` of the longest covering phrase, the leftmost
+    of equally long ones, and of all phrases with the same tokens.
+    """
     phrase_tokens = bounded(phrases.select("named", F.size("pt").alias("len"), F.posexplode("pt").alias("j", "token")))
     proposals = tokenize(texts, keys, col).join(phrase_tokens, "token").select(
         *keys, "sent_pos", (F.col("token_pos") - F.col("j")).alias("start"), "len", "named", "j"
     )
     matches = proposals.groupBy(*keys, "sent_pos", "start", "named", "len").agg(F.count_distinct("j").alias("hits")).where("hits = len")
-    covered = matches.select("*", F.explode(F.sequence(F.col("start"), F.col("start") + F.col("len") - 1)).alias("token_pos"))
-    return covered.groupBy(*keys, "sent_pos", "token_pos").agg(F.min_by("named", F.struct(-F.col("len"), "start")).alias("named"))
+    return _longest_by_token(matches, keys)
 
 
 def mentions(df: DataFrame, keys: list[str], col: str, gazetteer: DataFrame) -> DataFrame:
@@ -170,9 +180,21 @@ def mentions(df: DataFrame, keys: list[str], col: str, gazetteer: DataFrame) ->
 
     A phrase is mentioned where a token gets its entity from it, so a name within a
     longer known name is not. ``keys`` must tell the texts apart.
+
+    With a gazetteer that can be broadcast, a phrase is compared with its sentence where its
+    first token is found, and only whole matches are shuffled.
     """
-    covered = _covering_phrases(df, keys, col, gazetteer).select(*keys, "sent_pos", "named").distinct()
-    return covered.select(*keys, "sent_pos", F.inline("named"))
+    phrases, texts = _sought_phrases(df, col, gazetteer)
+    if is_small(phrases):
+        split = texts.select(*keys, F.posexplode(F.transform(sentences(col), tokens)).alias("sent_pos", "_tokens"))
+        starts = split.select(*keys, "sent_pos", "_tokens", F.posexplode("_tokens").alias("start", "_first"))
+        found = starts.join(F.broadcast(phrases.withColumn("_first", F.get("pt", 0))), "_first")
+        found = found.where(F.slice("_tokens", F.col("start") + 1, F.size("pt")) == F.col("pt"))
+        matches = found.select(*keys, "sent_pos", "start", F.size("pt").alias("len"), "named")
+        covered = _longest_by_token(matches, keys)
+    else:
+        covered = _covering_phrases(phrases, texts, keys, col)
+    return covered.select(*keys, "sent_pos", "named").distinct().select(*keys, "sent_pos", F.inline("named"))
 
 
 def tag_entities(df: DataFrame, keys: list[str], col: str, gazetteer: DataFrame) -> DataFrame:
@@ -192,7 +214,7 @@ def tag_entities(df: DataFrame, keys: list[str], col: str, gazetteer: DataFrame)
     # texts that share their keys are told apart by a hash
     texts = df.select(*keys, col, F.xxhash64(col).alias("_text"))
     keys_of_text = [*keys, "_text"]
-    best = _covering_phrases(texts, keys_of_text, col, gazetteer).select(*keys_of_text, "token_pos", F.col("named")[0]["entity"].alias("entity"))
+    best = _covering_phrases(*_sought_phrases(texts, col, gazetteer), keys_of_text, col).select(*keys_of_text, "token_pos", F.col("named")[0]["entity"].alias("entity"))
     found = best.groupBy(*keys_of_text).agg(F.sort_array(F.collect_list(F.struct("token_pos", "entity"))).alias("_found"))
 
     def up_to(match: Column, i: Column) -> Column:
